@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyline.functions.cells import fits_integer, fits_price
-from tallyline.functions.text import first_label
+from tallyline.functions.text import first_label, text_array
 from tallyline.schemas import HEADERS, NAME_PREFIXES
 
 
@@ -29,7 +29,7 @@ def valid_file_name(file_name: str = "file_name") -> Column:
 
 def identify_document(header: str = "header") -> Column:
     """The kind whose header matches in text, case, count and order, else null."""
-    return first_label({kind: F.col(header) == F.lit(labels) for kind, labels in HEADERS.items()})
+    return first_label({kind: F.col(header) == text_array(labels) for kind, labels in HEADERS.items()})
 
 
 def all_rows(test: Column) -> Column:

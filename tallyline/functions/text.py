@@ -1,5 +1,6 @@
 """Text normalization. It touches only ASCII letters and plain spaces, so no locale affects it."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -21,6 +22,16 @@ def bare_code(code: Column | str) -> Column:
     return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]", ""))
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A literal array of fixed labels, built in one call to the JVM instead of several per label."""
+    literals = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"array({literals})")
+
+
 def first_label(cases: dict[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
-    return F.coalesce(*[F.when(condition, label) for label, condition in cases.items()], F.lit(otherwise))
+    (label, condition), *others = cases.items()
+    chosen = F.when(condition, label)
+    for label, condition in others:
+        chosen = chosen.when(condition, label)
+    return chosen if otherwise is None else chosen.otherwise(otherwise)

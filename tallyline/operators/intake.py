@@ -116,6 +116,7 @@ def waiting_invoices(verdicts: DataFrame, rows: DataFrame, ledger: Ledger) -> Da
 
     `rows` are the inbox's `validation.named_cells`. An invoice sent twice counts with its first file.
     """
+    verdicts = materialize(verdicts)
     waiting = (
         verdicts.where(F.col("reason") == UNKNOWN_PO)
         .groupBy("purchase_order_id", "document_id")
@@ -158,6 +159,7 @@ def resent_document_changes(verdicts: DataFrame, lines: DataFrame, ledger: Ledge
     A resend with no differences is harmless. Any other is an amendment that never reached the store.
     Removed items follow from counts, so a kept document is not repeated for each of its copies.
     """
+    verdicts = materialize(verdicts)
     resent = verdicts.where(F.col("reason") == DUPLICATE_DOCUMENT)
     kept = resent.select(*DOCUMENT, "kept_file").distinct()
     in_store = kept.where("kept_file IS NULL")

@@ -1,10 +1,12 @@
 """The report as its readers see it: six labelled sheets, and fingerprints of what they show."""
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, zip_longest
 from operator import itemgetter
+from string import ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import digests
-from tallyline.functions.export import display_missing, quoted
+from tallyline.functions.export import MISSING
 from tallyline.functions.money import AMOUNT
+from tallyline.functions.text import text_array
 from tallyline.ledger import Ledger
 from tallyline.operators import reports
 from tallyline.operators.skew import BLOCK, SplitWindow
@@ -115,6 +118,7 @@ ORDER_SHEET = ["purchase_order_id", "sheet_position"]
 SORT_COLUMNS = {"po_line": "0", "invoice_id": "''", "item_code": "''"}
 
 _TEXT_COLUMNS = {"purchase_order_id", "invoice_id", "item_code", "description", "status"}
+_QUOTED = """concat('"', replace({cell}, '"', '""'), '"')"""
 
 
 def label_columns(rows: DataFrame, sheet: Sheet) -> DataFrame:
@@ -122,9 +126,9 @@ def label_columns(rows: DataFrame, sheet: Sheet) -> DataFrame:
     return rows.select(*sheet.labels).toDF(*sheet.labels.values())
 
 
-def sheet_name() -> Column:
-    """The name of the sheet at `sheet_position`."""
-    return F.element_at(F.lit([sheet.name for sheet in SHEETS]), F.col("sheet_position"))
+def sheet_names() -> Column:
+    """An array of the sheets' names."""
+    return text_array(sheet.name for sheet in SHEETS)
 
 
 def every_sheet(orders: DataFrame) -> DataFrame:
@@ -132,18 +136,22 @@ def every_sheet(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("purchase_order_id", f"explode(sequence(1, {len(SHEETS)})) AS sheet_position")
 
 
-def map_cells(
-    text: Callable[[Column, Column], Column], number: Callable[[Column, Column], Column]
-) -> Column:
-    """An array with one value per column of the row's sheet, made from the cell and its index from 0."""
-    layouts = (", ".join(str(column in _TEXT_COLUMNS) for column in sheet.labels) for sheet in SHEETS)
-    is_text = F.expr(f"array({', '.join(f'array({layout})' for layout in layouts)})[sheet_position - 1]")
+def each_cell(text: str, number: str) -> str:
+    """A SQL argument list that renders a row's `cells`, with nulls beyond the columns of its sheet.
 
-    def render(text_column: Column, index: Column) -> Column:
-        value = F.get("cells", index)
-        return F.when(text_column, text(value, index)).otherwise(number(value, index))
-
-    return F.transform(is_text, render)
+    `text` and `number` are SQL templates for the two kinds of column. In them `{cell}` stands for the
+    value and `{letter}` for the column's letter. Unlike a lambda, the result runs as generated code.
+    """
+    rendered = []
+    for index, columns in enumerate(zip_longest(*(sheet.labels for sheet in SHEETS))):
+        positions = defaultdict(list)
+        for position, column in enumerate(columns, 1):
+            if column:
+                positions[text if column in _TEXT_COLUMNS else number].append(str(position))
+        cases = (f"WHEN sheet_position IN ({', '.join(on)}) THEN {sql}" for sql, on in positions.items())
+        case = f"CASE {' '.join(cases)} END"
+        rendered.append(case.format(cell=f"get(cells, {index})", letter=ascii_uppercase[index]))
+    return ", ".join(rendered)
 
 
 def report_cells(ledger: Ledger) -> DataFrame:
@@ -171,18 +179,16 @@ def with_row_limbs(rows: DataFrame) -> DataFrame:
 
     Numbers count by the value that a spreadsheet holds, so 3.3 equals 3.30 after a file is saved again.
     """
-    by_value = map_cells(
-        text=lambda value, _: F.coalesce(value, F.lit("")),
-        number=lambda value, _: F.coalesce((value.try_cast("double") + 0.0).cast("string"), display_missing(value)),
+    values = each_cell(
+        text="coalesce(length({cell}) || ':' || {cell}, '0:')",
+        number=f"coalesce(string(try_cast({{cell}} AS DOUBLE) + 0D), {{cell}}, '{MISSING}')",
     )
-    digested = rows.withColumn("row_digest", digests.digest(by_value, F.greatest(F.size("cells"), _sheet_width())))
+    widths = ", ".join(str(len(sheet.labels)) for sheet in SHEETS)
+    overflows = f"size(cells) > element_at(array({widths}), sheet_position)"
+    digested = rows.withColumn("row_digest", F.expr(f"sha2(concat_ws(',', {values}, {overflows}), 256)"))
     return digested.withColumns(digests.limbs("row_digest")).drop("row_digest")
 
 
-def _sheet_width() -> Column:
-    return F.element_at(F.lit([len(sheet.labels) for sheet in SHEETS]), F.col("sheet_position"))
-
-
 def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def hashes() -> Iterator[tuple]:
         for order, chunks in groupby(python_rows(batches), itemgetter(0)):
@@ -201,8 +207,8 @@ def report_data_hash(ledger: Ledger) -> DataFrame:
     Anyone can recompute it from a workbook with ordinary tools. Rendering and sorting are split over
     tasks. Only the hashing is sequential, as SHA-256 must be, and it streams through chunks of text.
     """
-    fields = map_cells(text=lambda value, _: quoted(value), number=lambda value, _: display_missing(value))
-    lines = report_cells(ledger).select(*ORDER_SHEET, F.array_join(fields, ",").alias("line"))
+    fields = each_cell(text=_QUOTED, number=f"coalesce({{cell}}, '{MISSING}')")
+    lines = report_cells(ledger).selectExpr(*ORDER_SHEET, f"concat_ws(',', {fields}) AS line")
     in_block = Window.partitionBy(*ORDER_SHEET, BLOCK).orderBy("line")
     chunk = [*ORDER_SHEET, BLOCK, "chunk"]
     return (

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
@@ -28,9 +28,8 @@ def join_hot(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     step relies on the join's partitioning. An aggregation on the same key, before or after the join,
     silently rules that out. Joining on a hash of the key as well keeps the join's shuffles apart.
     """
-    hashed = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", hashed).join(other.withColumn("_hash", hashed), [*keys, "_hash"], how)
-    return joined.drop("_hash")
+    left, right = (side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash") for side in (rows, other))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 class Measure(NamedTuple):
@@ -108,20 +107,19 @@ class SplitWindow:
         present = set(like.columns)
         coarse = [name for name in group if name in present]
         keys = like.select(*coarse, *takewhile(present.__contains__, order))
-        cuts_json = _sample_cuts(keys, coarse)
-        cuts = json.loads(cuts_json)
+        cuts = _sample_cuts(keys, coarse)
 
-        self._has_cuts = bool(cuts)
-        self._is_hot = F.lit(self._has_cuts)
+        self._is_hot = F.lit(bool(cuts))
         for name in coarse:
             self._is_hot &= F.col(name).isin(sorted({cut[name] for cut in cuts}))
-        sorted_cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema), _JSON_OPTIONS))
-        block = _count_at_most(sorted_cuts, len(cuts), F.struct(*keys.columns))
-        self._block = F.when(self._is_hot, block).otherwise(0)
+        self._search_steps = _binary_search(cuts, keys.schema)
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the column `BLOCK`, which never decreases along the order of a group."""
-        return rows.withColumn(BLOCK, self._block)
+        rows = rows.withColumn(BLOCK, F.when(self._is_hot, 0))
+        for step in self._search_steps:
+            rows = rows.withColumn(BLOCK, step)
+        return rows.withColumn(BLOCK, F.expr(f"coalesce({BLOCK}, 0)"))
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
@@ -132,7 +130,7 @@ class SplitWindow:
         block_key = [*self.group, BLOCK]
         inside = Window.partitionBy(*block_key).orderBy(*self.order)
         measured = rows.withColumns({name: measure.inside(inside) for name, measure in measures.items()})
-        if not self._has_cuts:
+        if not self._search_steps:
             return measured
 
         order, across = F.struct(*self.order), Window.partitionBy(*self.group).orderBy(BLOCK)
@@ -149,8 +147,8 @@ class SplitWindow:
         return measured.join(carried, block_key, "left").withColumns(combined).select(measured.columns)
 
 
-def _sample_cuts(keys: DataFrame, group: list[str]) -> str:
-    """Evenly spaced keys inside the groups that fill more than a block, as a JSON array."""
+def _sample_cuts(keys: DataFrame, group: list[str]) -> list[dict]:
+    """Evenly spaced keys inside the groups that fill more than a block, in order, as JSON objects."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = SAMPLES_PER_BLOCK * min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
     sample = keys.sample(fraction=size / max(keys.count(), size), seed=0).limit(2 * size)
@@ -160,14 +158,17 @@ def _sample_cuts(keys: DataFrame, group: list[str]) -> str:
     )
     sorted_sample = sample.selectExpr("sort_array(collect_list(struct(*))) AS keys")
     cuts = F.expr(f"filter(keys, (key, i) -> {is_cut})")
-    return sorted_sample.select(F.to_json(cuts, _JSON_OPTIONS)).first()[0]
+    return json.loads(sorted_sample.select(F.to_json(cuts, _JSON_OPTIONS)).first()[0])
 
 
-def _count_at_most(sorted_values: Column, length: int, key: Column) -> Column:
-    """How many values of a sorted array are at most `key`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(length, 1).bit_length())))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda found, step: F.when(F.get(sorted_values, found + step - 1) <= key, found + step).otherwise(found),
-    )
+def _binary_search(cuts: list[dict], key_type: StructType) -> list[Column]:
+    """Expressions that, applied in turn to `BLOCK`, take it from 0 to the number of cuts up to a row's key.
+
+    Each step is one level of a search tree and adds one bit, so the search runs as generated code.
+    """
+    key, steps = F.struct(*key_type.names), []
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
+        cut = F.get(F.from_json(F.lit(level), ArrayType(key_type), _JSON_OPTIONS), BLOCK)
+        steps.append(F.expr(f"2 * {BLOCK}") + F.when(cut <= key, 1).otherwise(0))
+    return steps

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import checks
 from tallyline.functions.cells import cell, fits_integer, fits_price, parse_number
 from tallyline.functions.money import PRICE, or_zero, total
-from tallyline.functions.text import first_label
+from tallyline.functions.text import first_label, text_array
 from tallyline.schemas import HEADERS, INVOICE, ORDER
 from tallyline.sources.tables import Sheets
 
@@ -64,10 +64,10 @@ def parsed_rows(sheets: Sheets) -> DataFrame:
     return numbered.withColumns({column: parse_number(column) for column in _NUMBERS})
 
 
-def document_checks(rows: DataFrame) -> DataFrame:
-    """One row per file of `parsed_rows`: each row rule's result, and the first broken one as `reason`."""
+def document_checks(sheets: Sheets) -> DataFrame:
+    """One row per sheet that has rows: each row rule's result, and the first broken one as `reason`."""
     is_order = F.col("kind") == ORDER
-    checked = rows.groupBy("file_name", "kind").agg(
+    checked = parsed_rows(sheets).groupBy("file_name", "kind").agg(
         F.count("*").alias("line_count"),
         F.min("document_id").alias("document_id"),
         F.min("purchase_order_id").alias("purchase_order_id"),
@@ -89,15 +89,15 @@ def document_checks(rows: DataFrame) -> DataFrame:
 def validate(sheets: Sheets, kind: str) -> DataFrame:
     """The first row rule that each sheet of one kind breaks, null if none, whatever the file's name."""
     of_kind = sheets._replace(files=sheets.files.where(checks.identify_document() == kind))
-    return document_checks(parsed_rows(of_kind)).select("file_name", "line_count", "reason")
+    return document_checks(of_kind).select("file_name", "line_count", "reason")
 
 
-def judge_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per file, with the first fault of the file or of its `parsed_rows` as `reason`.
+def judge_files(sheets: Sheets) -> DataFrame:
+    """One row per file, with the first fault of the file or of its rows as `reason`.
 
     A file without a reason is a valid document, and only then are its numbers and total given.
     """
-    checked = files.join(document_checks(rows).drop("kind"), "file_name", "left")
+    checked = sheets.files.join(document_checks(sheets).drop("kind"), "file_name", "left")
     file_fault = first_label(
         {
             "UNREADABLE": F.isnull("header"),
@@ -123,9 +123,9 @@ def judge_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(rows: DataFrame) -> DataFrame:
-    """`parsed_rows` in the store's types. Exact for valid documents, and meaningless for any other."""
-    return rows.selectExpr(
+def typed_lines(sheets: Sheets) -> DataFrame:
+    """Sheet rows in the store's types. Exact for valid documents, and meaningless for any other."""
+    return parsed_rows(sheets).selectExpr(
         "file_name",
         "kind",
         "document_id",
@@ -176,7 +176,7 @@ def sheet_row_defects(sheets: Sheets) -> DataFrame:
     ]
     is_order = F.col("kind") == ORDER
     by_column = F.array(own_number, F.when(is_order, line_number).otherwise(order_number), *line_values)
-    labels = F.when(is_order, F.lit(HEADERS[ORDER])).otherwise(F.lit(HEADERS[INVOICE]))
+    labels = F.when(is_order, text_array(HEADERS[ORDER])).otherwise(text_array(HEADERS[INVOICE]))
     return (
         rows.select("file_name", "row_idx", "kind", F.posexplode(by_column).alias("column", "defect"))
         .where("defect IS NOT NULL")

@@ -43,7 +43,7 @@ def validate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every row rule for each order and invoice sheet, not only the first that fails."""
-    checked = validation.document_checks(validation.parsed_rows(read_sheets(spark, data_dir)))
+    checked = validation.document_checks(read_sheets(spark, data_dir))
     return checked.where("kind IS NOT NULL").select("file_name", "kind", *validation.ROW_RULES.values())
 
 
@@ -75,5 +75,5 @@ def waiting_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file refused as a duplicate differs from the document that was kept."""
-    lines = validation.typed_lines(validation.parsed_rows(read_sheets(spark, data_dir)))
+    lines = validation.typed_lines(read_sheets(spark, data_dir))
     return intake.resent_document_changes(_verdicts(spark, data_dir), lines, read_ledger(spark, data_dir))

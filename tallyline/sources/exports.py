@@ -1,13 +1,12 @@
 """Flat exports of report sheets that cover all orders."""
 
-from tallyline.functions.export import MISSING
+from tallyline.functions.export import display_missing
 from tallyline.ledger import Ledger
 from tallyline.operators.layout import Sheet, label_columns
 
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "nullValue": MISSING,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -20,4 +19,5 @@ def export_sheet(ledger: Ledger, sheet: Sheet, folder: str) -> None:
     is by ranges, so a large order spreads over several files and tasks.
     """
     ordered = sheet.rows(ledger).orderBy("purchase_order_id", *sheet.sorted_by)
-    label_columns(ordered, sheet).write.options(**CSV_OPTIONS).csv(folder)
+    shown = ordered.withColumns({column: display_missing(ordered[column]) for column in sheet.labels})
+    label_columns(shown, sheet).write.options(**CSV_OPTIONS).csv(folder)

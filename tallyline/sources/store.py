@@ -93,16 +93,19 @@ class Store:
 
     @cached_property
     def gained(self) -> Ledger:
-        """The rows appended to the ledger's tables since the first commit, read from their own folders."""
-        first = Store.open(self.spark, self.root, min(self.version, 1)).tables
-
-        def appended(name: str) -> DataFrame:
-            initial = first[name].folders if name in first else ()
-            table = self.tables.get(name)
-            folders = [folder for folder in table.folders if folder not in initial] if table else []
-            return self._read(_Table(table.schema, folders)) if folders else self.read(name).limit(0)
-
-        return Ledger(appended)
+        """The rows that the ledger's tables have gained since the first commit."""
+        first = Store.open(self.spark, self.root, min(self.version, 1))
+
+        def added(name: str) -> DataFrame:
+            if name not in first.tables:
+                return self.read(name)
+            table = self.tables[name]
+            base, *appended = table.folders
+            if table.patches or [base] != first.tables[name].folders:
+                return self.read(name).join(first.read(name), "id", "left_anti")
+            return self._read(_Table(table.schema, appended)) if appended else self.read(name).limit(0)
+
+        return Ledger(added)
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table. One that was never written is empty, given its schema in `if_absent`."""

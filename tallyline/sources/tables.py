@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.ledger import Ledger
 from tallyline.schemas import SCHEMAS
+from tallyline.sources.store import Store
 
 
 class Sheets(NamedTuple):
@@ -26,8 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """The orders, invoices and reports of a data folder."""
-    return Ledger(lambda name: read_table(spark, data_dir, name))
+    """The orders, invoices and reports of a data folder, or of a store."""
+    store = Store.open(spark, data_dir)
+    return store.ledger if store.version else Ledger(lambda name: read_table(spark, data_dir, name))
 
 
 def read_sheets(spark: SparkSession, data_dir: str) -> Sheets:

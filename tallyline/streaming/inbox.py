@@ -19,8 +19,7 @@ from tallyline.workspace import materialize
 def _draft_arrivals(store: Store, files: DataFrame) -> Store:
     """Judge new files together with the waiting invoices; store the accepted ones, keep the early ones."""
     sheets = decode_sheets(unconsumed(files, store))
-    rows = materialize(validation.parsed_rows(sheets))
-    lines, documents = validation.typed_lines(rows), validation.judge_files(sheets.files, rows)
+    lines, documents = validation.typed_lines(sheets), validation.judge_files(sheets)
 
     def with_waiting(new: DataFrame, table: str) -> DataFrame:
         waiting = store.read(table, if_absent=new.schema)

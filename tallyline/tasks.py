@@ -1,13 +1,24 @@
-"""Moving rows between Arrow batches and the few Python helpers that run inside tasks."""
+"""Handing rows to the few Python helpers that run inside tasks, and taking their results back."""
 
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 ROWS_PER_BATCH = 10_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that stand for files out over all cores, keeping equal keys together.
+
+    Left to itself Spark would merge such partitions, because their few bytes hide how much work they are.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """A task's input as tuples, converting one batch at a time."""
     for batch in batches:
