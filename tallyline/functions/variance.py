@@ -23,9 +23,9 @@ def price_variance(ordered: str = "ordered_price", invoiced: str = "invoiced_pri
     return (F.col(invoiced) - F.col(ordered)).cast(AMOUNT)
 
 
-def total_variance() -> Column:
+def total_variance(ordered_total: Column, invoiced_total: Column) -> Column:
     """Invoiced minus ordered total of an order. Unlike summed line variances, it counts unbilled lines."""
-    return price_variance("ordered_total", "invoiced_total")
+    return (invoiced_total - ordered_total).cast(AMOUNT)
 
 
 def classify_variance(variance: Column, if_missing: str = NOT_IN_ORDER) -> Column:

@@ -14,7 +14,7 @@ from tallyline.operators import integrity
 from tallyline.schemas import GENERATIONS, LEDGER_SCHEMAS, LINE_TABLES, ForeignKey
 from tallyline.sources.store import Replace, Store
 from tallyline.sources.tables import table_path
-from tallyline.workspace import materialize_all
+from tallyline.workspace import discarding_intermediates, materialize_all
 
 
 def _linked(store: Store, data_dir: str, names: Iterable[str]) -> Store:
@@ -49,6 +49,7 @@ def adopt_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGE
     return store.write(**changes).commit()
 
 
+@discarding_intermediates()
 def load_store(store: Store, source: Ledger) -> Store:
     """Copy a ledger into an empty store so that it keeps its constraints, and commit.
 

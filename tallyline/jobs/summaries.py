@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from tallyline.ledger import Ledger
 from tallyline.operators.reports import SUMMARY_COLUMNS, order_summary
 from tallyline.sources.store import Replace, Store, Upsert
-from tallyline.workspace import materialize
+from tallyline.workspace import discarding_intermediates, materialize
 
 
 def touched_orders(arrived: Ledger) -> DataFrame:
     """The distinct orders that are among some new documents or are billed by one of them."""
-    return arrived.orders.select("purchase_order_id").union(arrived.invoices.select("purchase_order_id")).distinct()
+    order = "purchase_order_id"
+    return arrived.orders.select(order).union(arrived.invoices.select(order)).distinct()
 
 
 def build_summaries(store: Store, ledger: Ledger) -> Store:
     """Write the summary of every order as the table `order_summary`, and commit."""
-    rows = order_summary(ledger).selectExpr("*", "total_variance AS previous_variance", "CAST(NULL AS STRING) AS refresh")
+    never_refreshed = ["total_variance AS previous_variance", "string(NULL) AS refresh"]
+    rows = order_summary(ledger).selectExpr("*", *never_refreshed)
     return store.write(order_summary=Replace(rows)).mark(refresh=None).commit()
 
 
+@discarding_intermediates()
 def refresh_reports(store: Store, ledger: Ledger, arrived: Ledger, refresh: str) -> Store:
     """Upsert the summaries of the orders that `arrived` touches, each over its full history in `ledger`.
 
@@ -41,8 +44,11 @@ def refresh_reports(store: Store, ledger: Ledger, arrived: Ledger, refresh: str)
 def current_summaries(store: Store) -> DataFrame:
     """The summary table, with what the latest refresh did to each row and the variance before it."""
     refreshed = F.col("refresh") == F.lit(store.marks.get("refresh"))
-    action = F.when(refreshed, F.expr("if(previous_variance IS NULL, 'inserted', 'updated')")).otherwise("kept")
+    action = F.expr("if(previous_variance IS NULL, 'inserted', 'updated')")
     before = F.when(refreshed, F.col("previous_variance")).otherwise(F.col("total_variance"))
     return store.read("order_summary").select(
-        "purchase_order_id", action.alias("action"), before.alias("previous_variance"), *SUMMARY_COLUMNS
+        "purchase_order_id",
+        F.when(refreshed, action).otherwise("kept").alias("action"),
+        before.alias("previous_variance"),
+        *SUMMARY_COLUMNS,
     )

@@ -74,7 +74,8 @@ def _candidates(lines: DataFrame, ledger: Ledger) -> DataFrame:
         .withColumn("rank", F.row_number().over(rarest_first))
         .where(F.col("rank") <= CLUES_PER_LINE)
     )
-    return lines.join(join_hot(best_probes, index, clue).select("id", "ordered_code", *terms).distinct(), "id")
+    found = join_hot(best_probes, index, clue).select("id", "ordered_code", *terms).distinct()
+    return lines.join(found, "id")
 
 
 def _matched_by_wording(ledger: Ledger) -> DataFrame:

@@ -42,7 +42,7 @@ class Ledger:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self["purchase_order"].selectExpr("id AS purchase_order_id", "created_at AS ordered_at")
+        return self[ORDER].selectExpr("id AS purchase_order_id", "created_at AS ordered_at")
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -50,7 +50,7 @@ class Ledger:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return self["invoice"].selectExpr("id AS invoice_id", "purchase_order_id", "created_at AS invoiced_at")
+        return self[INVOICE].selectExpr("id AS invoice_id", "purchase_order_id", "created_at AS invoiced_at")
 
     @cached_property
     def invoice_lines(self) -> DataFrame:
@@ -104,11 +104,18 @@ class Ledger:
 
         return Ledger(read)
 
-    def with_lines_materialized(self) -> Ledger:
-        """Compute the order lines and billed lines of the stored orders once, to feed several reports."""
-        order = ["purchase_order_id"]
-        order_lines = join_hot(self.order_lines, self.orders, order, "left_semi")
-        billed_lines = self.invoice_lines.join(join_hot(self.invoices, self.orders, order, "left_semi"), "invoice_id")
-        ledger = self.replace()
-        ledger.order_lines, ledger.billed_lines = materialize_all(order_lines, billed_lines)
+    def prepared_for_reports(self, orders: DataFrame | list[str] | None = None) -> Ledger:
+        """The stored orders, or some of them, with their lines joined and written once to feed six sheets.
+
+        The lines lose their ids and times, which no sheet shows.
+        """
+        ledger = Ledger.of(purchase_order=(self if orders is None else self.for_orders(orders))[ORDER])
+        order_lines, invoices = (
+            join_hot(rows, ledger.orders, ["purchase_order_id"], "left_semi")
+            for rows in (self.order_lines, self.invoices)
+        )
+        unshown = ["id", "created_at", "updated_at", "invoiced_at"]
+        ledger.order_lines, ledger.billed_lines = materialize_all(
+            order_lines.drop(*unshown), self.invoice_lines.join(invoices, "invoice_id").drop(*unshown)
+        )
         return ledger

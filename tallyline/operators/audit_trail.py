@@ -8,7 +8,7 @@ from tallyline.functions.text import first_label
 from tallyline.functions.variance import billing_status, total_variance
 from tallyline.ledger import Ledger
 from tallyline.operators.matching import invoiced_totals, order_terms
-from tallyline.operators.reports import SUMMARY_COLUMNS, quantities_differ
+from tallyline.operators.reports import SUMMARY_COLUMNS, mismatch_count
 from tallyline.operators.skew import SplitWindow, join_hot, previous, running_sum
 from tallyline.schemas import ORDER_ITEM
 from tallyline.workspace import materialize
@@ -84,8 +84,7 @@ def reports_as_issued(ledger: Ledger) -> DataFrame:
     order, and only the items that it covers adjust that.
     """
     covered = (
-        ledger.links.distinct()
-        .join(ledger.reports, "report_id")
+        join_hot(ledger.links.distinct(), ledger.reports, ["report_id"])
         .join(ledger.invoices, ["invoice_id", "purchase_order_id"])
         .select(*_LINK, "purchase_order_id")
     )
@@ -96,7 +95,7 @@ def reports_as_issued(ledger: Ledger) -> DataFrame:
         .agg(
             (F.sum("ordered_price") - F.max("ordered_price")).alias("ordered"),
             F.sum("invoiced_price").alias("invoiced"),
-            (F.count_if(quantities_differ()) - 1).alias("mismatches"),
+            (mismatch_count() - 1).alias("mismatches"),
         )
     )
     unbilled = ledger.order_lines.groupBy("purchase_order_id").agg(
@@ -114,8 +113,8 @@ def reports_as_issued(ledger: Ledger) -> DataFrame:
             total("ordered").alias("ordered_total"),
             total("invoiced").alias("invoiced_total"),
             or_zero(F.sum("mismatches")).alias("mismatch_count"),
+            total_variance(total("ordered"), total("invoiced")).alias("total_variance"),
         )
-        .withColumn("total_variance", total_variance())
     )
     window = SplitWindow(["purchase_order_id"], ["reported_at", "report_id"], like=summaries)
     return window.apply(summaries, variance_before=previous("total_variance")).select(
@@ -127,6 +126,28 @@ def reports_as_issued(ledger: Ledger) -> DataFrame:
     )
 
 
+def _timeline(ledger: Ledger) -> DataFrame:
+    """Each order's invoices and reports, with the `number` of its invoices up to that moment."""
+    invoices = ledger.invoices.withColumnRenamed("invoiced_at", "time").withColumn("is_report", F.lit(0))
+    reports = ledger.reports.withColumnRenamed("reported_at", "time").withColumn("is_report", F.lit(1))
+    events = invoices.unionByName(reports, allowMissingColumns=True)
+    window = SplitWindow(["purchase_order_id"], ["time", "is_report", "invoice_id"], like=events)
+    return materialize(window.apply(events, number=running_sum(1 - F.col("is_report"))))
+
+
+def _numbers_in_short_stretches(reports: DataFrame, sound_links: DataFrame, stretch: int) -> DataFrame:
+    """Each report with every invoice `number` of the stretches in which it has too few links."""
+    start = F.expr(f"number - (number - 1) % {stretch} AS start")
+    return (
+        reports.where("expected > 0")
+        .withColumn("start", F.expr(f"explode(sequence(1L, expected, {stretch}L))"))
+        .withColumn("stop", F.expr(f"least(start + {stretch - 1}, expected)"))
+        .join(sound_links.groupBy("report_id", start).count(), ["report_id", "start"], "left")
+        .where("coalesce(count, 0) <= stop - start")
+        .selectExpr("report_id", "purchase_order_id", "explode(sequence(start, stop)) AS number")
+    )
+
+
 def report_link_gaps(ledger: Ledger, stretch: int = INVOICES_PER_STRETCH) -> DataFrame:
     """Where a report's links depart from the invoices that its order had when it was issued.
 
@@ -134,16 +155,9 @@ def report_link_gaps(ledger: Ledger, stretch: int = INVOICES_PER_STRETCH) -> Dat
     expects the first n. Its sound links are counted per `stretch` of numbers, and only a stretch that
     falls short is spelled out to find what is missing.
     """
-    events = ledger.invoices.selectExpr("purchase_order_id", "invoiced_at AS time", "0 AS is_report", "invoice_id")
-    events = events.unionByName(
-        ledger.reports.selectExpr("purchase_order_id", "reported_at AS time", "1 AS is_report", "report_id"),
-        allowMissingColumns=True,
-    )
-    window = SplitWindow(["purchase_order_id"], ["time", "is_report", "invoice_id"], like=events)
-    timeline = materialize(window.apply(events, number=running_sum(1 - F.col("is_report"))))
+    timeline = _timeline(ledger)
     invoices = timeline.where("is_report = 0").select("purchase_order_id", "number", "invoice_id")
-    reports = timeline.where("is_report = 1").selectExpr("report_id", "purchase_order_id", "number AS expected")
-
+    reports = timeline.where("is_report = 1").drop("invoice_id").withColumnRenamed("number", "expected")
     problem = first_label(
         {
             "UNKNOWN_INVOICE": F.isnull("billed_order_id"),
@@ -152,20 +166,12 @@ def report_link_gaps(ledger: Ledger, stretch: int = INVOICES_PER_STRETCH) -> Dat
         }
     )
     links = (
-        ledger.links.distinct()
-        .join(reports, "report_id")
+        join_hot(ledger.links.distinct(), reports, ["report_id"])
         .join(invoices.withColumnRenamed("purchase_order_id", "billed_order_id"), "invoice_id", "left")
         .withColumn("problem", problem)
     )
-    sound = links.where("problem IS NULL")
-    linked = sound.groupBy("report_id", F.expr(f"number - (number - 1) % {stretch} AS first")).count()
     missing = (
-        reports.where("expected > 0")
-        .withColumn("first", F.expr(f"explode(sequence(1L, expected, {stretch}L))"))
-        .withColumn("last", F.expr(f"least(first + {stretch - 1}, expected)"))
-        .join(linked, ["report_id", "first"], "left")
-        .where("coalesce(count, 0) <= last - first")
-        .withColumn("number", F.expr("explode(sequence(first, last))"))
+        _numbers_in_short_stretches(reports, links.where("problem IS NULL"), stretch)
         .join(invoices, ["purchase_order_id", "number"])
         .join(ledger.links, _LINK, "left_anti")
         .withColumn("problem", F.lit("MISSING_LINK"))

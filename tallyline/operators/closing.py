@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import WIDE_AMOUNT, total
@@ -46,7 +46,10 @@ def control_totals(ledger: Ledger) -> DataFrame:
 
 
 def open_order_aging(ledger: Ledger, cutoff: datetime) -> DataFrame:
-    """The orders not fully billed at a cutoff, with their open value and age. Over-billing offsets nothing."""
+    """The orders not fully billed at a cutoff, with their open value and age.
+
+    An over-billed line does not offset an open one.
+    """
     ledger = ledger.before(cutoff)
     open_orders = (
         matching.match_lines(ledger)
@@ -58,12 +61,12 @@ def open_order_aging(ledger: Ledger, cutoff: datetime) -> DataFrame:
             total(F.expr("open_qty * ordered_unit_price"), WIDE_AMOUNT).alias("open_value"),
         )
     )
-    last_billed = ledger.invoices.groupBy("purchase_order_id").agg(F.max("invoiced_at").alias("last_invoiced_at"))
+    last_invoice = F.max("invoiced_at").alias("last_invoiced_at")
     age = days_between("ordered_at", moment(cutoff))
     band = first_label({band: age <= limit for band, limit in AGE_BANDS.items()}, otherwise=OLDEST_BAND)
     return (
         open_orders.join(ledger.orders, "purchase_order_id")
-        .join(last_billed, "purchase_order_id", "left")
+        .join(ledger.invoices.groupBy("purchase_order_id").agg(last_invoice), "purchase_order_id", "left")
         .select(*open_orders.columns, age.alias("age_days"), band.alias("age_band"), "last_invoiced_at")
     )
 
@@ -75,35 +78,39 @@ def month_end_open_value(ledger: Ledger, year: int) -> DataFrame:
     every month in an array.
     """
 
-    def counts_from(time: str) -> str:
-        return f"(year({time}) - {year}) * 12 + month({time})"
+    def month_of(time: str) -> Column:
+        """Months of earlier years count as 0 or less, and those of later years as 13 or more."""
+        return (F.year(time) - year) * 12 + F.month(time)
+
+    def value_of(quantity: Column) -> Column:
+        return total(F.greatest(quantity, F.lit(0)) * F.col("unit_price"), WIDE_AMOUNT)
 
-    months = range(1, 13)
-    to_date = ", ".join(f"sum(if(billed_month <= {month}, quantity, 0))" for month in months)
+    to_date = ", ".join(f"sum(if(billed_month <= {month}, quantity, 0))" for month in range(1, 13))
     billed = (
-        ledger.billed_lines.withColumn("billed_month", F.expr(counts_from("invoiced_at")))
+        ledger.billed_lines.withColumn("billed_month", month_of("invoiced_at"))
         .groupBy(ORDER_ITEM)
         .agg(F.expr(f"array({to_date}) AS billed_by_month"))
     )
     balances = (
-        matching.order_terms(ledger)
-        .join(ledger.orders, "purchase_order_id")
+        ledger.order_lines.join(ledger.orders, "purchase_order_id")
+        .withColumn("first_month", F.greatest(month_of("ordered_at"), F.lit(1)))
+        .where("first_month <= 12")
         .join(billed, ORDER_ITEM, "left")
-        .withColumn("month", F.expr("explode(sequence(1, 12))"))
-        .where(f"month >= {counts_from('ordered_at')}")
-        .selectExpr("month", "ordered_qty - coalesce(billed_by_month[month - 1], 0) AS balance", "ordered_unit_price")
+        .withColumn("month", F.expr("explode(sequence(first_month, 12))"))
+        .selectExpr("month", "quantity - coalesce(billed_by_month[month - 1], 0) AS balance", "unit_price")
     )
-    calendar = balances.sparkSession.range(1, 13, numPartitions=1).selectExpr("CAST(id AS INT) AS month")
+    calendar = balances.sparkSession.range(1, 13, numPartitions=1).selectExpr("int(id) AS month")
+    balance = F.col("balance")
     return (
         balances.unionByName(calendar, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.expr(f"last_day(make_date({year}, month, 1)) AS month_end"),
-            F.expr("count_if(balance > 0) AS open_lines"),
-            F.expr("count_if(balance = 0) AS settled_lines"),
-            F.expr("count_if(balance < 0) AS overbilled_lines"),
-            total(F.expr("greatest(balance, 0) * ordered_unit_price"), WIDE_AMOUNT).alias("open_value"),
-            total(F.expr("greatest(-balance, 0) * ordered_unit_price"), WIDE_AMOUNT).alias("overbilled_value"),
+            F.count_if(balance > 0).alias("open_lines"),
+            F.count_if(balance == 0).alias("settled_lines"),
+            F.count_if(balance < 0).alias("overbilled_lines"),
+            value_of(balance).alias("open_value"),
+            value_of(-balance).alias("overbilled_value"),
         )
         .drop("month")
     )

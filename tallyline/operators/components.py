@@ -21,11 +21,13 @@ FINISH_EDGES = 250_000
 
 def edges_through(memberships: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal `shared` columns: a star to the smallest, not all pairs."""
-    hubs = memberships.groupBy(shared).agg(F.min(node).alias("b"), F.max(node).alias("last")).where("b != last")
-    return join_hot(memberships, hubs, shared).selectExpr(f"{node} AS a", "b").where("a != b").distinct()
+    ends = memberships.groupBy(shared).agg(F.min(node).alias("hub"), F.max(node).alias("last"))
+    spokes = join_hot(memberships, ends.where("hub != last"), shared)
+    return spokes.selectExpr(f"{node} AS a", "hub AS b").where("a != b").distinct()
 
 
 def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Label a small graph by hooking each root under its smallest neighbouring root until none is left."""
     edges = pd.concat(batches)
     ends, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
     a, b = np.split(ends, 2)
@@ -38,17 +40,18 @@ def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+    """For each node, the one among itself and its neighbours with the smallest hash."""
+    lower = F.least(*[F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in "ab"])
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
+    """The edges that remain between different merge targets."""
+    for end in "ab":
         edges = join_hot(edges, targets.toDF(end, f"new_{end}"), [end])
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    merged = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return merged.where("a != b").distinct()
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:

@@ -1,11 +1,8 @@
-"""Documents that repeat one another under new numbers, which no unique key can catch."""
-
-from fractions import Fraction
+"""Invoices that repeat one another under new numbers, which no unique key can catch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions import digests
 from tallyline.functions.money import total
 from tallyline.functions.times import days_between
 from tallyline.ledger import Ledger
@@ -13,30 +10,40 @@ from tallyline.operators.components import connected_components, edges_through
 from tallyline.operators.skew import join_hot
 from tallyline.workspace import materialize
 
-_BILLED = ["item_code", "quantity", "unit_price"]
+_SIGNATURE = ["purchase_order_id", "high", "low"]
+
+
+def _hashed_lines(ledger: Ledger) -> DataFrame:
+    """Each invoice's distinct (item, quantity, price) lines, as a 128-bit hash in `high` and `low`."""
+    billed = "item_code, quantity, unit_price"
+    halves = [F.expr(f"xxhash64('{half}', {billed}) AS {half}") for half in ("high", "low")]
+    return ledger.invoice_lines.groupBy("invoice_id", *halves).agg(
+        F.count("*").alias("line_count"), F.sum("total_price").alias("amount")
+    )
 
 
-def _invoice_contents(ledger: Ledger) -> DataFrame:
-    """Each invoice that has lines, with the set of what it bills as `lines`."""
-    contents = ledger.invoice_lines.groupBy("invoice_id").agg(
-        F.sort_array(F.collect_set(F.struct(*_BILLED))).alias("lines"),
-        F.count("*").alias("line_count"),
-        total("total_price").alias("amount"),
+def _signed_invoices(ledger: Ledger, hashed_lines: DataFrame) -> DataFrame:
+    """Each invoice that has lines, with the XOR of their hashes. It pre-aggregates, unlike a sorted list."""
+    contents = hashed_lines.groupBy("invoice_id").agg(
+        F.bit_xor("high").alias("high"),
+        F.bit_xor("low").alias("low"),
+        F.count("*").alias("distinct_lines"),
+        F.sum("line_count").alias("line_count"),
+        total("amount").alias("amount"),
     )
-    return ledger.invoices.join(contents, "invoice_id")
+    return materialize(ledger.invoices.join(contents, "invoice_id"))
 
 
 def duplicate_billing(ledger: Ledger) -> DataFrame:
     """The invoices that bill exactly the items, quantities and prices of an earlier one of their order."""
-    content = digests.digest("purchase_order_id", "lines")
-    invoices = materialize(_invoice_contents(ledger).withColumn("content", content).drop("lines"))
+    invoices = _signed_invoices(ledger, _hashed_lines(ledger))
     originals = (
-        invoices.groupBy("content")
+        invoices.groupBy(_SIGNATURE)
         .agg(F.min(F.struct("invoiced_at", "invoice_id")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return (
-        join_hot(invoices, originals, ["content"])
+        join_hot(invoices, originals, _SIGNATURE)
         .where("invoice_id != original.invoice_id")
         .select(
             "invoice_id",
@@ -53,23 +60,18 @@ def near_duplicate_invoice_groups(ledger: Ledger, min_shared: int = 3) -> DataFr
     """Group an order's invoices that were issued again with small corrections, through any chain.
 
     Two invoices are linked if they share `min_shared` lines and each has at most one more. That holds
-    exactly when their sets become equal on leaving out at most one line each. A set's 128-bit signature
-    is the XOR of its lines' hashes, so each line left out costs one more XOR and no pair is compared.
+    exactly when their sets become equal on leaving out at most one line each. Leaving a line out of a
+    signature is one more XOR, so links are found by equal signatures and no pair is compared.
     """
-    hashes = F.transform("lines", lambda line: digests.hash_pair(F.col("purchase_order_id"), line))
-    whole = "aggregate(hashes, struct(0L AS high, 0L AS low), (x, y) -> struct(x.high ^ y.high AS high, x.low ^ y.low AS low))"
-    invoices = materialize(
-        _invoice_contents(ledger)
-        .where(F.size("lines") >= min_shared)
-        .withColumn("hashes", hashes)
-        .withColumn("whole", F.expr(whole))
-        .drop("lines")
+    lines = materialize(_hashed_lines(ledger))
+    invoices = _signed_invoices(ledger, lines)
+    whole = invoices.where(F.col("distinct_lines") >= min_shared).select("invoice_id", *_SIGNATURE)
+    less_one_line = (
+        lines.selectExpr("invoice_id", "high AS line_high", "low AS line_low")
+        .join(invoices.where(F.col("distinct_lines") > min_shared), "invoice_id")
+        .selectExpr("invoice_id", "purchase_order_id", "high ^ line_high", "low ^ line_low")
     )
-    left_out = f"array_append(if(size(hashes) > {min_shared}, hashes, array()), struct(0L AS high, 0L AS low))"
-    signatures = invoices.selectExpr("invoice_id", "whole", f"explode({left_out}) AS line").selectExpr(
-        "invoice_id", "whole.high ^ line.high AS high", "whole.low ^ line.low AS low"
-    )
-    components = connected_components(edges_through(signatures, "invoice_id", ["high", "low"]))
+    components = connected_components(edges_through(whole.union(less_one_line), "invoice_id", _SIGNATURE))
     members = invoices.join(components.withColumnRenamed("node", "invoice_id"), "invoice_id")
     groups = members.groupBy("component").agg(
         F.min(F.struct("invoiced_at", "invoice_id"))["invoice_id"].alias("first_invoice_id"),
@@ -77,84 +79,3 @@ def near_duplicate_invoice_groups(ledger: Ledger, min_shared: int = 3) -> DataFr
     )
     grouped = join_hot(members, groups, ["component"])
     return grouped.select("invoice_id", "purchase_order_id", "first_invoice_id", "group_size", "amount")
-
-
-def _similar_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different item sets that reach the threshold and occur in the same or adjacent periods.
-
-    Prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008): with items sorted rarest first, two such sets
-    must share one of their first few items. Common items such as freight never produce a candidate.
-    """
-    num, den = threshold.numerator, threshold.denominator
-
-    def leading_items(side: str, periods: str, share_num: int, share_den: int) -> DataFrame:
-        needed = f"(size(items) * {share_num} + {share_den - 1}) DIV {share_den}"
-        return baskets.selectExpr(
-            f"basket AS basket_{side}",
-            f"size(items) AS size_{side}",
-            f"{periods} AS periods",
-            f"explode(slice(items, 1, CAST(size(items) - {needed} + 1 AS INT))) AS item_code",
-        ).selectExpr(f"basket_{side}", f"size_{side}", "item_code", "explode(periods) AS period")
-
-    smaller = leading_items("a", "periods", 2 * num, num + den)
-    larger = leading_items("b", "array_distinct(flatten(transform(periods, p -> array(p - 1, p, p + 1))))", num, den)
-    return (
-        smaller.join(larger, ["item_code", "period"])
-        .where(f"(size_a < size_b OR size_a = size_b AND basket_a < basket_b) AND size_a * {den} >= size_b * {num}")
-        .select("basket_a", "basket_b")
-        .distinct()
-        .join(baskets.selectExpr("basket AS basket_a", "items AS items_a"), "basket_a")
-        .join(baskets.selectExpr("basket AS basket_b", "items AS items_b"), "basket_b")
-        .withColumn("shared_items", F.size(F.array_intersect("items_a", "items_b")))
-        .selectExpr("basket_a", "basket_b", "shared_items", "size(items_a) + size(items_b) - shared_items AS all_items")
-        .where(f"shared_items * {den} >= all_items * {num}")
-    )
-
-
-def similar_orders(
-    ledger: Ledger, threshold: Fraction = Fraction(4, 5), max_days: int = 30, min_lines: int = 4
-) -> DataFrame:
-    """All pairs of orders within `max_days` whose item sets have a Jaccard similarity of `threshold` or more.
-
-    The search is exact. It runs on distinct item sets, so an order placed a million times is searched
-    once, and only sets known to be similar are expanded to their orders.
-    """
-    frequency = ledger.order_lines.groupBy("item_code").count()
-    orders = materialize(
-        join_hot(ledger.order_lines, frequency, ["item_code"])
-        .groupBy("purchase_order_id")
-        .agg(F.expr("sort_array(collect_set(struct(count, item_code))).item_code AS items"), F.count("*").alias("lines"))
-        .where(F.col("lines") >= min_lines)
-        .join(ledger.orders, "purchase_order_id")
-        .withColumn("day", F.unix_date(F.to_date("ordered_at")))
-        .select(
-            "purchase_order_id",
-            "day",
-            F.floor(F.col("day") / (max_days + 1)).alias("period"),
-            "items",
-            digests.digest("items").alias("basket"),
-        )
-    )
-    baskets = materialize(
-        orders.groupBy("basket").agg(
-            F.first("items").alias("items"), F.collect_set("period").alias("periods"), F.count("*").alias("orders")
-        )
-    )
-    repeated = baskets.where("orders > 1").selectExpr("basket", "basket", "size(items)", "size(items)")
-    first = orders.selectExpr("basket AS basket_a", "purchase_order_id AS id_a", "day AS day_a", "period AS period_a")
-    second = orders.selectExpr("basket AS basket_b", "purchase_order_id AS id_b", "day AS day_b", "period")
-    return (
-        _similar_baskets(baskets, threshold)
-        .union(repeated)
-        .join(first, "basket_a")
-        .withColumn("period", F.expr("explode(array(period_a - 1, period_a, period_a + 1))"))
-        .join(second, ["basket_b", "period"])
-        .where(f"abs(day_a - day_b) <= {max_days} AND (basket_a != basket_b OR id_a < id_b)")
-        .selectExpr(
-            "least(id_a, id_b) AS order_a",
-            "greatest(id_a, id_b) AS order_b",
-            "CAST(shared_items AS BIGINT) AS shared_items",
-            "shared_items / all_items AS similarity",
-            "abs(day_a - day_b) AS days_apart",
-        )
-    )

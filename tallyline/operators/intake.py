@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import checks, digests
-from tallyline.functions.money import total
+from tallyline.functions.money import AMOUNT, total
 from tallyline.functions.text import first_label, folded
 from tallyline.ledger import Ledger
 from tallyline.operators.admission import DOCUMENT, DUPLICATE_DOCUMENT, UNKNOWN_PO, accepted
@@ -50,7 +50,8 @@ def same_data_workbooks(files: DataFrame) -> DataFrame:
         .agg(digests.group_fingerprint().alias("fingerprint"))
     )
     originals = fingerprints.groupBy("fingerprint").agg(
-        F.min(F.struct("arrived_at", "file_name", "bytes_digest")).alias("first"), F.count("*").alias("copies")
+        F.min(F.struct("arrived_at", "file_name", "bytes_digest")).alias("first"),
+        F.count("*").alias("copies"),
     )
     return join_hot(fingerprints, originals, ["fingerprint"]).selectExpr(
         "file_name",
@@ -117,10 +118,11 @@ def waiting_invoices(verdicts: DataFrame, rows: DataFrame, ledger: Ledger) -> Da
     `rows` are the inbox's `validation.named_cells`. An invoice sent twice counts with its first file.
     """
     verdicts = materialize(verdicts)
+    first_file = F.min(F.struct("arrived_at", "file_name", "total_amount"))
     waiting = (
         verdicts.where(F.col("reason") == UNKNOWN_PO)
         .groupBy("purchase_order_id", "document_id")
-        .agg(F.count("*").alias("files"), F.min(F.struct("arrived_at", "file_name", "total_amount")).alias("first"))
+        .agg(F.count("*").alias("files"), first_file.alias("first"))
         .groupBy("purchase_order_id")
         .agg(
             F.sum("files").alias("file_count"),
@@ -142,45 +144,29 @@ def waiting_invoices(verdicts: DataFrame, rows: DataFrame, ledger: Ledger) -> Da
     )
     # The order is missing, so any order sheet that carries its number was rejected.
     sent = rows.where(F.col("kind") == ORDER).groupBy("purchase_order_id").agg(F.lit(True).alias("sent"))
-    cause = first_label(
-        {"ORDER_REJECTED": F.col("sent"), "MISSPELLED": F.isnotnull("likely_order_id")}, otherwise="NEVER_SENT"
-    )
+    causes = {"ORDER_REJECTED": F.col("sent"), "MISSPELLED": F.isnotnull("likely_order_id")}
     return (
         waiting.join(sent, "purchase_order_id", "left")
         .select("*", spelling)
         .join(lookalikes, "spelling", "left")
-        .select(*waiting.columns, "likely_order_id", cause.alias("cause"))
+        .select(*waiting.columns, "likely_order_id", first_label(causes, "NEVER_SENT").alias("cause"))
     )
 
 
-def resent_document_changes(verdicts: DataFrame, lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Compare each file refused as a duplicate with the document that was kept, item by item.
+def _kept_documents(verdicts: DataFrame, lines: DataFrame, ledger: Ledger) -> tuple[DataFrame, DataFrame]:
+    """The lines and the totals of each document that a refused duplicate lost to, stored or just accepted."""
+    kept = verdicts.where(F.col("reason") == DUPLICATE_DOCUMENT).select(*DOCUMENT, "kept_file").distinct()
 
-    A resend with no differences is harmless. Any other is an amendment that never reached the store.
-    Removed items follow from counts, so a kept document is not repeated for each of its copies.
-    """
-    verdicts = materialize(verdicts)
-    resent = verdicts.where(F.col("reason") == DUPLICATE_DOCUMENT)
-    kept = resent.select(*DOCUMENT, "kept_file").distinct()
-    in_store = kept.where("kept_file IS NULL")
-    in_inbox = kept.selectExpr("kept_file AS file_name")
-
-    item = [*DOCUMENT, "item_code"]
-    kept_lines = materialize(
-        stored_lines(ledger)
-        .withColumnRenamed("line_kind", "kind")
-        .join(in_store, DOCUMENT, "left_semi")
-        .select(*item, *LINE_VALUES)
-        .union(lines.join(in_inbox, "file_name", "left_semi").select(*item, *LINE_VALUES))
-        .select(*item, F.struct(*LINE_VALUES).alias("kept"))
-    )
-    kept_orders = (
-        ledger.invoices.selectExpr(f"'{INVOICE}' AS kind", "invoice_id AS document_id", "purchase_order_id")
-        .join(in_store, DOCUMENT, "left_semi")
-        .union(verdicts.join(in_inbox, "file_name", "left_semi").select(*DOCUMENT, "purchase_order_id"))
-    )
+    def pick(stored: DataFrame, incoming: DataFrame, *columns: Column | str) -> DataFrame:
+        from_store = stored.join(kept.where("kept_file IS NULL"), DOCUMENT, "left_semi")
+        from_inbox = incoming.join(kept.selectExpr("kept_file AS file_name"), "file_name", "left_semi")
+        return from_store.select(*DOCUMENT, *columns).union(from_inbox.select(*DOCUMENT, *columns))
+
+    all_lines = stored_lines(ledger).withColumnRenamed("line_kind", "kind")
+    invoices = ledger[INVOICE].selectExpr(f"'{INVOICE}' AS kind", "id AS document_id", "purchase_order_id")
+    kept_lines = materialize(pick(all_lines, lines, "item_code", F.struct(*LINE_VALUES).alias("kept")))
     kept_totals = (
-        kept_lines.unionByName(kept_orders, allowMissingColumns=True)
+        kept_lines.unionByName(pick(invoices, verdicts, "purchase_order_id"), allowMissingColumns=True)
         .groupBy(DOCUMENT)
         .agg(
             F.count("item_code").alias("kept_items"),
@@ -188,8 +174,20 @@ def resent_document_changes(verdicts: DataFrame, lines: DataFrame, ledger: Ledge
             F.max("purchase_order_id").alias("kept_order_id"),
         )
     )
+    return kept_lines, kept_totals
+
+
+def resent_document_changes(verdicts: DataFrame, lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """Compare each file refused as a duplicate with the document that was kept, item by item.
+
+    A resend with no differences is harmless. Any other is an amendment that never reached the store.
+    Removed items follow from counts, so a kept document is not repeated for each of its copies.
+    """
+    verdicts = materialize(verdicts)
+    resent = verdicts.where(F.col("reason") == DUPLICATE_DOCUMENT)
+    kept_lines, kept_totals = _kept_documents(verdicts, lines, ledger)
     overlap = (
-        join_hot(lines.join(resent, "file_name", "left_semi"), kept_lines, item)
+        join_hot(lines.join(resent, "file_name", "left_semi"), kept_lines, [*DOCUMENT, "item_code"])
         .groupBy("file_name")
         .agg(
             F.count("*").alias("shared_items"),
@@ -207,6 +205,6 @@ def resent_document_changes(verdicts: DataFrame, lines: DataFrame, ledger: Ledge
             "kept_items - shared_items AS removed_items",
             "changed_items",
             "(purchase_order_id != kept_order_id) IS TRUE AS order_differs",
-            "CAST(total_amount - kept_amount AS DECIMAL(18,2)) AS amount_change",
+            f"CAST(total_amount - kept_amount AS {AMOUNT}) AS amount_change",
         )
     )

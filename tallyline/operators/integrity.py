@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.cells import fits_integer, fits_price, parse_number
 from tallyline.functions.checks import total_matches
+from tallyline.functions.text import first_label, text_array
 from tallyline.ledger import Ledger
 from tallyline.operators.skew import join_hot
 from tallyline.operators.validation import named_cells
@@ -49,9 +50,9 @@ def _repeated_line_numbers(lines: DataFrame) -> DataFrame:
 
 
 def refused_rows(ledger: Ledger, name: str, refused: Mapping[str, DataFrame]) -> DataFrame:
-    """The `id` and `outcome` of a table's rows that break a constraint, given its parents' `refused` rows."""
+    """The `id` and `outcome` of a child table's unsound rows, given those of its parents in `refused`."""
     rows = ledger[name]
-    found = [("ORPHAN", rows.limit(0))]
+    found = []
     for key in parents_of(name):
         found.append(("ORPHAN", orphans(ledger, key)))
         if key.parent in refused:
@@ -61,7 +62,8 @@ def refused_rows(ledger: Ledger, name: str, refused: Mapping[str, DataFrame]) ->
     if "purchase_order_line_number" in rows.columns:
         found.append(("BAD_LINE", _repeated_line_numbers(rows)))
     ranked = [frame.select("id", F.lit(REFUSALS.index(outcome)).alias("rank")) for outcome, frame in found]
-    return reduce(DataFrame.union, ranked).groupBy("id").agg(F.get(F.lit(REFUSALS), F.min("rank")).alias("outcome"))
+    weightiest = F.get(text_array(REFUSALS), F.min("rank"))
+    return reduce(DataFrame.union, ranked).groupBy("id").agg(weightiest.alias("outcome"))
 
 
 def unique_violations(ledger: Ledger, sheets: Sheets) -> DataFrame:
@@ -71,10 +73,9 @@ def unique_violations(ledger: Ledger, sheets: Sheets) -> DataFrame:
     """
 
     def keys(rows: DataFrame, stored: bool, **rules: tuple[str, str]) -> DataFrame:
-        stacked = ", ".join(
-            f"'{rule}', CAST({parent} AS STRING), CAST({member} AS STRING)" for rule, (parent, member) in rules.items()
-        )
-        return rows.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule_name, parent_id, member)", f"{stored} AS stored")
+        entries = (f"'{rule}', string({owner}), string({member})" for rule, (owner, member) in rules.items())
+        stacked = f"stack({len(rules)}, {', '.join(entries)}) AS (rule_name, parent_id, member)"
+        return rows.selectExpr(stacked, f"{stored} AS stored")
 
     order_id, invoice_id = (f"if(kind = '{kind}', document_id, NULL)" for kind in (ORDER, INVOICE))
     pooled = [
@@ -104,26 +105,28 @@ def unique_violations(ledger: Ledger, sheets: Sheets) -> DataFrame:
 
 def domain_violations(sheets: Sheets) -> DataFrame:
     """The cells that the store's columns could not hold as they are: blanks, and values of the wrong type."""
-
-    def check(column: str, fits: str = "true", needed: str = "true") -> str:
-        violation = f"CASE WHEN NOT {needed} THEN NULL WHEN {column} IS NULL THEN 'NOT_NULL' WHEN NOT {fits} THEN 'TYPE' END"
-        return f"'{column}', {column}, {violation}"
-
-    integers, prices = ["po_line", "quantity"], ["unit_price", "total_price"]
-    checks = [
-        check("document_id"),
-        check("purchase_order_id", needed=f"kind = '{INVOICE}'"),
-        check("po_line", "po_line_fits", needed=f"kind = '{ORDER}'"),
-        check("item_code"),
-        check("description"),
-        *[check(column, f"{column}_fits") for column in ("quantity", *prices)],
-    ]
+    type_checks = {
+        "po_line": fits_integer,
+        "quantity": fits_integer,
+        "unit_price": fits_price,
+        "total_price": fits_price,
+    }
+    only_on = {"purchase_order_id": INVOICE, "po_line": ORDER}
+
+    def finding(column: str) -> Column:
+        cases = {"NOT_NULL": F.isnull(column)}
+        if column in type_checks:
+            cases["TYPE"] = ~type_checks[column](f"parsed_{column}")
+        violation = first_label(cases)
+        if column in only_on:
+            violation = F.when(F.col("kind") == only_on[column], violation)
+        return F.array(F.lit(column), column, violation)
+
+    rows = named_cells(sheets).where("kind IS NOT NULL")
+    findings = [finding(column) for column in rows.drop("file_name", "kind", "row_idx").columns]
     return (
-        named_cells(sheets)
-        .where("kind IS NOT NULL")
-        .withColumns({f"{column}_number": parse_number(column) for column in integers + prices})
-        .withColumns({f"{c}_fits": fits_integer(f"{c}_number") for c in integers})
-        .withColumns({f"{c}_fits": fits_price(f"{c}_number") for c in prices})
-        .selectExpr("file_name", "row_idx", f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, cell_text, violation)")
+        rows.withColumns({f"parsed_{column}": parse_number(column) for column in type_checks})
+        .select("file_name", "row_idx", F.explode(F.array(*findings)).alias("f"))
+        .selectExpr("file_name", "row_idx", "f[0] AS column_name", "f[1] AS cell_text", "f[2] AS violation")
         .where("violation IS NOT NULL")
     )

@@ -22,13 +22,26 @@ _VARIANT_LENGTH = 10
 def _deletion_variants(code: str) -> Column:
     """What is left of a code's end on deleting up to `MAX_DISTANCE` characters.
 
-    Two codes within that edit distance always have such a variant in common.
+    Two codes within that edit distance always have such a variant in common, however long they are.
     """
-    places = range(1, _VARIANT_LENGTH + 1)
-    deletions = [chosen for count in range(MAX_DISTANCE + 1) for chosen in combinations(reversed(places), count)]
-    choices = ", ".join(f"array({', '.join(map(str, chosen))})" for chosen in deletions)
-    delete = f"aggregate(places, right({code}, {_VARIANT_LENGTH}), (rest, i) -> overlay(rest PLACING '' FROM i FOR 1))"
-    return F.expr(f"array_distinct(transform(array({choices}), places -> {delete}))")
+    from_the_right = range(_VARIANT_LENGTH, 0, -1)
+    choices = (places for count in range(MAX_DISTANCE + 1) for places in combinations(from_the_right, count))
+    deletions = ", ".join(f"array({', '.join(map(str, places))})" for places in choices)
+    delete_one = "(rest, place) -> overlay(rest PLACING '' FROM place FOR 1)"
+    variant = f"aggregate(places, right({code}, {_VARIANT_LENGTH}), {delete_one})"
+    return F.expr(f"array_distinct(transform(array({deletions}), places -> {variant}))")
+
+
+def _with_lookup_keys(codes: DataFrame, side: str, long_orders: DataFrame) -> DataFrame:
+    """Codes with the keys under which they meet: their variants on a long order, else one common key."""
+    bare = f"{side}_bare"
+    keys = F.when(F.isnull("count"), F.array(F.lit(""))).otherwise(_deletion_variants(bare))
+    return (
+        join_hot(codes, long_orders, ["purchase_order_id"], "left")
+        .withColumn(bare, bare_code(f"{side}_code"))
+        .where(F.col(bare) != "")
+        .select(*codes.columns, bare, F.explode(keys).alias("key"))
+    )
 
 
 def mistyped_item_codes(ledger: Ledger, direct_codes: int = DIRECT_CODES) -> DataFrame:
@@ -37,31 +50,30 @@ def mistyped_item_codes(ledger: Ledger, direct_codes: int = DIRECT_CODES) -> Dat
     Punctuation and case are ignored. On a long order, candidates are found through shared deletion
     variants, which misses none; the distance itself is always that of the whole codes.
     """
-    unordered = materialize(
+    billed = materialize(
         matching.invoiced_totals(ledger.billed_lines)
         .join(ledger.order_lines, ORDER_ITEM, "left_anti")
         .selectExpr("purchase_order_id", "item_code AS billed_code", "invoiced_price AS billed_amount")
     )
-    ordered = ledger.for_orders(unordered).order_lines.selectExpr("purchase_order_id", "item_code AS ordered_code")
-    long_orders = materialize(ordered.groupBy("purchase_order_id").count().where(F.col("count") > direct_codes))
-
-    def with_lookup_keys(codes: DataFrame, side: str) -> DataFrame:
-        keys = F.when(F.isnull("count"), F.array(F.lit(""))).otherwise(_deletion_variants(f"{side}_bare"))
-        return (
-            join_hot(codes, long_orders, ["purchase_order_id"], "left")
-            .withColumn(f"{side}_bare", bare_code(f"{side}_code"))
-            .where(f"{side}_bare != ''")
-            .select(*codes.columns, f"{side}_bare", F.explode(keys).alias("key"))
-        )
-
-    pairs = join_hot(with_lookup_keys(unordered, "billed"), with_lookup_keys(ordered, "ordered"), ["purchase_order_id", "key"])
+    ordered = materialize(
+        ledger.for_orders(billed).order_lines.selectExpr("purchase_order_id", "item_code AS ordered_code")
+    )
+    long_orders = ordered.groupBy("purchase_order_id").count().where(F.col("count") > direct_codes)
+    probes = _with_lookup_keys(billed, "billed", long_orders)
+    index = _with_lookup_keys(ordered, "ordered", long_orders)
+    distance = F.levenshtein("billed_bare", "ordered_bare", MAX_DISTANCE)
     return (
-        pairs.select(*unordered.columns, "ordered_code", F.levenshtein("billed_bare", "ordered_bare", MAX_DISTANCE).alias("distance"))
+        join_hot(probes, index, ["purchase_order_id", "key"])
+        .select(*billed.columns, "ordered_code", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()
-        .groupBy(unordered.columns)
-        .agg(F.min(F.struct("distance", "ordered_code")).alias("nearest"), F.count("*").alias("candidates"))
-        .select("purchase_order_id", "billed_code", "nearest.ordered_code", "nearest.distance", "candidates", "billed_amount")
+        .groupBy("purchase_order_id", "billed_code")
+        .agg(
+            F.min(F.struct("distance", "ordered_code"))["ordered_code"].alias("ordered_code"),
+            F.min("distance").alias("distance"),
+            F.count("*").alias("candidates"),
+            F.first("billed_amount").alias("billed_amount"),
+        )
     )
 
 
@@ -77,12 +89,10 @@ def item_code_families(ledger: Ledger) -> DataFrame:
         .distinct()
         .select("item_code", plain_wording("description").alias("wording"))
     )
-    components = connected_components(edges_through(uses.where("wording != ''"), "item_code", ["wording"]))
-    families = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    linked = join_hot(components, families, ["component"]).withColumnRenamed("node", "item_code")
-    return (
-        uses.select("item_code")
-        .distinct()
-        .join(linked, "item_code", "left")
-        .selectExpr("item_code", "coalesce(smallest, item_code) AS family_code", "coalesce(size, 1) AS family_size")
+    members = connected_components(edges_through(uses.where("wording != ''"), "item_code", ["wording"]))
+    families = members.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    linked = join_hot(members, families, ["component"]).withColumnRenamed("node", "item_code")
+    codes = uses.select("item_code").distinct().join(linked, "item_code", "left")
+    return codes.selectExpr(
+        "item_code", "coalesce(smallest, item_code) AS family_code", "coalesce(size, 1) AS family_size"
     )

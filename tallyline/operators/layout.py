@@ -20,6 +20,7 @@ from tallyline.functions.text import text_array
 from tallyline.ledger import Ledger
 from tallyline.operators import reports
 from tallyline.operators.skew import BLOCK, SplitWindow
+from tallyline.schemas import LINE_VALUES
 from tallyline.tasks import arrow_batches, python_rows
 from tallyline.workspace import materialize
 
@@ -68,7 +69,7 @@ RECONCILIATION = Sheet(
 ITEMS_NOT_IN_PO = Sheet(
     "Items Not In PO",
     reports.items_not_in_po,
-    {name: name for name in ("invoice_id", "item_code", "description", "quantity", "unit_price", "total_price")},
+    {name: name for name in ("invoice_id", "item_code", *LINE_VALUES)},
     sorted_by=("invoice_id", "item_code"),
 )
 PO_LINES_WITHOUT_INVOICE = Sheet(
@@ -154,19 +155,20 @@ def each_cell(text: str, number: str) -> str:
     return ", ".join(rendered)
 
 
-def report_cells(ledger: Ledger) -> DataFrame:
-    """All six sheets of every stored order in one frame, with each row's values as text in `cells`.
+def report_cells(ledger: Ledger, orders: DataFrame | list[str] | None = None) -> DataFrame:
+    """All six sheets of the stored orders, or of some, in one frame with each row's values in `cells`.
 
     The invoice join is computed once, so the sheets agree with each other. The result is materialized.
     """
-    ledger = ledger.with_lines_materialized()
+    ledger = ledger.prepared_for_reports(orders)
 
     def rows_of(position: int, sheet: Sheet) -> DataFrame:
-        cells = ", ".join(f"CAST({column} AS STRING)" for column in sheet.labels)
+        cells = ", ".join(f"string({column})" for column in sheet.labels)
+        sort_key = [f"{c if c in sheet.sorted_by else unused} AS {c}" for c, unused in SORT_COLUMNS.items()]
         return sheet.rows(ledger).selectExpr(
             "purchase_order_id",
             f"{position} AS sheet_position",
-            *[name if name in sheet.sorted_by else f"{unused} AS {name}" for name, unused in SORT_COLUMNS.items()],
+            *sort_key,
             f"array({cells}) AS cells",
             f"CAST({sheet.amount} AS {AMOUNT}) AS amount",
         )

@@ -15,15 +15,15 @@ from tallyline.schemas import ORDER_ITEM
 
 def order_terms(ledger: Ledger) -> DataFrame:
     """Order lines under names that do not clash with those of invoice lines."""
-    return ledger.order_lines.selectExpr(
-        *ORDER_ITEM,
-        "id AS order_line_id",
-        "description AS ordered_description",
-        "quantity AS ordered_qty",
-        "unit_price AS ordered_unit_price",
-        "total_price AS ordered_price",
-        "created_at AS line_ordered_at",
-    )
+    names = {
+        "id": "order_line_id",
+        "description": "ordered_description",
+        "quantity": "ordered_qty",
+        "unit_price": "ordered_unit_price",
+        "total_price": "ordered_price",
+        "created_at": "line_ordered_at",
+    }
+    return ledger.order_lines.drop("updated_at").withColumnsRenamed(names)
 
 
 def invoiced_totals(billed_lines: DataFrame, *also_by: str) -> DataFrame:

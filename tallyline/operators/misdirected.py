@@ -60,7 +60,7 @@ def _fitting_orders(suspects: DataFrame, ledger: Ledger) -> DataFrame:
         .agg(F.expr(f"{_PRICE_LIST}.unit_price AS prices"))
         .where("size(prices) = needed")
         .join(ledger.orders, "purchase_order_id")
-        .select("basket", "prices", digest("basket", "prices").alias("offer"), "purchase_order_id", "ordered_at")
+        .withColumn("offer", digest("basket", "prices"))
     )
 
 
@@ -72,17 +72,15 @@ def misdirected_invoices(ledger: Ledger) -> DataFrame:
     """
     suspects = materialize(_suspects(ledger))
     fits = materialize(_fitting_orders(suspects, ledger))
-    questions = join_hot(suspects, fits.select("basket", "prices", "offer").distinct(), ["basket"]).selectExpr(
+    offers = fits.select("basket", "prices", "offer").distinct()
+    questions = join_hot(suspects, offers, ["basket"]).selectExpr(
         "offer",
         "invoiced_at AS time",
         "invoice_id",
-        "size(filter(zip_with(billed.unit_price, prices, (a, b) -> a = b), equal -> equal)) AS equal_prices",
-    )
-    placed = fits.selectExpr(
-        "offer",
-        "ordered_at AS time",
-        "struct(timestampdiff(MICROSECOND, ordered_at, TIMESTAMP_NTZ '1970-01-01') AS age, purchase_order_id) AS order",
+        "size(filter(prices, (price, i) -> price = billed[i].unit_price)) AS equal_prices",
     )
+    age = "timestampdiff(MICROSECOND, ordered_at, TIMESTAMP_NTZ '1970-01-01') AS age"
+    placed = fits.selectExpr("offer", "ordered_at AS time", f"struct({age}, purchase_order_id) AS order")
     # Orders have no invoice id and so sort before the invoices of the same moment.
     timeline = SplitWindow(["offer"], ["time", "invoice_id"], like=placed).apply(
         placed.unionByName(questions, allowMissingColumns=True),

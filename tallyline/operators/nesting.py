@@ -7,7 +7,7 @@ An order's invoices and reports have no such bound and are summarized instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import AMOUNT, or_zero
+from tallyline.functions.money import AMOUNT, or_zero, total
 from tallyline.ledger import Ledger
 from tallyline.operators.audit_trail import latest_reports
 from tallyline.schemas import LINE_VALUES
@@ -56,11 +56,21 @@ def nested_invoices(ledger: Ledger) -> DataFrame:
     reports = (
         ledger.links.join(ledger.reports, "report_id")
         .groupBy("invoice_id")
-        .agg(_sorted_list("reported_at", "report_id")["report_id"].alias("report_ids"))
+        .agg(F.array_distinct(_sorted_list("reported_at", "report_id")["report_id"]).alias("report_ids"))
     )
     return (
         ledger.invoices.withColumnRenamed("invoiced_at", "created_at")
         .join(lines, "invoice_id", "left")
         .join(reports, "invoice_id", "left")
-        .select("invoice_id", "purchase_order_id", "created_at", _or_empty("invoice_lines"), _or_empty("report_ids"))
+        .withColumns({name: _or_empty(name) for name in ("invoice_lines", "report_ids")})
     )
+
+
+def report_related_invoices(ledger: Ledger) -> DataFrame:
+    """The invoices that each report covered, with their size. They have no bound, so they stay rows."""
+    totals = ledger.invoice_lines.groupBy("invoice_id").agg(
+        F.count("*").alias("line_count"), total("total_price").alias("amount")
+    )
+    invoices = ledger.invoices.drop("purchase_order_id").join(totals, "invoice_id", "left").fillna(0)
+    covered = ledger.links.join(ledger.reports, "report_id").join(invoices, "invoice_id")
+    return covered.select(*ledger.reports.columns, *invoices.columns)

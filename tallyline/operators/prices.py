@@ -15,15 +15,18 @@ def item_price_history(ledger: Ledger) -> DataFrame:
     A period is known by its first line. Its size is the difference between the running totals before
     that line and before the next period's, so a long period is never gathered.
     """
-    lines = ledger.order_lines.select("item_code", "created_at", "purchase_order_id", "id", "quantity", "unit_price")
-    window = SplitWindow(["item_code"], ["created_at", "purchase_order_id", "id"], like=lines)
+    by_time = ["created_at", "purchase_order_id", "id"]
+    lines = ledger.order_lines.select("item_code", *by_time, "quantity", "unit_price")
+    window = SplitWindow(["item_code"], by_time, like=lines)
     starts = materialize(
         window.apply(lines, lines=position(), qty=running_sum("quantity"), old_price=previous("unit_price"))
         .where("unit_price IS DISTINCT FROM old_price")
         .withColumn("before", F.expr("struct(created_at, lines - 1 AS lines, qty - quantity AS qty)"))
         .drop("lines", "qty", "quantity")
     )
-    totals = lines.groupBy("item_code").agg(F.count("*").alias("all_lines"), F.sum("quantity").alias("all_qty"))
+    totals = lines.groupBy("item_code").agg(
+        F.count("*").alias("all_lines"), F.sum("quantity").alias("all_qty")
+    )
     periods = window.apply(starts, period_no=position(), next=following("before"))
     return join_hot(periods, totals, ["item_code"]).selectExpr(
         "item_code",

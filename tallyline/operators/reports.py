@@ -8,7 +8,7 @@ line billed under two descriptions appears twice. The `_corrected` forms have no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import AMOUNT, total
+from tallyline.functions.money import total
 from tallyline.functions.variance import (
     billing_status,
     classify_variance,
@@ -24,9 +24,16 @@ from tallyline.schemas import LINE_VALUES, ORDER_ITEM
 SUMMARY_COLUMNS = ["ordered_total", "invoiced_total", "total_variance", "mismatch_count"]
 
 
-def quantities_differ() -> Column:
-    """Whether a matched row is a mismatch. A missing side counts as one."""
-    return F.expr("ordered_qty IS DISTINCT FROM invoiced_qty")
+def mismatch_count() -> Column:
+    """An aggregate: the matched rows whose quantities differ. A missing side counts as a difference."""
+    return F.expr("count_if(ordered_qty IS DISTINCT FROM invoiced_qty)")
+
+
+def order_totals() -> list[Column]:
+    """The aggregates of a summary over an order's matched rows, named as in `SUMMARY_COLUMNS`."""
+    ordered, invoiced = total("ordered_price"), total("invoiced_price")
+    figures = [ordered, invoiced, total_variance(ordered, invoiced), mismatch_count()]
+    return [figure.alias(name) for figure, name in zip(figures, SUMMARY_COLUMNS)]
 
 
 def for_every_order(ledger: Ledger, totals: DataFrame) -> DataFrame:
@@ -60,13 +67,7 @@ def reconciliation_corrected(ledger: Ledger) -> DataFrame:
 
 def order_summary(ledger: Ledger) -> DataFrame:
     """Totals and mismatch count of each order's rows in the standard reconciliation."""
-    totals = reconciliation(ledger).groupBy("purchase_order_id").agg(
-        total("ordered_price").alias("ordered_total"),
-        total("invoiced_price").alias("invoiced_total"),
-        F.count_if(quantities_differ()).alias("mismatch_count"),
-    )
-    summary = for_every_order(ledger, totals).withColumn("total_variance", total_variance())
-    return summary.select("purchase_order_id", *SUMMARY_COLUMNS)
+    return for_every_order(ledger, reconciliation(ledger).groupBy("purchase_order_id").agg(*order_totals()))
 
 
 def order_summary_corrected(ledger: Ledger) -> DataFrame:
@@ -89,10 +90,7 @@ def order_summary_corrected(ledger: Ledger) -> DataFrame:
         .join(billed, ORDER_ITEM, "full")
         .groupBy("purchase_order_id")
         .agg(
-            total("ordered_price").alias("ordered_total"),
-            total("invoiced_price").alias("invoiced_total"),
-            (total("invoiced_price") - total("ordered_price")).cast(AMOUNT).alias("total_variance"),
-            F.count_if(quantities_differ()).alias("mismatch_count"),
+            *order_totals(),
             total(F.expr("if(ordered_qty IS NULL, invoiced_price, NULL)")).alias("unordered_total"),
             total(F.expr("ordered_price * (descriptions - 1)")).alias("double_counted"),
         )
@@ -102,7 +100,8 @@ def order_summary_corrected(ledger: Ledger) -> DataFrame:
 
 def items_not_in_po(ledger: Ledger) -> DataFrame:
     """Billed but never ordered: one row per invoice line."""
-    return matching.unordered_lines(ledger).select("purchase_order_id", "invoice_id", "item_code", *LINE_VALUES)
+    lines = matching.unordered_lines(ledger)
+    return lines.select("purchase_order_id", "invoice_id", "item_code", *LINE_VALUES)
 
 
 def po_lines_without_invoice(ledger: Ledger) -> DataFrame:
@@ -113,8 +112,8 @@ def po_lines_without_invoice(ledger: Ledger) -> DataFrame:
 
 def raw_po_lines(ledger: Ledger) -> DataFrame:
     """Every order line."""
-    lines = ledger.order_lines.select("purchase_order_id", "purchase_order_line_number", "item_code", *LINE_VALUES)
-    return lines.withColumnsRenamed({"purchase_order_line_number": "po_line", "quantity": "ordered_qty"})
+    columns = ["purchase_order_id", "purchase_order_line_number AS po_line", "item_code", *LINE_VALUES]
+    return ledger.order_lines.selectExpr(*columns).withColumnRenamed("quantity", "ordered_qty")
 
 
 def raw_invoice_lines(ledger: Ledger) -> DataFrame:

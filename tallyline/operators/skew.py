@@ -141,9 +141,7 @@ class SplitWindow:
             .agg(*[measure.summarize(order).alias(name) for name, measure in measures.items()])
             .select(*block_key, F.struct(*carries).alias("_carried"))
         )
-        combined = {
-            name: measure.combine(F.col(name), F.col(f"_carried.{name}")) for name, measure in measures.items()
-        }
+        combined = {name: measures[name].combine(F.col(name), F.col(f"_carried.{name}")) for name in measures}
         return measured.join(carried, block_key, "left").withColumns(combined).select(measured.columns)
 
 

@@ -25,6 +25,7 @@ from tallyline.operators.skew import join_hot
 from tallyline.tasks import arrow_batches, python_rows
 from tallyline.workspace import materialize
 
+TOLERANCE = Decimal("0.25")
 HEAT_SIZE = 100_000
 
 
@@ -98,7 +99,18 @@ def _thin_out(entries: DataFrame, crowded: DataFrame, tolerance: Decimal, seed:
     )
 
 
-def pair_leftover_lines(ledger: Ledger, tolerance: Decimal = Decimal("0.25"), heat_size: int = HEAT_SIZE) -> DataFrame:
+def _crowded_orders(entries: DataFrame, heat_size: int) -> DataFrame:
+    """The orders whose billed items need several `heats`.
+
+    A heat has room for four billed items per ordered line, so every pass at least halves them.
+    """
+    heats = F.expr(f"ceil(count_if(is_billed) / greatest({heat_size}, 4 * count_if(NOT is_billed)))")
+    return entries.groupBy("purchase_order_id").agg(heats.alias("heats")).where("heats > 1")
+
+
+def pair_leftover_lines(
+    ledger: Ledger, tolerance: Decimal = TOLERANCE, heat_size: int = HEAT_SIZE
+) -> DataFrame:
     """Pair leftovers one to one where their amounts differ by at most `tolerance` of the ordered amount.
 
     The smallest gap goes first; ties go to the smaller ordered code, then the smaller billed code.
@@ -113,10 +125,8 @@ def pair_leftover_lines(ledger: Ledger, tolerance: Decimal = Decimal("0.25"), he
             "coalesce(invoiced_price, ordered_price) AS amount",
         )
     )
-    # A heat holds at least four billed items per ordered line, so every pass at least halves them.
-    heats = f"ceil(count_if(is_billed) / greatest({heat_size}, 4 * count_if(NOT is_billed))) AS heats"
     passes = 0
-    while not (crowded := entries.groupBy("purchase_order_id").agg(F.expr(heats)).where("heats > 1")).isEmpty():
+    while not (crowded := _crowded_orders(entries, heat_size)).isEmpty():
         entries = materialize(_thin_out(entries, crowded, tolerance, seed=passes))
         passes += 1
     pairs = _run_heats(entries.withColumn("heat", F.lit(0)), tolerance)

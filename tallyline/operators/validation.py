@@ -4,7 +4,7 @@ All steps are keyed by file, so they share one shuffle. A file cannot become a h
 format ends a sheet at 1,048,576 rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions import checks
@@ -31,7 +31,7 @@ ROW_RULES = {
 _NUMBERS = ["po_line", "quantity", "unit_price", "total_price"]
 
 
-def _in_sheet_order():
+def _in_sheet_order() -> WindowSpec:
     return Window.partitionBy("file_name").orderBy("row_idx")
 
 
@@ -83,13 +83,18 @@ def document_checks(sheets: Sheets) -> DataFrame:
         checks.line_totals_match("quantity", "unit_price", "total_price").alias("totals_match"),
         checks.all_rows(F.isnotnull("item_code") & F.isnotnull("description")).alias("values_present"),
     )
-    return checked.withColumn("reason", first_label({code: ~F.col(check) for code, check in ROW_RULES.items()}))
+    broken = {reason: ~F.col(check) for reason, check in ROW_RULES.items()}
+    return checked.withColumn("reason", first_label(broken))
+
+
+def of_kind(sheets: Sheets, kind: str) -> Sheets:
+    """The sheets with the header of one kind of document, whatever their files' names."""
+    return sheets._replace(files=sheets.files.where(checks.identify_document() == kind))
 
 
 def validate(sheets: Sheets, kind: str) -> DataFrame:
-    """The first row rule that each sheet of one kind breaks, null if none, whatever the file's name."""
-    of_kind = sheets._replace(files=sheets.files.where(checks.identify_document() == kind))
-    return document_checks(of_kind).select("file_name", "line_count", "reason")
+    """The first row rule that each sheet of one kind breaks, null if none."""
+    return document_checks(of_kind(sheets, kind)).select("file_name", "line_count", "reason")
 
 
 def judge_files(sheets: Sheets) -> DataFrame:
@@ -139,40 +144,48 @@ def typed_lines(sheets: Sheets) -> DataFrame:
     )
 
 
-def _number_defects(number: str, integer: bool) -> dict:
+def _number_defects(number: str, integer: bool) -> dict[str, Column]:
     return {
         "NOT_A_NUMBER": F.isnull(f"{number}.whole"),
         "FRACTION": ~F.col(f"{number}.whole" if integer else f"{number}.cents"),
-        "OUT_OF_RANGE": ~(fits_integer if integer else fits_price)(number),
+        "OUT_OF_RANGE": ~(fits_integer(number) if integer else fits_price(number)),
     }
 
 
-def sheet_row_defects(sheets: Sheets) -> DataFrame:
-    """Every faulty cell of every order and invoice sheet, with its column's label and first defect."""
-    so_far = _in_sheet_order().rowsBetween(Window.unboundedPreceding, 0)
-    same_item = Window.partitionBy("file_name", "item_code").orderBy("row_idx")
-    rows = parsed_rows(sheets).where("kind IS NOT NULL")
-    rows = rows.withColumns(
-        {
-            "first_document_id": F.first("document_id", ignorenulls=True).over(so_far),
-            "first_order_id": F.first("purchase_order_id", ignorenulls=True).over(so_far),
-            "occurrence": F.row_number().over(same_item),
-        }
-    )
+def _cell_defects() -> dict[str, dict[str, Column]]:
+    """For each named cell, the defects that it can have if it is not blank, in the order of checking."""
     factors_sound = fits_integer("quantity") & fits_price("unit_price")
-    wrong_total = factors_sound & ~checks.total_matches("quantity.value", "unit_price.value", "total_price.value")
-    defects = {
+    adds_up = checks.total_matches("quantity.value", "unit_price.value", "total_price.value")
+    return {
         "document_id": {"NUMBER_DIFFERS": F.expr("document_id != first_document_id")},
         "purchase_order_id": {"NUMBER_DIFFERS": F.expr("purchase_order_id != first_order_id")},
-        "po_line": {**_number_defects("po_line", True), "OUT_OF_SEQUENCE": F.expr("po_line.value != position")},
+        "po_line": {
+            **_number_defects("po_line", integer=True),
+            "OUT_OF_SEQUENCE": F.expr("po_line.value != position"),
+        },
         "item_code": {"REPEATED_ITEM": F.expr("occurrence > 1")},
         "description": {},
-        "quantity": _number_defects("quantity", True),
-        "unit_price": _number_defects("unit_price", False),
-        "total_price": {**_number_defects("total_price", False), "TOTAL_MISMATCH": wrong_total},
+        "quantity": _number_defects("quantity", integer=True),
+        "unit_price": _number_defects("unit_price", integer=False),
+        "total_price": {
+            **_number_defects("total_price", integer=False),
+            "TOTAL_MISMATCH": factors_sound & ~adds_up,
+        },
+    }
+
+
+def sheet_row_defects(sheets: Sheets) -> DataFrame:
+    """Every faulty cell of every order and invoice sheet, with its column's label and first defect."""
+    so_far = _in_sheet_order().rowsBetween(Window.unboundedPreceding, 0)
+    same_item = Window.partitionBy("file_name", "item_code").orderBy("row_idx")
+    context = {
+        "first_document_id": F.first("document_id", ignorenulls=True).over(so_far),
+        "first_order_id": F.first("purchase_order_id", ignorenulls=True).over(so_far),
+        "occurrence": F.row_number().over(same_item),
     }
+    rows = parsed_rows(sheets).where("kind IS NOT NULL").withColumns(context)
     own_number, order_number, line_number, *line_values = [
-        first_label({"BLANK": F.isnull(column), **cases}) for column, cases in defects.items()
+        first_label({"BLANK": F.isnull(column), **cases}) for column, cases in _cell_defects().items()
     ]
     is_order = F.col("kind") == ORDER
     by_column = F.array(own_number, F.when(is_order, line_number).otherwise(order_number), *line_values)

@@ -9,6 +9,7 @@ from tallyline.operators import (
     item_codes,
     misdirected,
     nesting,
+    similarity,
     substitutions,
 )
 from tallyline.sources.tables import read_ledger
@@ -57,7 +58,7 @@ def near_duplicate_invoice_groups(spark: SparkSession, data_dir: str) -> DataFra
 
 def similar_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of orders placed close together with nearly the same items."""
-    return duplicates.similar_orders(read_ledger(spark, data_dir))
+    return similarity.similar_orders(read_ledger(spark, data_dir))
 
 
 def mistyped_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,8 @@ def nested_invoices(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Write and return each invoice as one document, with its lines and the reports that covered it."""
     documents = nesting.nested_invoices(read_ledger(spark, data_dir))
     return write_table(documents, work_dir or new_folder(spark, "nested-invoices"))
+
+
+def report_related_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that each report covered, with their line count and amount."""
+    return nesting.report_related_invoices(read_ledger(spark, data_dir))

@@ -69,9 +69,9 @@ def write_report_workbooks(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Write a workbook for each order named in `report_requests`, and describe each written sheet."""
-    requested = read_ledger(spark, data_dir).for_orders(read_table(spark, data_dir, "report_requests"))
+    ledger, requests = read_ledger(spark, data_dir), read_table(spark, data_dir, "report_requests")
     folder = work_dir or new_folder(spark, "workbooks")
-    return workbooks.write_report_workbooks(requested, folder, run_at).drop("fingerprint")
+    return workbooks.write_report_workbooks(ledger, folder, run_at, orders=requests).drop("fingerprint")
 
 
 def report_data_hash(spark: SparkSession, data_dir: str) -> DataFrame:

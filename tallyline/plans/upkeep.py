@@ -61,11 +61,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Carry out `delete_requests` with all dependants, and list the rows that survive."""
     store = loading.link_tables(open_store(spark, work_dir), data_dir)
     store = deleting.cascade_delete(store, read_table(spark, data_dir, "delete_requests"))
-    survivors = [
-        store.read(name).selectExpr(f"'{name}' AS table_name", "string(id) AS row_id")
-        for name in LEDGER_SCHEMAS
-    ]
-    return reduce(DataFrame.union, survivors)
+    return reduce(DataFrame.union, [deleting.row_ids(name, store.read(name)) for name in LEDGER_SCHEMAS])
 
 
 def soft_delete(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

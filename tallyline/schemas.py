@@ -44,7 +44,9 @@ SCHEMAS = {
     "inbox_workbooks": "file_name string, arrived_at timestamp_ntz, content binary",
     "sheet_files": "file_name string, arrived_at timestamp_ntz, header array<string>",
     "sheet_rows": "file_name string, row_idx int, cells array<string>",
-    "line_updates": f"change_id bigint, line_kind string, line_id bigint, changed_at timestamp_ntz, {_VALUES}",
+    "line_updates": (
+        f"change_id bigint, line_kind string, line_id bigint, changed_at timestamp_ntz, {_VALUES}"
+    ),
     "delete_requests": (
         "request_id bigint, requested_at timestamp_ntz, purchase_order_id string, invoice_id string, "
         "report_id bigint"

@@ -29,6 +29,9 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
         try:

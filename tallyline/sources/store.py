@@ -87,7 +87,8 @@ class Store:
 
         def live(name: str) -> DataFrame:
             rows = self.read(name)
-            return rows.where("deleted_at IS NULL").drop("deleted_at") if "deleted_at" in rows.columns else rows
+            is_marked = "deleted_at" in rows.columns
+            return rows.where("deleted_at IS NULL").drop("deleted_at") if is_marked else rows
 
         return Ledger(live)
 
@@ -142,7 +143,8 @@ class Store:
     def commit(self) -> Store:
         """Publish this draft. Raises `FileExistsError` if another writer has committed in the meantime."""
         state = {"tables": {name: asdict(table) for name, table in self.tables.items()}, "marks": self.marks}
-        Folder(self.spark, f"{self.root}/_commits").create_text(_commit_name(self.version + 1), json.dumps(state))
+        commits = Folder(self.spark, f"{self.root}/_commits")
+        commits.create_text(_commit_name(self.version + 1), json.dumps(state))
         return replace(self, version=self.version + 1)
 
     def _write(self, name: str, change: Change) -> _Table:

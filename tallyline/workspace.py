@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
+
 
 @cache
 def _local_folder() -> str:
@@ -34,28 +40,49 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallyline-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as read from there."""
+def write_table(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder, and read them back in their own session or in `reader`."""
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A written table also tells Spark its true size, so a later join broadcasts it only if it is small.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    written = write_table(rows, folder, reader)
+    _intermediates.get([]).append(Folder(rows.sparkSession, folder))
+    return written
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """On leaving this block or decorated job, remove the tables that `materialize` wrote inside it.
+
+    For jobs whose results are all in a store. A lazy result would still need its intermediates.
+    """
+    written = []
+    token = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in written:
+            folder.remove()
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run one independent Spark action per item side by side, keeping the caller's job group."""
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), i) for i in items]
+        return [job.result() for job in jobs]
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",

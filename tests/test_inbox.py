@@ -106,7 +106,8 @@ def test_damaged_file_becomes_a_row(scanned, name):
 
 def test_decoding_returns_what_was_encoded(spark, odd_dir):
     headers = read_table(spark, odd_dir, "sheet_files").selectExpr("file_name", "array_compact(header)")
-    assert bag(plans.scan_inbox(spark, odd_dir).selectExpr("file_name", "array_compact(header)")) == bag(headers)
+    scanned = plans.scan_inbox(spark, odd_dir).selectExpr("file_name", "array_compact(header)")
+    assert bag(scanned) == bag(headers)
     written = read_table(spark, odd_dir, "sheet_rows").selectExpr("file_name", "get(cells, 3) AS text")
     written = written.join(headers.dropna(), "file_name", "left_semi").where("text != ''")
     read = plans.read_workbooks(spark, odd_dir).where("row_idx > 0 AND col_idx = 4")

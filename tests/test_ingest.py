@@ -1,6 +1,7 @@
 """Runs over an inbox: what they store, what they report, and how they recover."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -102,7 +103,7 @@ def test_new_reports_link_all_invoices_and_a_retry_adds_nothing(spark, odd_dir,
         FROM purchase_order o LEFT JOIN invoice i ON i.purchase_order_id = o.id
         WHERE o.id IN (SELECT purchase_order_id FROM report_requests) GROUP BY o.id"""
     assert bag(recorded.drop("report_id")) == bag(query(database(odd_dir), expected))
-    assert not bag(recorded.select("report_id")) & bag(read_table(spark, odd_dir, "report_invoice").select("report_id"))
+    assert recorded.join(read_table(spark, odd_dir, "report_invoice"), "report_id").isEmpty()
     for store in ("first", "second"):
         assert bag(report_audit(spark, odd_dir, str(tmp_path / store))) == bag(recorded)
 
@@ -114,10 +115,11 @@ def test_a_repriced_resend_gets_in_after_its_original_was_refused(spark, tmp_pat
     verdicts = plans.ingest_invoices_price_checked(spark, books.save(tmp_path / "data"), str(tmp_path / "s"))
     store = Store.open(spark, str(tmp_path / "s"))
 
-    assert bag(verdicts) == bag([("Invoice 1", "I", "P", 1, "PRICE_DIFFERS"), ("Invoice 2", "I", "P", 0, None)])
+    expected = [("Invoice 1", "I", "P", 1, "PRICE_DIFFERS"), ("Invoice 2", "I", "P", 0, None)]
+    assert bag(verdicts) == bag(expected)
     assert bag(store.ledger.invoice_lines.select("item_code", "unit_price")) == bag([("BOLT", BOLT[3])])
-    prices = store.read("quarantined_price").selectExpr("string(ordered_unit_price)", "string(invoiced_unit_price)")
-    assert bag(prices) == bag([("1.10", "1.11")])
+    prices = store.read("quarantined_price").select("ordered_unit_price", "invoiced_unit_price")
+    assert bag(prices) == bag([(Decimal("1.10"), Decimal("1.11"))])
 
 
 class Office:

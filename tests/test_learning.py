@@ -60,8 +60,9 @@ def test_price_risk_ignores_later_prices(spark, odd_dir):
 
 def test_billing_delay_beats_the_overall_median(spark, sample_dir, tmp_path):
     rows = predictions.predict_days_to_first_invoice(spark, sample_dir, str(tmp_path)).collect()
-    waits = """(SELECT o.id, o.created_at, min(i.created_at) AS billed, billed::DATE - o.created_at::DATE AS days
-                FROM purchase_order o LEFT JOIN invoice i ON i.purchase_order_id = o.id GROUP BY 1, 2)"""
+    waits = """(
+        SELECT o.id, o.created_at, min(i.created_at) AS billed, billed::DATE - o.created_at::DATE AS days
+        FROM purchase_order o LEFT JOIN invoice i ON i.purchase_order_id = o.id GROUP BY 1, 2)"""
     connection = database(sample_dir)
     later = f"SELECT id, days FROM {waits} WHERE created_at >= '{LAST_FOUR_MONTHS}'"
     assert bag([row[:2] for row in rows]) == bag(query(connection, later))
@@ -86,7 +87,8 @@ def test_billing_delay_ignores_later_invoices(spark, odd_dir):
 def test_line_matcher_finds_reworded_lines(spark, sample_dir, tmp_path):
     rows = predictions.suggest_order_line(spark, sample_dir, str(tmp_path)).collect()
     connection = database(sample_dir, "billed_line")
-    reworded = set(query(connection, f"SELECT invoice_id, item_code FROM {MATCHED} WHERE b.description <> p.description"))
+    other_wording = f"SELECT invoice_id, item_code FROM {MATCHED} WHERE b.description <> p.description"
+    reworded = set(query(connection, other_wording))
     hits = {row[:2]: row.suggested_code == row.item_code for row in rows if row.on_order}
     assert mean(hits.values()) >= 0.97
     assert mean(hit for key, hit in hits.items() if key in reworded) >= 0.85

@@ -8,8 +8,8 @@ import pytest
 
 from tallyline.operators.audit_trail import report_link_gaps
 from tallyline.operators.components import FINISH_EDGES, connected_components
-from tallyline.operators.duplicates import similar_orders
 from tallyline.operators.item_codes import mistyped_item_codes
+from tallyline.operators.similarity import similar_orders
 from tallyline.operators.substitutions import HEAT_SIZE, pair_leftover_lines
 from tallyline.plans import sql
 from tallyline.sources.tables import read_ledger
@@ -27,8 +27,8 @@ def test_components_follow_long_chains_and_hubs(spark, finish_edges):
     random.Random(2).shuffle(names)
     chain, star, pair = names[:300], names[300:398], names[398:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), tuple(pair), tuple(pair[::-1])]
-    members = defaultdict(set)
-    for node, label in connected_components(spark.createDataFrame(edges, "a string, b string"), finish_edges).collect():
+    members, graph = defaultdict(set), spark.createDataFrame(edges, "a string, b string")
+    for node, label in connected_components(graph, finish_edges).collect():
         members[label].add(node)
     assert sorted(members.values(), key=len) == [set(pair), set(star), set(chain)]
 
@@ -60,7 +60,8 @@ def test_leftovers_pair_as_one_greedy_pass_would(spark, tmp_path, heat_size):
         billed = [line(f"B{i}", 1, next(amounts)) for i in range(chance.choice([0, 2, 12, 90]))]
         books.order(f"P{number}", *ordered).invoice(f"I{number}", f"P{number}", *billed)
     data_dir = books.save(tmp_path)
-    assert bag(pair_leftover_lines(read_ledger(spark, data_dir), heat_size=heat_size)) == greedy_pairs(data_dir)
+    pairs = pair_leftover_lines(read_ledger(spark, data_dir), heat_size=heat_size)
+    assert bag(pairs) == greedy_pairs(data_dir)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
@@ -98,4 +99,5 @@ def test_no_similar_order_is_missed_at_any_size(spark, tmp_path):
 
 
 def test_missing_links_are_found_in_any_stretch(spark, odd_dir):
-    assert bag(report_link_gaps(read_ledger(spark, odd_dir), stretch=3)) == stated(odd_dir, "report_link_gaps")
+    gaps = report_link_gaps(read_ledger(spark, odd_dir), stretch=3)
+    assert bag(gaps) == stated(odd_dir, "report_link_gaps")

@@ -1,14 +1,16 @@
 """Commits, upserts and the shared folder."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyline.jobs.compacting import compact
 from tallyline.sources import store as store_module
 from tallyline.sources.store import Append, Replace, Store, Upsert
-from tallyline.workspace import materialize, shared_folder
+from tallyline.workspace import discarding_intermediates, materialize, materialize_all, shared_folder
 from tests.support.compare import bag
 
 
@@ -83,6 +85,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_discards_its_own_intermediates_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with discarding_intermediates():
+        inside = materialize_all(spark.range(2), spark.range(3))
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (outside, *inside)]
+    assert [file.exists() for file in files] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

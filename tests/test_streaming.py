@@ -51,7 +51,8 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, root, completed):
     headers, lines = (Landing(spark, tmp_path, table) for table in ("invoice", "invoice_line_item"))
 
     def run():
-        store = finished(spark, root, billing.stream_reconciliation(headers.stream, lines.stream, order_lines, root))
+        query = billing.stream_reconciliation(headers.stream, lines.stream, order_lines, root)
+        store = finished(spark, root, query)
         return bag(store.read("live_reconciliation")), store.read("held_line").count()
 
     lines.deliver(*books.tables["invoice_line_item"])

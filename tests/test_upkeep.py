@@ -18,7 +18,8 @@ LATER = datetime(2026, 1, 1)
 
 
 def test_loading_keeps_every_row_once_and_no_orphan(spark, odd_dir, tmp_path):
-    assert bag(upkeep.load_store(spark, odd_dir, str(tmp_path))) == bag(upkeep.load_store(spark, odd_dir, str(tmp_path)))
+    first, second = (bag(upkeep.load_store(spark, odd_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
     store = Store.open(spark, str(tmp_path))
     assert orphan_rows(store.ledger).isEmpty()
     for name in list(LEDGER_SCHEMAS)[1:]:
@@ -50,7 +51,8 @@ def test_unusable_updates_are_quarantined_and_a_second_merge_changes_nothing(spa
 def deletion(spark, tmp_path):
     """A store of the worked example, and requests for the invoice I2 and then for its order."""
     books = worked_example().report(900, "P1", "I1", "I2")
-    books.add("delete_requests", 1, SOME_DAY, None, "I2", None).add("delete_requests", 2, LATER, "P1", None, None)
+    books.add("delete_requests", 1, SOME_DAY, None, "I2", None)
+    books.add("delete_requests", 2, LATER, "P1", None, None)
     data_dir = books.save(tmp_path / "data")
     store = loading.link_tables(Store.open(spark, str(tmp_path / "store")), data_dir)
     return store, read_table(spark, data_dir, "delete_requests")
@@ -67,8 +69,8 @@ def test_deleting_changes_all_tables_in_one_commit(deletion):
 
 def test_a_deletion_that_strands_rows_is_not_published(spark, deletion, monkeypatch):
     store, requests = deletion
-    incomplete = {"invoice": spark.sql("SELECT 'I2' AS id, now() AS deleted_at, 1 AS request_id, true AS direct")}
-    monkeypatch.setattr(deleting, "reached_rows", lambda *_: incomplete)
+    header_only = spark.sql("SELECT 'I2' AS id, now() AS deleted_at, 1 AS request_id, true AS direct")
+    monkeypatch.setattr(deleting, "reached_rows", lambda *_: {"invoice": header_only})
     with pytest.raises(RuntimeError, match="5 rows"):
         deleting.cascade_delete(store, requests)
     assert Store.open(spark, store.root).version == store.version

@@ -42,7 +42,8 @@ def test_files_and_manifest_agree_with_the_statements(request, spark, tmp_path,
     assert bag([row[:2] for row in manifest]) == bag([(order, i) for order in orders for i in range(1, 7)])
     assert [list(tabs) for tabs in files.values()] == [[sheet.name for sheet in SHEETS]] * len(orders)
     for sheet in SHEETS:
-        stated = query(connection, f"SELECT purchase_order_id, {','.join(sheet.labels)} FROM {sheet.rows.__name__}")
+        columns = ", ".join(["purchase_order_id", *sheet.labels])
+        stated = query(connection, f"SELECT {columns} FROM {sheet.rows.__name__}")
         amount = list(sheet.labels).index(sheet.amount)
         for entry in (entry for entry in manifest if entry.sheet_name == sheet.name):
             header, *written = files[entry.file_name][sheet.name]
@@ -70,7 +71,7 @@ def test_text_stays_text_and_whole(issued):
 
 def test_long_sheets_continue_behind_the_first_six(issued):
     sheets = read_report(issued[0] / P1)
-    assert list(sheets)[6:] == ["Reconciliation Report 2", "Raw Data -- PO Lines 2", "Raw Data -- Invoice Lines 2"]
+    assert list(sheets)[6:] == [f"{SHEETS[index].name} 2" for index in (1, 4, 5)]
     assert [row[1] for row in sheets["Raw Data -- PO Lines"]] == ["PO Line", 1, 2, 3, 4, 5]
     assert [row[1] for row in sheets["Raw Data -- PO Lines 2"]] == ["PO Line", 6]
 
@@ -103,9 +104,9 @@ def test_verification_names_the_sheets_that_differ(issued, tmp_path):
     (tmp_path / P1.replace("P1", "P2")).write_bytes(b"no workbook")
     shutil.copy(folder / P1, tmp_path / "never issued.xlsx")
 
-    rows_and_verdicts = {
+    verdicts = {
         "P1": [(1, 1, True), (7, 7, True), (1, 0, False), (1, 1, False), (6, 6, False), (8, 10, False)],
         "P2": [(rows, 0, False) for rows in (1, 1, 0, 1, 1, 0)],
     }
-    expected = [(o, i, *entry) for o, entries in rows_and_verdicts.items() for i, entry in enumerate(entries, 1)]
+    expected = [(o, i, *entry) for o, entries in verdicts.items() for i, entry in enumerate(entries, 1)]
     assert bag(verify_workbooks(manifest, str(tmp_path))) == bag(expected)
