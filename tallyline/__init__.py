@@ -4,5 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from tallyline.ledger import Ledger
+from tallyline.session import build_session
+from tallyline.sources.store import Store
+from tallyline.sources.tables import read_ledger
+
+__all__ = ["Ledger", "Store", "build_session", "read_ledger"]
+
 # The few helpers that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

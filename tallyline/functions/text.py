@@ -19,7 +19,7 @@ def plain_wording(description: Column | str) -> Column:
 
 def bare_code(code: Column | str) -> Column:
     """An item code's ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]", ""))
+    return F.translate(F.regexp_replace(code, "[^A-Za-z0-9]", ""), ascii_lowercase, ascii_uppercase)
 
 
 def text_array(values: Iterable[str]) -> Column:

@@ -35,8 +35,9 @@ def _stems(text: str) -> Column:
 
 
 def _clues(text: str, price: str) -> Column:
+    """One row per word, stem and price of a line, hashed together with the line's order."""
     clues = F.array_append(F.array_union(_words(text), _stems(text)), F.concat(F.lit("@"), price))
-    return F.explode(clues).alias("clue")
+    return F.explode(F.transform(clues, lambda clue: F.xxhash64("purchase_order_id", clue))).alias("clue")
 
 
 def _overlap(left: Column, right: Column) -> Column:
@@ -58,24 +59,22 @@ def _likeness() -> dict[str, Column]:
 
 def _candidates(lines: DataFrame, ledger: Ledger) -> DataFrame:
     """Pair each line with all order lines that share one of its rarest clues: a word, a stem or the price."""
-    clue = ["purchase_order_id", "clue"]
     terms = ["ordered_description", "ordered_qty", "ordered_unit_price"]
     # Order lines that differ in nothing but their code cannot be told apart, so one stands for all.
-    index = materialize(
+    targets = materialize(
         order_terms(ledger.for_orders(lines))
         .groupBy("purchase_order_id", *terms)
-        .agg(F.min("item_code").alias("ordered_code"))
-        .select("*", _clues("ordered_description", "ordered_unit_price"))
+        .agg(F.min("item_code").alias("ordered_code"), F.min("order_line_id").alias("target"))
     )
-    probes = lines.select("id", "purchase_order_id", _clues("description", "unit_price"))
-    rarest_first = Window.partitionBy("id").orderBy("count", F.length("clue").desc(), "clue")
+    index = materialize(targets.select("target", _clues("ordered_description", "ordered_unit_price")))
+    probes = lines.select("id", _clues("description", "unit_price"))
     best_probes = (
-        join_hot(probes, index.groupBy(clue).count(), clue)
-        .withColumn("rank", F.row_number().over(rarest_first))
+        join_hot(probes, index.groupBy("clue").count(), ["clue"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("count", "clue")))
         .where(F.col("rank") <= CLUES_PER_LINE)
     )
-    found = join_hot(best_probes, index, clue).select("id", "ordered_code", *terms).distinct()
-    return lines.join(found, "id")
+    found = join_hot(best_probes, index, ["clue"]).select("id", "target").distinct()
+    return join_hot(lines.join(found, "id"), targets, ["purchase_order_id", "target"])
 
 
 def _matched_by_wording(ledger: Ledger) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import moment
 from tallyline.learning.logistic import fit_probability
-from tallyline.learning.sellers import code_stem, order_sellers
+from tallyline.learning.sellers import is_numbered, order_sellers
 from tallyline.ledger import Ledger
 from tallyline.operators import matching
 from tallyline.operators.skew import join_hot
@@ -53,7 +53,7 @@ def predict_price_discrepancy(ledger: Ledger, cutoff: datetime) -> DataFrame:
             F.when(is_training, price_differs).alias("label"),
             fold.alias("fold"),
             F.log1p(F.abs("ordered_unit_price")).alias("price_level"),
-            (code_stem() == "").cast("double").alias("is_charge"),
+            is_numbered().cast("double").alias("is_goods"),
         )
     )
     share = lines.agg(F.avg(F.col("label").cast("int"))).first()[0]
@@ -64,7 +64,7 @@ def predict_price_discrepancy(ledger: Ledger, cutoff: datetime) -> DataFrame:
         for key in TRACK_RECORDS:
             described = join_hot(described, _track_record(lines, key, share), [key, "fold"])
         described = materialize(described)
-        features = [*(f"{key}_odds" for key in TRACK_RECORDS), "price_level", "is_charge"]
+        features = [*(f"{key}_odds" for key in TRACK_RECORDS), "price_level", "is_goods"]
         scored = described.withColumn("probability", fit_probability(described, features))
     return scored.where("label IS NULL").select("invoice_id", "item_code", "price_differs", "probability")
 

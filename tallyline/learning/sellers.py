@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import bare_code
-
 
 def code_stem(code: str = "item_code") -> Column:
-    """An item code without its last four digits. Empty for a code that ends in none, such as a charge."""
-    return F.regexp_extract(bare_code(code), "^(.*?)[0-9]{1,4}$", 1)
+    """An item code without separators and its last four digits. Empty if it ends in none, like a charge."""
+    joined = f"translate({code}, '-./_ ', '')"
+    before_digits = f"length(trim(TRAILING '0123456789' FROM {joined}))"
+    stem = F.expr(f"left({joined}, greatest({before_digits}, length({joined}) - 4))")
+    return F.when(is_numbered(code), stem).otherwise("")
+
+
+def is_numbered(code: str = "item_code") -> Column:
+    """Whether an item code ends in a digit, as goods do and charges such as freight do not."""
+    return F.expr(f"right({code}, 1)").between("0", "9")
 
 
 def order_sellers(order_lines: DataFrame) -> DataFrame:

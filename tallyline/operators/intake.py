@@ -29,16 +29,20 @@ def scan_inbox(files: DataFrame) -> DataFrame:
     )
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """One row per non-blank cell of each file's first sheet. The header is row 0, and column A is 1."""
+def sheet_cells(decoded: DataFrame) -> DataFrame:
+    """One row per non-blank cell of the rows of `inbox.decode`. The header is row 0, and column A is 1."""
     return (
-        decode(files)
-        .selectExpr("file_name", "row_idx", "posexplode(cells) AS (position, cell_text)")
+        decoded.selectExpr("file_name", "row_idx", "posexplode(cells) AS (position, cell_text)")
         .where("cell_text IS NOT NULL")
         .selectExpr("file_name", "row_idx", "position + 1 AS col_idx", "cell_text")
     )
 
 
+def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """The files among the rows of `inbox.decode` that are no readable workbook."""
+    return decoded.where("cells IS NULL").drop("row_count", "row_idx", "cells")
+
+
 def same_data_workbooks(files: DataFrame) -> DataFrame:
     """Group the files of an inbox table by their cells, since saving a workbook again changes its bytes."""
     fingerprints = materialize(

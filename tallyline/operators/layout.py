@@ -181,9 +181,11 @@ def with_row_limbs(rows: DataFrame) -> DataFrame:
 
     Numbers count by the value that a spreadsheet holds, so 3.3 equals 3.30 after a file is saved again.
     """
+    held = "if(length({cell}) > 15, string(try_cast(try_cast({cell} AS DOUBLE) AS DECIMAL(38,18))), {cell})"
+    plain = f"if(contains({held}, '.'), trim(TRAILING '.' FROM trim(TRAILING '0' FROM {held})), {held})"
     values = each_cell(
-        text="coalesce(length({cell}) || ':' || {cell}, '0:')",
-        number=f"coalesce(string(try_cast({{cell}} AS DOUBLE) + 0D), {{cell}}, '{MISSING}')",
+        text="coalesce(octet_length({cell}) || ':' || {cell}, '0:')",
+        number=f"coalesce({plain}, {{cell}}, '{MISSING}')",
     )
     widths = ", ".join(str(len(sheet.labels)) for sheet in SHEETS)
     overflows = f"size(cells) > element_at(array({widths}), sheet_position)"

@@ -4,26 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import admission, intake, validation
 from tallyline.schemas import INVOICE, ORDER
-from tallyline.sources.inbox import read_inbox
+from tallyline.sources.inbox import decode, read_inbox
 from tallyline.sources.tables import read_ledger, read_sheets, read_table, table_path
+from tallyline.workspace import new_folder, write_table
 
 
-def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_inbox(spark, table_path(data_dir, "inbox_workbooks"))
+def _workbooks(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
+    return read_inbox(spark, inbox or table_path(data_dir, "inbox_workbooks"))
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.judge_inbox(read_sheets(spark, data_dir), read_ledger(spark, data_dir))
 
 
-def scan_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inbox file with its size, readability, header, row count and kind."""
-    return intake.scan_inbox(_workbooks(spark, data_dir))
+def scan_inbox(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
+    """Every file of the inbox table, or of the flat folder `inbox`: size, readability, header and kind."""
+    return intake.scan_inbox(_workbooks(spark, data_dir, inbox))
 
 
-def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-blank cells of every inbox workbook's first sheet, as text."""
-    return intake.read_workbooks(_workbooks(spark, data_dir))
+def read_workbooks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Decode every first sheet into the table `rows`, record `unreadable` files, and return the cells."""
+    folder = work_dir or new_folder(spark, "decoded")
+    decoded = write_table(decode(_workbooks(spark, data_dir, inbox)), f"{folder}/rows")
+    write_table(intake.unreadable_files(decoded), f"{folder}/unreadable")
+    return intake.sheet_cells(decoded)
 
 
 def same_data_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

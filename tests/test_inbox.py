@@ -9,7 +9,7 @@ import pytest
 from tallyline.operators import intake
 from tallyline.plans import inbox as plans
 from tallyline.schemas import HEADERS, ORDER
-from tallyline.sources.inbox import read_inbox
+from tallyline.sources.inbox import decode, read_inbox
 from tallyline.sources.tables import read_table
 from tests.support.books import line, order_sheet
 from tests.support.compare import bag
@@ -46,6 +46,7 @@ UNREADABLE = {
     "letter.gz": archive({"letter.xml": "<letter/>"}),
     "no sheets.xlsx": package({}),
     "broken midway.xlsx": package({"S": "<row><c><v>1</v></c></row><row>"}),
+    "long and broken.xlsx": package({"S": "<row><c><v>1</v></c></row>" * LONG_ROWS + "<row>"}),
     "lost string.xlsx": package({"S": '<row><c t="s"><v>3</v></c></row>'}),
     "endless.xlsx": package({"S": '<row r="999999999"><c><v>1</v></c></row>'}),
 }
@@ -80,12 +81,13 @@ def test_every_file_directly_in_the_folder_is_listed(files):
 
 
 def test_cells_of_the_first_tab_read_as_text(files):
-    cells = intake.read_workbooks(files.where("file_name = 'values.xlsx'")).select("row_idx", "cell_text")
+    decoded = decode(files.where("file_name = 'values.xlsx'"))
+    cells = intake.sheet_cells(decoded).select("row_idx", "cell_text")
     assert bag(cells) == bag([(i, text) for i, (_, _, text) in enumerate(CELLS) if text])
 
 
 def test_skipped_cells_and_rows_keep_their_places(files, scanned):
-    cells = intake.read_workbooks(files.where("file_name = 'gaps.xlsx'")).drop("file_name")
+    cells = intake.sheet_cells(decode(files.where("file_name = 'gaps.xlsx'"))).drop("file_name")
     assert bag(cells) == bag([(1, 28, "1"), (4, 2, "2")])
     assert (scanned["gaps.xlsx"].header, scanned["gaps.xlsx"].row_count) == ([None] * 28, 4)
 
@@ -104,6 +106,13 @@ def test_damaged_file_becomes_a_row(scanned, name):
     assert scanned[name][3:] == (False, None, None, None)
 
 
+def test_unreadable_files_are_recorded_beside_the_cells(spark, odd_dir, tmp_path):
+    plans.read_workbooks(spark, odd_dir, str(tmp_path))
+    recorded = spark.read.parquet(str(tmp_path / "unreadable"))
+    expected = read_table(spark, odd_dir, "sheet_files").where("header IS NULL")
+    assert bag(recorded.select("file_name")) == bag(expected.select("file_name")) != {}
+
+
 def test_decoding_returns_what_was_encoded(spark, odd_dir):
     headers = read_table(spark, odd_dir, "sheet_files").selectExpr("file_name", "array_compact(header)")
     scanned = plans.scan_inbox(spark, odd_dir).selectExpr("file_name", "array_compact(header)")

@@ -9,7 +9,8 @@ import pytest
 from tallyline.jobs.reporting import verify_workbooks
 from tallyline.operators.layout import ROWS_PER_CHUNK, SHEETS
 from tallyline.plans import reports as plans
-from tallyline.sources.workbooks import write_report_workbooks
+from tallyline.sources.inbox import list_folder
+from tallyline.sources.workbooks import read_report_workbooks, write_report_workbooks
 from tests.support.books import Books, line, worked_example
 from tests.support.compare import bag, database, query
 from tests.support.xlsx import read_report, sheets_workbook
@@ -76,14 +77,18 @@ def test_long_sheets_continue_behind_the_first_six(issued):
     assert [row[1] for row in sheets["Raw Data -- PO Lines 2"]] == ["PO Line", 6]
 
 
-def test_a_large_order_is_put_together_from_many_chunks(spark, tmp_path):
-    books, numbers = Books().order("BIG"), [f"I{i}" for i in range(2 * ROWS_PER_CHUNK + 3)]
+def test_a_large_order_is_written_and_read_by_many_tasks(spark, tmp_path):
+    books, numbers = Books().order("BIG"), [f"I{i}" for i in range(4 * ROWS_PER_CHUNK + 3)]
     for number in numbers:
         books.invoice(number, "BIG", line("FREIGHT", 1, "1"))
     write_report_workbooks(books.ledger(spark, tmp_path), str(tmp_path / "out"), ISSUED_AT)
     (path,) = (tmp_path / "out").iterdir()
     assert [row[-1] for row in read_report(path)["Raw Data -- Invoice Lines"][1:]] == sorted(numbers)
 
+    rows = read_report_workbooks(list_folder(spark, str(path.parent)), bytes_per_task=1 << 20)
+    read_back = rows.where("sheet_position = 6").selectExpr("row_number", "cells[6]")
+    assert bag(read_back) == bag(list(enumerate(["Invoice Number", *sorted(numbers)], 1)))
+
 
 def test_untouched_files_match_on_every_sheet(issued):
     folder, manifest = issued
@@ -94,7 +99,7 @@ def test_untouched_files_match_on_every_sheet(issued):
 def test_verification_names_the_sheets_that_differ(issued, tmp_path):
     folder, manifest = issued
     sheets = read_report(folder / P1)
-    sheets["Summary"][1][0] = "1.0700000000000000E2"
+    sheets["Summary"][1] = [Decimal("107.000000000000001"), 117, Decimal("1E1"), Decimal("5.0")]
     sheets["Reconciliation Report"][1:] = reversed(sheets["Reconciliation Report"][1:])
     del sheets["Items Not In PO"]
     sheets["PO Lines Without Invoice"][1].append("paid")
