@@ -26,6 +26,9 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 

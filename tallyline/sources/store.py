@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -124,7 +124,7 @@ class Store:
 
     def write(self, **changes: Change) -> Store:
         """Write changes to several tables side by side, by table name."""
-        written = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
+        written = concurrently(self.spark, *[partial(self._write, *change) for change in changes.items()])
         return replace(self, tables={**self.tables, **dict(zip(changes, written))})
 
     def link(self, name: str, path: str, schema: StructType) -> Store:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROWS_PER_BATCH = 10_000
+MAX_TASKS_PER_CORE = 4
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -14,9 +15,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself Spark would merge such partitions, because their few bytes hide how much work they are.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(partitions, cores), MAX_TASKS_PER_CORE * cores), *keys)
 
 
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -2,21 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
-from typing import TypeVar
+from functools import cache, partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.sources.files import Folder
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
 
 
@@ -73,18 +70,15 @@ def discarding_intermediates() -> Iterator[None]:
             folder.remove()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one independent Spark action per item side by side, keeping the caller's job group."""
-    items = list(items)
-    if len(items) < 2:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), i) for i in items]
-        return [job.result() for job in jobs]
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side in the caller's job group, and return their results."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in actions]
+        return [job.result() for job in running]
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
-    return concurrently(frames[0].sparkSession, materialize, frames)
+    return concurrently(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
