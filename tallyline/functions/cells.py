@@ -1,4 +1,4 @@
-"""Reading sheet cells: blanks, and numbers judged exactly from their text.
+"""Reading sheet cells: blanks, and numbers assessed exactly from their text.
 
 A cast would hide the faults that validation looks for: it turns 1.005 into 1.01, and 1E-40 into 0.
 """

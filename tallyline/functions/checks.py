@@ -1,6 +1,6 @@
 """The rules that a document must keep.
 
-The first group judges a file by its name and header. The second are aggregates over a file's rows;
+The first group assesses a file by its name and header. The second are aggregates over a file's rows;
 their number arguments name columns made by `cells.parse_number`.
 """
 

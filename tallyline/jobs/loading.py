@@ -1,7 +1,7 @@
 """Starting a store from an existing copy of the ledger."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tallyline.operators import integrity
 from tallyline.schemas import GENERATIONS, LEDGER_SCHEMAS, LINE_TABLES, ForeignKey
 from tallyline.sources.store import Replace, Store
 from tallyline.sources.tables import table_path
-from tallyline.workspace import discarding_intermediates, materialize_all
+from tallyline.workspace import concurrently, discarding_intermediates, materialize, materialize_all
 
 
 def _linked(store: Store, data_dir: str, names: Iterable[str]) -> Store:
@@ -31,22 +31,27 @@ def link_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGER
     return store if store.version else _linked(store, data_dir, names).commit()
 
 
+@discarding_intermediates()
 def adopt_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGER_SCHEMAS)) -> Store:
     """Like `link_tables`, for a store that will take new documents.
 
-    Line tables are copied without the lines whose header is missing, because a new document with that
-    number would inherit them.
+    A new document would inherit any stray lines that carry its number. So a line table with lines whose
+    header is missing is copied without them. They are found on the key column alone.
     """
     if store.version:
         return store
     store = _linked(store, data_dir, names)
 
-    def attached(key: ForeignKey) -> Replace:
-        headers, lines = store.read(key.parent).select("id"), store.read(key.child)
-        return Replace(integrity.children_of(headers, lines, key, "left_semi").select(lines.columns))
+    def without_strays(key: ForeignKey) -> Replace | None:
+        lines, headers = store.read(key.child), store.read(key.parent).selectExpr(f"id AS {key.column}")
+        missing = materialize(lines.select(key.column).distinct().join(headers, key.column, "left_anti"))
+        if missing.isEmpty():
+            return None
+        return Replace(lines.join(missing, key.column, "left_anti").select(lines.columns))
 
-    changes = {key.child: attached(key) for key in LINE_TABLES.values() if key.child in store.tables}
-    return store.write(**changes).commit()
+    keys = [key for key in LINE_TABLES.values() if key.child in store.tables]
+    copies = concurrently(store.spark, *[partial(without_strays, key) for key in keys])
+    return store.write(**{key.child: copy for key, copy in zip(keys, copies) if copy}).commit()
 
 
 @discarding_intermediates()

@@ -22,7 +22,7 @@ PRIOR_ORDERS = 1
 def predict_days_to_first_invoice(ledger: Ledger, cutoff: datetime) -> DataFrame:
     """Learn from documents before `cutoff`, and predict the wait in days of each order from then on.
 
-    `actual_days` is the true wait, null without an invoice, for judging the model.
+    `actual_days` is the true wait, null without an invoice, for assessing the model.
     """
     first_billed = ledger.invoices.groupBy("purchase_order_id").agg(F.min("invoiced_at").alias("billed_at"))
     orders = materialize(

@@ -92,7 +92,7 @@ def suggest_order_line(ledger: Ledger, cutoff: datetime) -> DataFrame:
     """Learn from invoices before `cutoff`, and suggest an order line's code for each line of a later one.
 
     The suggestion is null if no candidate is likely enough. A later line's own code only decides
-    `on_order`, which is there for judging the model.
+    `on_order`, which is there for assessing the model.
     """
     line = ["id", "invoice_id", *ORDER_ITEM, "description", "quantity", "unit_price"]
     lines = materialize(

@@ -39,7 +39,7 @@ def _track_record(lines: DataFrame, key: str, share: float) -> DataFrame:
 def predict_price_discrepancy(ledger: Ledger, cutoff: datetime) -> DataFrame:
     """Learn from invoices before `cutoff`, and give each ordered item on a later invoice a probability.
 
-    `price_differs` is the true outcome, for judging the model. No later price reaches a probability.
+    `price_differs` is the true outcome, for assessing the model. No later price reaches a probability.
     """
     is_training = F.col("invoiced_at") < moment(cutoff)
     price_differs = F.expr("unit_price != ordered_unit_price")

@@ -1,4 +1,4 @@
-"""Judging every sheet on its own, as a whole and cell by cell.
+"""Assessing every sheet on its own, as a whole and cell by cell.
 
 All steps are keyed by file, so they share one shuffle. A file cannot become a hot key: the workbook
 format ends a sheet at 1,048,576 rows.
@@ -97,7 +97,7 @@ def validate(sheets: Sheets, kind: str) -> DataFrame:
     return document_checks(of_kind(sheets, kind)).select("file_name", "line_count", "reason")
 
 
-def judge_files(sheets: Sheets) -> DataFrame:
+def assess_files(sheets: Sheets) -> DataFrame:
     """One row per file, with the first fault of the file or of its rows as `reason`.
 
     A file without a reason is a valid document, and only then are its numbers and total given.

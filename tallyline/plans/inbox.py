@@ -14,7 +14,7 @@ def _workbooks(spark: SparkSession, data_dir: str, inbox: str | None = None) ->
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return admission.judge_inbox(read_sheets(spark, data_dir), read_ledger(spark, data_dir))
+    return admission.assess_inbox(read_sheets(spark, data_dir), read_ledger(spark, data_dir))
 
 
 def scan_inbox(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:

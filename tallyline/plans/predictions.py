@@ -1,4 +1,4 @@
-"""Models that learn from the earlier part of the books and are judged on the later part."""
+"""Models that learn from the earlier part of the books and are assessed on the later part."""
 
 import json
 import logging
@@ -48,7 +48,7 @@ def predict_days_to_first_invoice(
 def suggest_order_line(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = LAST_QUARTER
 ) -> DataFrame:
-    """The order line that each later invoice line bills, judged by wording, quantity and price alone."""
+    """The order line that each later invoice line bills, assessed by wording, quantity and price alone."""
     suggestions = line_matcher.suggest_order_line(read_ledger(spark, data_dir), cutoff)
     return _publish(suggestions, line_matcher.line_matcher_quality, work_dir)
 

@@ -1,0 +1,35 @@
+"""A copy of the ledger laid out for many reads.
+
+Nearly every report and audit starts by joining invoice lines to their invoices, which is its largest
+shuffle. Bucketing both tables by invoice pays for that shuffle once. No invoice is a hot key, so the
+buckets are even; bucketing by order would put a blanket order into one of them.
+"""
+
+from functools import partial
+
+from tallyline.ledger import Ledger
+from tallyline.schemas import ORDER_ITEM
+from tallyline.sources.files import Folder
+from tallyline.workspace import concurrently
+
+BUCKET_COLUMNS = {
+    "invoice": ["id"],
+    "invoice_line_item": ["invoice_id"],
+    "purchase_order_line_item": ORDER_ITEM,
+}
+
+
+def save_bucketed(ledger: Ledger, prefix: str, folder: str, buckets: int) -> Ledger:
+    """Save the large tables as new catalog tables `<prefix><table>` under a folder, and return their ledger.
+
+    Every operator takes the result in place of the original ledger.
+    """
+    spark = ledger.invoice_lines.sparkSession
+    location = Folder(spark, folder).location
+
+    def save(name: str, columns: list[str]) -> None:
+        writer = ledger[name].repartition(buckets, *columns).write.bucketBy(buckets, *columns)
+        writer.sortBy(*columns).saveAsTable(f"{prefix}{name}", format="parquet", path=f"{location}/{name}")
+
+    concurrently(spark, *[partial(save, *table) for table in BUCKET_COLUMNS.items()])
+    return ledger.replace(**{name: spark.table(f"{prefix}{name}") for name in BUCKET_COLUMNS})

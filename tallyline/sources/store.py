@@ -56,6 +56,9 @@ class _Table:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    def columns(self) -> set[tuple[str, str]]:
+        return {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(self.schema)}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -148,10 +151,12 @@ class Store:
         return replace(self, version=self.version + 1)
 
     def _write(self, name: str, change: Change) -> _Table:
+        table = None if isinstance(change, Replace) else self.tables.get(name)
+        if table and (strange := set(change.rows.dtypes) - table.columns()):
+            raise ValueError(f"The table {name} has no columns {sorted(strange)}")
         folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
         change.rows.write.parquet(self._locate(folder))
-        table = self.tables.get(name)
-        if table is None or isinstance(change, Replace):
+        if table is None:
             return _Table(change.rows.schema.jsonValue(), [folder])
         if isinstance(change, Append):
             return replace(table, folders=[*table.folders, folder])

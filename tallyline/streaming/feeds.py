@@ -12,7 +12,7 @@ from tallyline.streaming.sink import into_store
 def stream_line_updates(updates: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Merge corrections into the line tables of the store at `root` as they arrive.
 
-    Updates are judged against the lines as they stood when the stream first started, so what counts as
+    Updates are assessed against the lines as they stood when the stream first started, so what counts as
     usable does not depend on the order of arrival. A late or repeated update never undoes a newer one.
     """
 

@@ -17,9 +17,9 @@ from tallyline.workspace import materialize
 
 
 def _draft_arrivals(store: Store, files: DataFrame) -> Store:
-    """Judge new files together with the waiting invoices; store the accepted ones, keep the early ones."""
+    """Assess new files together with the waiting invoices; store the accepted ones, keep the early ones."""
     sheets = decode_sheets(unconsumed(files, store))
-    lines, documents = validation.typed_lines(sheets), validation.judge_files(sheets)
+    lines, documents = validation.typed_lines(sheets), validation.assess_files(sheets)
 
     def with_waiting(new: DataFrame, table: str) -> DataFrame:
         waiting = store.read(table, if_absent=new.schema)

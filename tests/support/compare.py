@@ -37,6 +37,11 @@ def query(connection, text):
     return connection.sql(text).fetchall()
 
 
+def stated(data_dir, name):
+    """The rows of a named statement over a data folder."""
+    return bag(query(database(data_dir), sql.statement(name)))
+
+
 @contextmanager
 def running_plans(spark, runs):
     """Futures of the (DataFrame, rows) of (plan name, data folder) pairs. Small jobs mostly wait."""

@@ -14,95 +14,55 @@ from tallyline.sources.inbox import decode_sheets
 from tallyline.sources.store import Store
 from tallyline.sources.tables import read_table
 from tests.support.books import Books, invoice_sheet, line, order_sheet
-from tests.support.compare import bag, database, query, running_plans
+from tests.support.compare import bag, running_plans, stated
 from tests.support.stops import Stopped, stopping_at_commit
 from tests.support.xlsx import read_report, workbook
 
 BOLT = line("BOLT", 2, "1.10")
 WHOLE_RUNS = {
-    "process_inbox": """
-        WITH documents AS (SELECT * FROM file_verdict WHERE reason IS NULL),
-        lines AS (
-          SELECT kind, purchase_order_id, item_code, description, quantity, total_price
-          FROM sheet_line SEMI JOIN documents USING (file_name)
-          UNION ALL BY NAME SELECT 'invoice' AS kind, * FROM billed_line
-          UNION ALL BY NAME SELECT 'purchase_order' AS kind, * FROM purchase_order_line_item
-          WHERE purchase_order_id IN (SELECT id FROM purchase_order)),
-        billed AS (
-          SELECT purchase_order_id, item_code, sum(quantity) AS qty, sum(total_price) AS money
-          FROM lines WHERE kind = 'invoice' GROUP BY purchase_order_id, item_code, description),
-        totals AS (
-          SELECT purchase_order_id, sum(total_price) AS ordered, sum(money) AS invoiced,
-                 count(*) FILTER (quantity IS DISTINCT FROM qty) AS mismatches
-          FROM lines LEFT JOIN billed USING (purchase_order_id, item_code) WHERE kind <> 'invoice' GROUP BY 1)
-        SELECT purchase_order_id, bool_or(kind <> 'invoice'), count(*) FILTER (kind = 'invoice') AS fresh,
-               fresh + (SELECT count(*) FROM invoice i WHERE i.purchase_order_id = d.purchase_order_id),
-               coalesce(max(ordered), 0) AS a, coalesce(max(invoiced), 0) AS b, b - a,
-               coalesce(max(mismatches), 0)
-        FROM documents d LEFT JOIN totals USING (purchase_order_id) GROUP BY 1""",
-    "process_inbox_restart": """
-        SELECT d.kind, d.document_id, d.purchase_order_id, file_name, line_count, d.total_amount, 1
-        FROM sheet_document d JOIN file_verdict v USING (file_name) WHERE v.reason IS NULL""",
-    "stream_inbox": """
-        SELECT v.kind, v.document_id, v.purchase_order_id, file_name,
-               greatest(arrived_at, (
-                 SELECT min(o.arrived_at) FROM file_verdict o WHERE o.document_id = v.purchase_order_id
-                 AND o.kind = 'purchase_order' AND o.fault IS NULL AND NOT o.is_stored)) AS ready_at,
-               line_count, v.total_amount
-        FROM file_verdict v JOIN sheet_document USING (file_name) WHERE obstacle IS NULL AND NOT is_stored
-        QUALIFY row_number() OVER (
-          PARTITION BY v.kind, v.document_id ORDER BY ready_at, arrived_at, file_name) = 1""",
+    "process_inbox": "touched_order_overview",
+    "process_inbox_restart": "reported_document",
+    "stream_inbox": "first_ready_document",
 }
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def whole_runs(request, spark, tmp_path_factory):
-    """The plans' results, and a database in which the decoded workbooks stand in for the sheet tables."""
+    """The plans' results, and a data folder in which the decoded workbooks stand in for the sheet tables."""
     data_dir, books = request.getfixturevalue(request.param), Books()
     with running_plans(spark, [(name, data_dir) for name in WHOLE_RUNS]) as futures:
         sheets = decode_sheets(read_table(spark, data_dir, "inbox_workbooks"))
         books.tables.update({name: read_table(spark, data_dir, name).collect() for name in LEDGER_SCHEMAS})
         books.tables.update(sheet_files=sheets.files.collect(), sheet_rows=sheets.rows.collect())
-        statements = ["file_verdict", "sheet_document", "sheet_line", "billed_line"]
-        connection = database(books.save(tmp_path_factory.mktemp("decoded")), *statements)
-        yield {name: future for (name, _), future in futures.items()}, connection
+        decoded_dir = books.save(tmp_path_factory.mktemp("decoded"))
+        yield {name: future for (name, _), future in futures.items()}, decoded_dir
 
 
 @pytest.mark.parametrize("name", WHOLE_RUNS)
 def test_whole_run_agrees_with_sql_over_the_decoded_inbox(whole_runs, name):
-    futures, connection = whole_runs
+    futures, decoded_dir = whole_runs
     _, rows = futures[name].result()
-    assert rows and rows == bag(query(connection, WHOLE_RUNS[name]))
+    assert rows and rows == stated(decoded_dir, WHOLE_RUNS[name])
 
 
 @pytest.mark.parametrize(
-    ("plan", "kind", "key"),
+    ("plan", "statement", "table"),
     [
-        (plans.ingest_purchase_orders, "purchase_order", "document_id, place, item_code"),
-        (plans.ingest_invoices, "invoice", "document_id, item_code, purchase_order_id"),
+        (plans.ingest_purchase_orders, "accepted_order_line", "purchase_order_line_item"),
+        (plans.ingest_invoices, "accepted_invoice_line", "invoice_line_item"),
     ],
 )
-def test_accepted_lines_are_stored_once_under_new_ids(spark, odd_dir, tmp_path, plan, kind, key):
+def test_accepted_lines_are_stored_once_under_new_ids(spark, odd_dir, tmp_path, plan, statement, table):
     stored = plan(spark, odd_dir, str(tmp_path))
-    expected = f"""
-        SELECT {key}, description, quantity, unit_price, total_price, TIMESTAMP '2026-02-01' AS t, t
-        FROM sheet_line
-        WHERE kind = '{kind}' AND file_name IN (SELECT file_name FROM file_verdict WHERE reason IS NULL)"""
-    connection = database(odd_dir, "file_verdict", "sheet_line")
-    assert bag(stored.drop("line_id")) == bag(query(connection, expected))
-    ids = bag(stored.select("line_id")) + bag(query(connection, f"SELECT id FROM {kind}_line_item"))
+    assert bag(stored.drop("line_id")) == stated(odd_dir, statement)
+    ids = bag(stored.select("line_id")) + bag(read_table(spark, odd_dir, table).select("id"))
     assert set(ids.values()) == {1}
     assert bag(plan(spark, odd_dir, str(tmp_path))) == bag(stored)
 
 
 def test_new_reports_link_all_invoices_and_a_retry_adds_nothing(spark, odd_dir, tmp_path):
     recorded = report_audit(spark, odd_dir, str(tmp_path / "first"))
-    expected = """
-        SELECT o.id, TIMESTAMP '2026-02-01', count(i.id), min(i.id), max(i.id),
-               1 + (SELECT count(*) FROM report WHERE purchase_order_id = o.id)
-        FROM purchase_order o LEFT JOIN invoice i ON i.purchase_order_id = o.id
-        WHERE o.id IN (SELECT purchase_order_id FROM report_requests) GROUP BY o.id"""
-    assert bag(recorded.drop("report_id")) == bag(query(database(odd_dir), expected))
+    assert bag(recorded.drop("report_id")) == stated(odd_dir, "requested_report_record")
     assert recorded.join(read_table(spark, odd_dir, "report_invoice"), "report_id").isEmpty()
     for store in ("first", "second"):
         assert bag(report_audit(spark, odd_dir, str(tmp_path / store))) == bag(recorded)

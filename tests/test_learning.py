@@ -60,14 +60,11 @@ def test_price_risk_ignores_later_prices(spark, odd_dir):
 
 def test_billing_delay_beats_the_overall_median(spark, sample_dir, tmp_path):
     rows = predictions.predict_days_to_first_invoice(spark, sample_dir, str(tmp_path)).collect()
-    waits = """(
-        SELECT o.id, o.created_at, min(i.created_at) AS billed, billed::DATE - o.created_at::DATE AS days
-        FROM purchase_order o LEFT JOIN invoice i ON i.purchase_order_id = o.id GROUP BY 1, 2)"""
-    connection = database(sample_dir)
-    later = f"SELECT id, days FROM {waits} WHERE created_at >= '{LAST_FOUR_MONTHS}'"
+    connection, waits = database(sample_dir, "first_invoice_wait"), "FROM first_invoice_wait"
+    later = f"SELECT purchase_order_id, days {waits} WHERE ordered_at >= '{LAST_FOUR_MONTHS}'"
     assert bag([row[:2] for row in rows]) == bag(query(connection, later))
 
-    ((median,),) = query(connection, f"SELECT median(days) FROM {waits} WHERE billed < '{LAST_FOUR_MONTHS}'")
+    ((median,),) = query(connection, f"SELECT median(days) {waits} WHERE billed_at < '{LAST_FOUR_MONTHS}'")
     billed = [row for row in rows if row.actual_days is not None]
     error = mean(abs(row.predicted_days - row.actual_days) for row in billed)
     assert error <= 0.95 * mean(abs(median - row.actual_days) for row in billed)

@@ -11,14 +11,9 @@ from tallyline.operators.components import FINISH_EDGES, connected_components
 from tallyline.operators.item_codes import mistyped_item_codes
 from tallyline.operators.similarity import similar_orders
 from tallyline.operators.substitutions import HEAT_SIZE, pair_leftover_lines
-from tallyline.plans import sql
 from tallyline.sources.tables import read_ledger
 from tests.support.books import Books, line
-from tests.support.compare import bag, database, query
-
-
-def stated(data_dir, name):
-    return bag(query(database(data_dir), sql.statement(name)))
+from tests.support.compare import bag, database, query, stated
 
 
 @pytest.mark.parametrize("finish_edges", [0, 40, FINISH_EDGES])
@@ -34,15 +29,9 @@ def test_components_follow_long_chains_and_hubs(spark, finish_edges):
 
 
 def greedy_pairs(data_dir):
-    allowed = """
-        SELECT purchase_order_id, o.item_code, b.item_code, o.ordered_price, b.invoiced_price,
-               abs(o.ordered_price - b.invoiced_price) AS gap
-        FROM reconciliation_corrected o JOIN reconciliation_corrected b USING (purchase_order_id)
-        WHERE o.invoiced_qty IS NULL AND b.ordered_qty IS NULL
-          AND o.ordered_price > 0 AND 4 * gap <= o.ordered_price
-        ORDER BY gap, o.item_code, b.item_code"""
+    allowed = "SELECT * FROM allowed_leftover_pair ORDER BY gap, ordered_code, billed_code"
     taken, pairs = set(), []
-    for pair in query(database(data_dir, "reconciliation_corrected"), allowed):
+    for pair in query(database(data_dir, "allowed_leftover_pair"), allowed):
         members = {(pair[0], code) for code in pair[1:3]}
         if not members & taken:
             taken |= members

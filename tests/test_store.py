@@ -42,6 +42,11 @@ def test_a_reader_keeps_its_state_while_the_store_moves_on(store, pairs):
     assert bag(reopened(store).read("a")) == bag([(2, "y")])
 
 
+def test_rows_of_another_type_are_refused(store, pairs):
+    with pytest.raises(ValueError, match="value"):
+        store.write(a=Append(pairs((1, "x")))).write(a=Append(pairs((2, 3))))
+
+
 def test_the_slower_of_two_writers_fails(store):
     store.mark(writer=1).commit()
     with pytest.raises(FileExistsError):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyline.jobs.ingest import gained_documents
 from tallyline.jobs.loading import link_tables
-from tallyline.schemas import SCHEMAS
+from tallyline.schemas import HEADERS, ORDER, SCHEMAS
 from tallyline.sources.store import Store
 from tallyline.streaming import billing, feeds, inbox
 from tests.support.books import Books, arrow_table, invoice_sheet, line, order_sheet
@@ -31,7 +31,8 @@ class Landing:
 
     def deliver(self, *rows):
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        pq.write_table(arrow_table(self.table, rows), self.folder / ".arriving")
+        (self.folder / ".arriving").rename(self.folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -146,3 +147,17 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path, root):
     assert run() == bag([("P", first, first, 1, middle), ("P", last, last, 1, due)])
     requests.deliver((2, middle, "P"), (1, first, "P"))
     assert run() == bag([("P", first, last, 3, due)])
+
+
+def test_a_running_stream_counts_a_late_file_in_its_own_hour(spark, tmp_path, root):
+    files = Landing(spark, tmp_path, "sheet_files")
+    query = inbox.stream_intake_counts(files.stream, root, every="200 milliseconds")
+    try:
+        files.deliver(("Invoice 1", day(0), None), ("Invoice 2", day(300), HEADERS[ORDER]))
+        query.processAllAvailable()
+        files.deliver(("scan", day(0) + timedelta(minutes=59), None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = Store.open(spark, root).read("intake_count")
+    assert bag(counts) == bag([(day(0), "unreadable", 2, 1, 0), (day(300), ORDER, 1, 0, 1)])

@@ -60,7 +60,7 @@ def reasons(spark, tmp_path_factory):
     for name, (rows, _) in CASES.items():
         books.sheet(f"Invoice {name}", rows, step=2)
     data_dir = books.save(tmp_path_factory.mktemp("cases"))
-    verdicts = admission.judge_inbox(read_sheets(spark, data_dir), read_ledger(spark, data_dir))
+    verdicts = admission.assess_inbox(read_sheets(spark, data_dir), read_ledger(spark, data_dir))
     return {row.file_name: row.reason for row in verdicts.collect()}
 
 
@@ -85,7 +85,7 @@ NUMBER_LIKE = st.one_of(
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(NUMBER_LIKE, min_size=50, max_size=50))
-def test_numbers_are_judged_exactly(spark, texts):
+def test_numbers_are_assessed_exactly(spark, texts):
     cells = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
     for text, parsed in cells.select("text", parse_number("text")).collect():
         assert tuple(parsed) == parsed_exactly(text), text

@@ -12,7 +12,7 @@ from tallyline.plans import reports as plans
 from tallyline.sources.inbox import list_folder
 from tallyline.sources.workbooks import read_report_workbooks, write_report_workbooks
 from tests.support.books import Books, line, worked_example
-from tests.support.compare import bag, database, query
+from tests.support.compare import bag, database, query, stated
 from tests.support.xlsx import read_report, sheets_workbook
 
 ISSUED_AT = datetime(2026, 3, 8, 2, 30, 5, 999)
@@ -37,18 +37,17 @@ def test_files_and_manifest_agree_with_the_statements(request, spark, tmp_path,
     manifest = plans.write_report_workbooks(spark, data_dir, str(tmp_path)).collect()
     files = {path.name: read_report(path) for path in tmp_path.iterdir()}
     connection = database(data_dir, *(sheet.rows.__name__ for sheet in SHEETS))
-    requested = "SELECT id FROM purchase_order WHERE id IN (SELECT purchase_order_id FROM report_requests)"
-    orders = [order for (order,) in query(connection, requested)]
+    orders = [order for (order,) in stated(data_dir, "requested_order")]
 
     assert bag([row[:2] for row in manifest]) == bag([(order, i) for order in orders for i in range(1, 7)])
     assert [list(tabs) for tabs in files.values()] == [[sheet.name for sheet in SHEETS]] * len(orders)
     for sheet in SHEETS:
         columns = ", ".join(["purchase_order_id", *sheet.labels])
-        stated = query(connection, f"SELECT {columns} FROM {sheet.rows.__name__}")
+        all_rows = query(connection, f"SELECT {columns} FROM {sheet.rows.__name__}")
         amount = list(sheet.labels).index(sheet.amount)
         for entry in (entry for entry in manifest if entry.sheet_name == sheet.name):
             header, *written = files[entry.file_name][sheet.name]
-            rows = [row for order, *row in stated if order == entry.purchase_order_id]
+            rows = [row for order, *row in all_rows if order == entry.purchase_order_id]
             assert header == list(sheet.labels.values())
             assert bag(written) == bag([["--" if value is None else value for value in row] for row in rows])
             places = [[row[list(sheet.labels).index(c)] for c in sheet.sorted_by] for row in written]
