@@ -48,6 +48,7 @@ UNREADABLE = {
     "broken midway.xlsx": package({"S": "<row><c><v>1</v></c></row><row>"}),
     "long and broken.xlsx": package({"S": "<row><c><v>1</v></c></row>" * LONG_ROWS + "<row>"}),
     "lost string.xlsx": package({"S": '<row><c t="s"><v>3</v></c></row>'}),
+    "boundless.xlsx": package({"S": '<row><c r="XFD"><v>1</v></c></row>' * 2_100}),
     "endless.xlsx": package({"S": '<row r="999999999"><c><v>1</v></c></row>'}),
 }
 FILES = {
