@@ -5,19 +5,12 @@ constant factor whatever its shape. So long chains take few passes, and a hub co
 which pre-aggregates. Every pass is written to the shared folder.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.skew import join_hot
 from tallyline.workspace import materialize
 
-# A remainder of at most this many edges is not worth further passes and is finished in one task.
-FINISH_EDGES = 250_000
-
 
 def edges_through(memberships: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal `shared` columns: a star to the smallest, not all pairs."""
@@ -26,19 +19,6 @@ def edges_through(memberships: DataFrame, node: str, shared: list[str]) -> DataF
     return spokes.selectExpr(f"{node} AS a", "hub AS b").where("a != b").distinct()
 
 
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a small graph by hooking each root under its smallest neighbouring root until none is left."""
-    edges = pd.concat(batches)
-    ends, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours with the smallest hash."""
     lower = F.least(*[F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in "ab"])
@@ -54,16 +34,13 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return merged.where("a != b").distinct()
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges `a`-`b` with a `component`, which is one of its component's nodes."""
     edges, merges = materialize(edges), []
-    while True:
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= finish_edges:
-            break
-    labels = edges.coalesce(1).mapInPandas(_finish, merges[0].schema) if remaining else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         followed = join_hot(merge, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.selectExpr("node", "coalesce(final, component) AS component")

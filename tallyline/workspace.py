@@ -1,12 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache, partial
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,21 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.sources.files import Folder
 
 _intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
+_local_folders: list[str] = []
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallyline-")
+def offer_local_folder(path: str) -> None:
+    """Name a folder of the caller's for single-machine sessions that leave `spark.checkpoint.dir` unset."""
+    _local_folders.append(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, or on a single machine the one last offered."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder()
+    if _local_folders and re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        return _local_folders[-1]
+    raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -70,6 +71,22 @@ def discarding_intermediates() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the whole session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side in the caller's job group, and return their results."""
     if len(actions) < 2:

@@ -57,18 +57,5 @@ def running_plans(spark, runs):
         pool.shutdown(cancel_futures=True)
 
 
-@contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tallyline.operators.audit_trail import report_link_gaps
-from tallyline.operators.components import FINISH_EDGES, connected_components
+from tallyline.operators.components import connected_components
 from tallyline.operators.item_codes import mistyped_item_codes
 from tallyline.operators.similarity import similar_orders
 from tallyline.operators.substitutions import HEAT_SIZE, pair_leftover_lines
@@ -16,14 +16,13 @@ from tests.support.books import Books, line
 from tests.support.compare import bag, database, query, stated
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, FINISH_EDGES])
-def test_components_follow_long_chains_and_hubs(spark, finish_edges):
+def test_components_follow_long_chains_and_hubs(spark):
     names = [f"n{i}" for i in range(400)]
     random.Random(2).shuffle(names)
     chain, star, pair = names[:300], names[300:398], names[398:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), tuple(pair), tuple(pair[::-1])]
     members, graph = defaultdict(set), spark.createDataFrame(edges, "a string, b string")
-    for node, label in connected_components(graph, finish_edges).collect():
+    for node, label in connected_components(graph).collect():
         members[label].add(node)
     assert sorted(members.values(), key=len) == [set(pair), set(star), set(chain)]
 

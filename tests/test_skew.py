@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tallyline.operators import skew
 from tallyline.operators.records import stamp_rows
 from tallyline.operators.skew import BLOCK, SplitWindow, join_hot
-from tests.support.compare import bag, physical_plan, settings
+from tallyline.workspace import session_settings
+from tests.support.compare import bag, physical_plan
 
 ROWS = 6_000
 
@@ -41,7 +42,7 @@ def test_split_window_equals_a_plain_window(rows, group, sampled):
 
 
 def test_only_hot_groups_are_cut_and_no_block_is_large(spark, rows):
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         window = SplitWindow(["key"], ["time", "id"], like=rows)
     sizes = bag(window.with_blocks(rows).select("key", BLOCK))
     assert max(sizes.values()) < ROWS / 16
@@ -59,7 +60,7 @@ def test_a_hot_join_is_split_between_two_aggregations_on_its_key(spark, rows, ho
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     counts = rows.groupBy("key").count().where("key != '7'")
-    with settings(spark, as_if_large):
+    with session_settings(spark, as_if_large):
         plain = rows.join(counts, "key", how).groupBy("key").sum()
         split = join_hot(rows, counts, ["key"], how).groupBy("key").sum()
         assert bag(split) == bag(plain)

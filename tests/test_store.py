@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tallyline import workspace
 from tallyline.jobs.compacting import compact
 from tallyline.sources import store as store_module
 from tallyline.sources.store import Append, Replace, Store, Upsert
@@ -98,7 +99,16 @@ def test_a_job_discards_its_own_intermediates_and_no_others(spark):
     assert [file.exists() for file in files] == [True, False, False]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_machine_may_use_an_offered_folder(monkeypatch, tmp_path):
+    def folder_under(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+    monkeypatch.setattr(workspace, "_local_folders", [])
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        folder_under("local[2]")
+    workspace.offer_local_folder(str(tmp_path))
+    assert folder_under("local[2]") == str(tmp_path)
+    for cluster in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            folder_under(cluster)
