@@ -46,6 +46,9 @@ _MIN_DOCUMENTS = 2
 _MIN_RATE_RATIO = 5
 _VOTES_PER_DOCUMENT = 3
 _BANDS_PER_DOUBLING = 16
+_WORDS = "array_remove(array_distinct(split(text, ' ')), '')"
+_STEMS = f"transform(filter(array{STEM_LENGTHS}, n -> n <= length(word)), n -> concat(left(word, n), '*'))"
+_TERMS_OF_WORD = f"array_append({_STEMS}, word)"
 
 
 class Lexicon(NamedTuple):
@@ -123,22 +126,16 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
-def _terms() -> Column:
-    """The distinct words and stems of the folded `text`."""
-    stems = f"transform(filter(array{STEM_LENGTHS}, n -> n <= length(word)), n -> concat(left(word, n), '*'))"
-    words = "array_remove(array_distinct(split(text, ' ')), '')"
-    return F.expr(f"array_distinct(flatten(transform({words}, word -> array_append({stems}, word))))")
-
-
 def _weights(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> dict[str, float]:
     """The log ratio of each telling term's rates in toxic and clean texts.
 
     Many terms are frequent in toxic texts only because they keep company with abuse, as the words of a much
-    copied text do. So each toxic text votes for its few strongest terms, and a term stays only if it has more
-    votes than there are clean texts that hold it.
+    copied text do. So each toxic text votes for the best term of each of its few strongest words, and a term
+    stays only if it has more votes than there are clean texts that hold it.
     """
     prior = n_toxic / (n_toxic + n_clean)
-    held = examples.select(F.xxhash64("text").alias("example"), "toxic", F.explode(_terms()).alias("term"))
+    terms = f"array_distinct(flatten(transform({_WORDS}, word -> {_TERMS_OF_WORD})))"
+    held = examples.selectExpr("toxic", f"explode({terms}) AS term")
     counts = held.groupBy("term").agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     weight = F.log((F.col("in_toxic") + prior) / n_toxic) - F.log((F.col("in_clean") + 1 - prior) / n_clean)
     candidates = counts.withColumn("weight", weight).where(
@@ -147,10 +144,12 @@ def _weights(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) ->
     candidates = materialize(candidates.orderBy(F.desc("weight"), "term").limit(max_terms))
 
     strength = F.struct("weight", (-F.length("term")).alias("brevity"), "term", "in_clean")
-    ballots = held.where("toxic").join(F.broadcast(candidates), "term").groupBy("example")
-    ballots = ballots.agg(F.slice(F.sort_array(F.collect_list(strength), asc=False), 1, _VOTES_PER_DOCUMENT).alias("best"))
-    votes = ballots.select(F.inline("best")).groupBy("term", "weight", "in_clean").count()
-    elected = votes.where((F.col("count") >= _MIN_DOCUMENTS) & (F.col("count") > F.col("in_clean")))
+    words = examples.where("toxic").selectExpr("xxhash64(text) AS example", f"explode({_WORDS}) AS word")
+    offers = words.withColumn("term", F.explode(F.expr(_TERMS_OF_WORD))).join(F.broadcast(candidates), "term")
+    best = offers.groupBy("example", "word").agg(F.max(strength).alias("best"))
+    ballots = best.groupBy("example").agg(F.sort_array(F.collect_set("best"), asc=False).alias("ranked"))
+    votes = ballots.select(F.inline(F.slice("ranked", 1, _VOTES_PER_DOCUMENT)))
+    elected = votes.groupBy("term", "weight", "in_clean").count().where("count > in_clean")
     return dict(sorted(elected.select("term", "weight").collect()))
 
 
