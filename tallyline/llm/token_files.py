@@ -29,15 +29,17 @@ from tallyline.llm.batches import lists, merged_lists, offsets_of, text_slices,
 from tallyline.llm.corpus import texts
 from tallyline.operators.skew import SplitWindow, running_sum
 from tallyline.sources.files import Folder, publishing, task_filesystem
-from tallyline.tasks import python_rows, spread
+from tallyline.tasks import python_rows, spread_files
 from tallyline.workspace import materialize, write_table
 
 SEQUENCE_LENGTH = 2_048
 SEQUENCES_PER_BATCH = 256
-MANIFEST = "file_name string, n_documents bigint, n_sequences bigint, n_tokens bigint"
+MANIFEST = "file_name string, n_documents bigint, n_sequences bigint, n_tokens bigint, size_bytes bigint"
 
-_SLICE_BYTES = 6 << 20
-_MEMO_BYTES = 48 << 20
+_SLICE_BYTES = 4 << 20
+_MEMO_BYTES = 64 << 20
+_IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 class _Layout(NamedTuple):
@@ -54,9 +56,10 @@ class _Layout(NamedTuple):
 
 
 def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space that follows no white space, and the offsets of each text's words.
+    """Texts cut into words, and the offsets of each text's words.
 
-    A byte-level tokenizer never merges across such a cut.
+    A cut lies before a space or line feed that follows no white space, and before a stop that follows an ASCII
+    letter or digit. A byte-level tokenizer never merges across such a place.
     """
     data, text_offsets = utf8(text)
     may_be_blank = data <= 0x20
@@ -64,7 +67,9 @@ def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     may_be_blank[1:] |= data[:-1] == 0xC2
     may_be_blank[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & ~may_be_blank[:-1]
+    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & ~may_be_blank[:-1]
+    stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
+    is_cut[stops] = _IS_ALPHANUMERIC[data[stops - 1]]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -132,12 +137,14 @@ def _write_file(
     row = {"file_name": name, "n_documents": 0, "n_sequences": 0, "n_tokens": 0}
     filesystem, folder = task_filesystem(location)
     filesystem.create_dir(folder)
-    with publishing(filesystem, folder, name) as sink, pa.ipc.new_stream(sink, layout.schema) as writer:
-        for batch in chain([first], packed):
-            writer.write_batch(batch)
-            row["n_documents"] += len(batch["doc_ids"].values)
-            row["n_sequences"] += len(batch)
-            row["n_tokens"] += batch["attention_mask"].values.true_count
+    with publishing(filesystem, folder, name) as sink:
+        with pa.ipc.new_stream(sink, layout.schema) as writer:
+            for batch in chain([first], packed):
+                writer.write_batch(batch)
+                row["n_documents"] += len(batch["doc_ids"].values)
+                row["n_sequences"] += len(batch)
+                row["n_tokens"] += batch["attention_mask"].values.true_count
+        row["size_bytes"] = sink.tell()
     yield pa.RecordBatch.from_pylist([row])
 
 
@@ -151,8 +158,9 @@ def write_token_files(
     Null ids come first, and rows with one id follow the hash of their text. No documents give no files.
     """
     spark, tokenizer = docs.sparkSession, vocabulary.read_tokenizer(tokenizer_file)
-    words = ["It's", "  1999,", " naïve\n\n words", " ..."]
-    vocabulary.require_separable(tokenizer, "".join(words), words)
+    specials = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f"It's  1,999.\n\n naïve e.g. www.site.com?! ...\n{specials} end"
+    vocabulary.require_separable(tokenizer, probe, _words(pa.array([probe]))[0].to_pylist())
     target = Folder(spark, folder)
     if target.exists():
         raise FileExistsError(target.location)
@@ -196,7 +204,8 @@ def _read_files(location: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a folder of token files: `doc_id`, `start` in the whole stream, and `ids`."""
-    files = spread(spark.read.parquet(f"{folder}/manifest").select("file_name", "start"), "file_name")
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    files = spread_files(manifest).select("file_name", "start")
     read = partial(_read_files, Folder(spark, folder).location)
     return files.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
 

@@ -17,7 +17,7 @@ from tests.support.compare import bag
 
 FILE = tokenizer_path(plans.BYTE_TOKENIZER)
 TOKENIZER = read_tokenizer(FILE)
-AWKWARD = [" ", " ", "\n", " ", " ", "\x85", "a", "é", "'s", "1", ".", "漢", "—", "<|endoftext|>"]
+AWKWARD = [" ", " ", "\n", "\u00a0", "\u2003", "\x85", "a", "é", "'s", "1", ".", ",", "漢", "—", "<|endoftext|>"]
 
 
 def ids_of(text):
