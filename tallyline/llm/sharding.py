@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import whole_text
+from tallyline.llm.corpus import spare_name, whole_text
 from tallyline.operators.skew import SplitWindow, join_hot, position
 from tallyline.workspace import materialize
 
@@ -71,8 +71,12 @@ def _pack(groups: DataFrame, shards: int) -> DataFrame:
     return placed
 
 
+def _group() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).substr(1, 16)
+
+
 def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) -> DataFrame:
-    """The manifest of a sharding: `doc_id`, `size`, `n_tokens`, `text_crc32`, `shard` and `slot`.
+    """The manifest of a sharding: `doc_id`, `group`, `size`, `n_tokens`, `text_crc32`, `shard` and `slot`.
 
     `size` is the text's UTF-8 bytes plus `ROW_OVERHEAD_BYTES`. `tokens` counts a row's tokens, by default its
     words; null counts as 0. Slots run from 0 without gaps, by id with null first, then by the text's hash.
@@ -86,7 +90,7 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     rows = materialize(
         docs.select(
             F.col("doc_id").cast("bigint"),
-            F.unhex(F.sha2(text, 256)).substr(1, 16).alias("group"),
+            _group().alias("group"),
             (F.octet_length(text).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
             F.coalesce(tokens, F.lit(0)).cast("bigint").alias("n_tokens"),
             F.crc32(text).alias("text_crc32"),
@@ -96,4 +100,15 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     groups = materialize(rows.groupBy("group").agg(*sums, F.count("*").alias("n_rows")))
     placed = materialize(join_hot(rows, _pack(groups, shards), ["group"]))
     numbered = SplitWindow(["shard"], ["doc_id", "text_crc32", "size"], placed).apply(placed, slot=position())
-    return numbered.selectExpr("doc_id", "size", "n_tokens", "text_crc32", "shard", "slot - 1 AS slot")
+    return numbered.selectExpr("doc_id", "group", "size", "n_tokens", "text_crc32", "shard", "slot - 1 AS slot")
+
+
+def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
+    """Write the documents of a manifest as Parquet to a new folder, in one subfolder `shard=<n>` for each shard.
+
+    All columns stay, except one named `shard`. A large shard is written by many tasks, as many files.
+    """
+    group = spare_name(docs, "text_group")
+    homes = manifest.select(F.col("group").alias(group), "shard").distinct()
+    placed = docs.drop("shard").withColumn(group, _group()).join(materialize(homes), group).drop(group)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

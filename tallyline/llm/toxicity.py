@@ -5,7 +5,6 @@ The score is density / (density + threshold), so it is 0 without a match and 0.5
 A lexicon can be written by hand, or learned from labelled documents in any language.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -38,6 +37,7 @@ EXCEPTIONS = (
 )
 MAX_EXAMPLES = 25_000
 MAX_TERMS = 20_000
+MAX_TERM_BYTES = 100
 STEM_LENGTHS = (4, 5, 6, 7)
 # Added to the length of every text, so that one word in a fragment does not weigh like a tirade.
 PADDING_WORDS = 10
@@ -46,7 +46,7 @@ _MIN_DOCUMENTS = 2
 _MIN_RATE_RATIO = 5
 _VOTES_PER_DOCUMENT = 3
 _BANDS_PER_DOUBLING = 16
-_WORDS = "array_remove(array_distinct(split(text, ' ')), '')"
+_WORDS = f"filter(array_distinct(split(text, ' ')), word -> octet_length(word) BETWEEN 1 AND {MAX_TERM_BYTES})"
 _STEMS = f"transform(filter(array{STEM_LENGTHS}, n -> n <= length(word)), n -> concat(left(word, n), '*'))"
 _TERMS_OF_WORD = f"array_append({_STEMS}, word)"
 
@@ -121,7 +121,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         return pa.array([" ".join(folded_words(one.as_py())) for one in text], pa.string())
 
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna().distinct()
-    toxic, clean = (verdicts.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for side in ("toxic", "NOT toxic"))
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    toxic, clean = (verdicts.where(side).orderBy(by_hash).limit(most) for side in ("toxic", "NOT toxic"))
     labelled = texts(docs).join(F.broadcast(toxic.union(clean)), "doc_id").select(fold("text").alias("text"), "toxic")
     return materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
@@ -136,11 +137,10 @@ def _weights(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) ->
     prior = n_toxic / (n_toxic + n_clean)
     terms = f"array_distinct(flatten(transform({_WORDS}, word -> {_TERMS_OF_WORD})))"
     held = examples.selectExpr("toxic", f"explode({terms}) AS term")
-    counts = held.groupBy("term").agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+    counts = held.groupBy("term").agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
     weight = F.log((F.col("in_toxic") + prior) / n_toxic) - F.log((F.col("in_clean") + 1 - prior) / n_clean)
-    candidates = counts.withColumn("weight", weight).where(
-        (F.col("in_toxic") >= _MIN_DOCUMENTS) & (F.col("in_toxic") > F.col("in_clean")) & (weight >= math.log(_MIN_RATE_RATIO))
-    )
+    telling = f"in_toxic >= {_MIN_DOCUMENTS} AND in_toxic > in_clean AND weight >= ln({_MIN_RATE_RATIO})"
+    candidates = counts.withColumn("weight", weight).where(telling)
     candidates = materialize(candidates.orderBy(F.desc("weight"), "term").limit(max_terms))
 
     strength = F.struct("weight", (-F.length("term")).alias("brevity"), "term", "in_clean")

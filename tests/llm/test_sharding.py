@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import plans
-from tallyline.llm.sharding import assign_shards
+from tallyline.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_ROWS, documents, sample_rows
 from tests.support.compare import bag
 
@@ -29,9 +29,14 @@ def unlike_texts(count):
     return [(number, f"{text}{number}") for number, text in enumerate(words)]
 
 
-def test_odd_rows_in_any_partitioning(spark):
-    manifest = assign_shards(documents(spark, ODD_ROWS), 3)
+def test_odd_rows_in_any_partitioning(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS)
+    manifest = assign_shards(docs, 3)
     check_manifest(manifest, ODD_ROWS)
+    write_shards(docs, manifest, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert bag(written.drop("shard")) == bag(docs)
+    assert bag(written.select("doc_id", "shard")) == bag(manifest.select("doc_id", "shard"))
     assert bag(manifest) == bag(assign_shards(documents(spark, ODD_ROWS[::-1], partitions=7), 3))
 
 
