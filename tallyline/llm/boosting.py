@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_LEARNING_RATE = 0.3
 _L2_PENALTY = 1.0
 _MIN_GAIN = 0.5
 
@@ -21,7 +22,9 @@ class Split(NamedTuple):
     high: "Split | float"
 
 
-def _grow(features: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth: int, rate: float) -> tuple[Split | float, np.ndarray]:
+def _grow(
+    features: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth: int
+) -> tuple[Split | float, np.ndarray]:
     """The tree of greedy Newton steps for these rows, and its value for each."""
     best_gain, best = pull.sum() ** 2 / (curvature.sum() + _L2_PENALTY) + _MIN_GAIN, None
     for feature, column in enumerate(features.T if depth else ()):
@@ -32,23 +35,23 @@ def _grow(features: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth:
         if len(gains) and gains.max() > best_gain:
             best_gain, best = gains.max(), (feature, int(values[gains.argmax()]))
     if best is None:
-        leaf = float(rate * pull.sum() / (curvature.sum() + _L2_PENALTY))
+        leaf = float(_LEARNING_RATE * pull.sum() / (curvature.sum() + _L2_PENALTY))
         return leaf, np.full(len(pull), leaf)
     is_low, steps, branches = features[:, best[0]] <= best[1], np.empty(len(pull)), []
     for side in (is_low, ~is_low):
-        branch, steps[side] = _grow(features[side], pull[side], curvature[side], depth - 1, rate)
+        branch, steps[side] = _grow(features[side], pull[side], curvature[side], depth - 1)
         branches.append(branch)
     return Split(*best, *branches), steps
 
 
 def fit_trees(
-    features: np.ndarray, positives: np.ndarray, examples: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3
+    features: np.ndarray, positives: np.ndarray, examples: np.ndarray, rounds: int = 40, depth: int = 4
 ) -> tuple[list[Split | float], np.ndarray]:
     """Trees whose sum is the log odds of a positive, and that sum for each row, also for rows without examples."""
     trees, margins = [], np.zeros(len(features))
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-margins))
-        tree, steps = _grow(features, positives - examples * chance, examples * chance * (1 - chance), depth, rate)
+        tree, steps = _grow(features, positives - examples * chance, examples * chance * (1 - chance), depth)
         trees.append(tree)
         margins += steps
     return trees, margins

@@ -108,7 +108,8 @@ def learn_languages(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Language
     languages = [row.lang for row in seen]
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    counted = examples.select(number.alias("language"), "text").mapInArrow(_count_grams, "language long, gram long, count long")
+    numbered = examples.select(number.alias("language"), "text")
+    counted = numbered.mapInArrow(_count_grams, "language long, gram long, count long")
     counts = materialize(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     rates = counts.join(F.broadcast(totals), "language").withColumn("rate", F.expr("count / total"))

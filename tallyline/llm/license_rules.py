@@ -20,7 +20,8 @@ class Rule(NamedTuple):
 
 def _granted(name: str) -> str:
     """A licence's name where it is applied to a work or heads a sentence, not where it is merely mentioned."""
-    return rf"(?:^|\b(?:under|license|identifier|terms of|subject to|governed by|covered by|or) )(?:the |an? )?(?:{name})"
+    leads = "under|license|identifier|terms of|subject to|governed by|covered by|or"
+    return rf"(?:^|\b(?:{leads}) )(?:the |an? )?(?:{name})"
 
 
 def _version(number: str) -> str:
@@ -40,7 +41,12 @@ _GNU = {
     for number in _GNU_VERSIONS[family]
 }
 
-_COMMONS_TERMS = {"BY": "by|attribution", "NC": "nc|non ?commercial", "ND": "nd|no ?deriv[a-z]*", "SA": "sa|share ?alike"}
+_COMMONS_TERMS = {
+    "BY": "by|attribution",
+    "NC": "nc|non ?commercial",
+    "ND": "nd|no ?deriv[a-z]*",
+    "SA": "sa|share ?alike",
+}
 _COMMONS_KINDS = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -87,7 +93,7 @@ SENTENCES = {
     "or_later": r"\bany later version|\d or later\b",
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice (?:[a-z]+ ){0,5}shall be included in all copies",
-    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "isc_notice": "this permission notice appear in all copies",
     "bsd_preamble": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain",
@@ -99,7 +105,7 @@ SENTENCES = {
     "zlib_altered": "altered source versions must be plainly marked",
     "as_is": r"software is provided (?:[a-z]+ ){0,8}as is\b",
     "public_domain": r"\b(?:released into|placed in|placed into|dedicated to|is in) the public domain",
-    "rights_reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    "rights_reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados",
 }
 
 _BSD_BASE = ("bsd_preamble", "bsd_source", "bsd_binary")

@@ -41,7 +41,8 @@ def _normalised(sentence: str) -> str:
 def _identifiers(sentence: str, known: Mapping[str, str]) -> str:
     """The known sentences in one sentence, in order. A list of clauses may run several together."""
     places = ", ".join(
-        f"struct(regexp_instr(plain, {quoted(pattern)}) AS at, {quoted(name)} AS name)" for name, pattern in known.items()
+        f"struct(regexp_instr(plain, {quoted(pattern)}) AS at, {quoted(name)} AS name)"
+        for name, pattern in known.items()
     )
     return let(
         f"""CASE WHEN plain RLIKE {quoted(DENIAL)} THEN array('denial')
@@ -54,15 +55,16 @@ def _identifiers(sentence: str, known: Mapping[str, str]) -> str:
 
 def _licenses(identifiers: str, rules: Sequence[Rule]) -> str:
     """Each rule in turn replaces its run of `<identifiers>` by its `[licence]`. Unknown sentences break no run."""
-    steps = ", ".join(
-        f"array({quoted(''.join(f'<{name}>' for name in rule.sentences))}, {quoted(f'[{rule.license}]')})" for rule in rules
-    )
+    runs = [("<" + "><".join(rule.sentences) + ">", f"[{rule.license}]") for rule in rules]
+    steps = ", ".join(f"array({quoted(run)}, {quoted(name)})" for run, name in runs)
     sequence = f"concat('<', array_join(array_remove({identifiers}, '{UNKNOWN}'), '><'), '>')"
     reduced = f"aggregate(array({steps}), {sequence}, (rest, rule) -> replace(rest, rule[0], rule[1]))"
     return rf"sort_array(array_distinct(regexp_extract_all({reduced}, r'\[([^\]]+)]')))"
 
 
-def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """`doc_id`, the identifiers of its legal `sentences` in order, its sorted `licenses` and their `category`.
 
     The category is the most restrictive of `CATEGORIES`. Without a licence it is `unknown` if a sentence speaks of

@@ -61,7 +61,8 @@ def fit_span_model(examples: DataFrame, min_chance: float = MIN_CHANCE, max_rows
     held_out, kind, vectors, positives, totals = map(np.array, zip(*rows))
     trees, margins = fit_trees(vectors, positives * ~held_out, totals * ~held_out)
     of_kind = [held_out & (kind == number) for number in range(len(KINDS))]
-    return SpanModel(trees, [calibrated_threshold(margins[own], positives[own], totals[own], min_chance) for own in of_kind])
+    thresholds = [calibrated_threshold(margins[own], positives[own], totals[own], min_chance) for own in of_kind]
+    return SpanModel(trees, thresholds)
 
 
 def _spans(text: str, model: SpanModel) -> str:
@@ -73,7 +74,8 @@ def _spans(text: str, model: SpanModel) -> str:
     base = f"transform({find(text, BASE_RULES)}, hit -> {entry('false', infinity)})"
     scored = f"transform({find(text, GENERATORS)}, hit -> {entry('true', margin)})"
     accepted = f"filter({scored}, span -> -span.doubt >= array({limits})[span.kind])"
-    in_order = "struct(span.start AS start, span.kind AS kind, -span.minus_end AS end, span.added AS added, span.doubt AS doubt)"
+    in_order = """struct(span.start AS start, span.kind AS kind, -span.minus_end AS end,
+        span.added AS added, span.doubt AS doubt)"""
     named = f"""struct({_KIND_NAMES}[span.kind] AS kind, span.start AS start, span.end AS end,
         NOT span.added AS base, 1 / (1 + exp(span.doubt)) AS score)"""
     return let(

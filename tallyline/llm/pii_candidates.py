@@ -50,6 +50,7 @@ _DIGITS = "regexp_replace(hit.value, '[^0-9]+', '')"
 _IS_CARD = f"if(length({_DIGITS}) BETWEEN 12 AND 19, {luhn_sum(_DIGITS)} % 10 = 0, false)"
 _IS_IPV4 = _like("value", r"^(?:(?=\d)0*+(?:25[0-5]|2[0-4]\d|1?\d?\d)?(?:\.|$)){4}$")
 _HAS_AT = "contains(body, '@')"
+_HAS_COLON = "has_digit AND contains(body, ':')"
 
 BASE_RULES = [
     Finder("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _HAS_AT),
@@ -59,14 +60,16 @@ BASE_RULES = [
 ]
 
 _NAME = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++"
+_LABEL = r"[\p{L}\d-]++"
+_SPELT_AT = r"(?: ?[\[({]at[\])}] ?| at )"
 _SPELT_DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 _SPELLS_OUT = " OR ".join(f"contains(body, '{sign}')" for sign in ("at]", "at)", "at}", " dot "))
 
 GENERATORS = [
-    Finder("email", _NAME + r"@[\p{L}\d-]++(?:\.[\p{L}\d-]++)++", _HAS_AT),
-    Finder("email", _NAME + rf"(?: ?[\[({{]at[\])}}] ?| at )[\p{{L}}\d-]++(?:{_SPELT_DOT}[\p{{L}}\d-]++)++", _SPELLS_OUT),
+    Finder("email", _NAME + rf"@{_LABEL}(?:\.{_LABEL})++", _HAS_AT),
+    Finder("email", _NAME + f"{_SPELT_AT}{_LABEL}(?:{_SPELT_DOT}{_LABEL})++", _SPELLS_OUT),
     Finder("ip", r"\d(?<!\d\d)\d{0,2}(?:\.\d{1,3}){3}(?!\.?\d)"),
-    Finder("ip", r"(?<![\w:])\p{XDigit}{0,4}(?::\p{XDigit}{0,4}){2,7}(?<=\w)(?![\w:])", "has_digit AND contains(body, ':')"),
+    Finder("ip", r"(?<![\w:])\p{XDigit}{0,4}(?::\p{XDigit}{0,4}){2,7}(?<=\w)(?![\w:])", _HAS_COLON),
     Finder("card", r"\d(?<!\d\d)\d{11,18}(?!\d)"),
     Finder("card", r"\d(?<!\d\d)\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})(?!\d)"),
     Finder("phone", r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{1,12}+){1,5}+"),
@@ -110,7 +113,8 @@ def _hits(finder: Finder) -> str:
     """The leftmost, non-overlapping matches in `body`. Splitting at them gives their places and contexts."""
     pattern = quoted(finder.pattern)
     hit = f"""struct(ends[i] - length(value) AS start, {KINDS.index(finder.kind)} AS kind, ends[i] AS end,
-        value AS value, right(gaps[i], {_CHARACTERS_BEFORE}) AS before, left(gaps[i + 1], {_CHARACTERS_AFTER}) AS after)"""
+        value AS value, right(gaps[i], {_CHARACTERS_BEFORE}) AS before,
+        left(gaps[i + 1], {_CHARACTERS_AFTER}) AS after)"""
     placed = let(
         f"filter(transform(found, (value, i) -> {hit}), hit -> {finder.check})",
         gaps=f"split(body, {pattern})",
@@ -122,7 +126,8 @@ def _hits(finder: Finder) -> str:
 
 def find(text: str, finders: list[Finder]) -> str:
     """The hits of several finders, which may overlap: `start`, `kind` by number, `end`, `value` and its context."""
-    return let(f"concat({', '.join(map(_hits, finders))})", body=f"coalesce({text}, '')", has_digit="body RLIKE '[0-9]'")
+    hits = ", ".join(map(_hits, finders))
+    return let(f"concat({hits})", body=f"coalesce({text}, '')", has_digit="body RLIKE '[0-9]'")
 
 
 def features() -> str:

@@ -17,7 +17,10 @@ PASSAGES = 500
 
 _PASSAGE_CHARACTERS = 120
 _NAMES = ("ana", "bo", "carlos", "dana", "example", "info", "jürgen", "li", "mail", "post", "renée", "smith")
-_ANY, _ANNOUNCED, _PLAIN, _LABELLED = ("", "", "P ", "P: "), ("P ", "P: ", "P no. "), ("", "", "I "), ("I ", "I: ", "I no. ")
+_ANY = ("", "", "P ", "P: ")
+_ANNOUNCED = ("P ", "P: ", "P no. ")
+_PLAIN = ("", "", "I ")
+_LABELLED = ("I ", "I: ", "I no. ")
 
 # The kind of the values, or None for look-alikes; what may lead up to them; and their templates.
 _TEMPLATES = [
@@ -100,15 +103,17 @@ def planted_examples(docs: DataFrame, examples: int = EXAMPLES, passages: int =
     )
     carried = slots.join(F.broadcast(_passages(docs, passages)), "number", "left").fillna("", ["passage"])
     joint = _one_of((" ", " ", ", ", ". ", "\n", "; "), "xxhash64(id, 'joint')")
+    between = f"if(pmod(xxhash64(id), 4) = 0, '', concat(right(passage, {half}), ' '))"
     built = carried.selectExpr(
         "one",
         "two",
         f"concat(left(passage, {half}), ' ', one.lead, one.value) AS head",
-        f"concat({joint}, if(pmod(xxhash64(id), 4) = 0, '', concat(right(passage, {half}), ' ')), two.lead, two.value) AS tail",
+        f"concat({joint}, {between}, two.lead, two.value) AS tail",
         f"{_one_of(('', '.', ', and', ' and', ')', '!'), 'xxhash64(id, 0)')} AS ending",
     )
     spans = ", ".join(
         f"struct({slot}.kind AS kind, {end} - length({slot}.value) AS start, {end} AS end)"
         for slot, end in (("one", "length(head)"), ("two", "length(head) + length(tail)"))
     )
-    return built.selectExpr("concat(head, tail, ending) AS text", f"filter(array({spans}), span -> span.kind IS NOT NULL) AS spans")
+    personal = f"filter(array({spans}), span -> span.kind IS NOT NULL)"
+    return built.selectExpr("concat(head, tail, ending) AS text", f"{personal} AS spans")

@@ -74,9 +74,8 @@ def _cells(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame
     routed = routed.withColumn("shard", F.expr("fingerprint & mask"))
     shared = routed.groupBy("mask", "shard").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_size)
-    placed = join_hot(routed, shared, ["mask", "shard"]).select(
-        "*", F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("met")
-    )
+    own, met = F.pmod(F.xxhash64("fingerprint"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    placed = join_hot(routed, shared, ["mask", "shard"]).select("*", own.alias("own"), met.alias("met"))
     cells = placed.groupBy("mask", "shard", F.least("own", "met"), F.greatest("own", "met"))
     return cells.agg(F.collect_list("fingerprint").alias("members")).select("mask", "members")
 

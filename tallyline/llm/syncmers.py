@@ -16,7 +16,7 @@ KMER = 5
 SMER = 2
 
 # Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
 _SYMBOL = rf"[^\s{_UNSPACED}]++|\S"
 
 
@@ -74,5 +74,8 @@ def align(pairs: DataFrame, fingerprinted: DataFrame, k: int = KMER) -> DataFram
     placed = fingerprinted.select("doc_id", F.inline("anchors"))
     theirs = placed.groupBy(F.col("doc_id").alias("other_id"), "hash").agg(F.min("position").alias("other"))
     ours = pairs.select("doc_id", "other_id").distinct().join(placed.distinct(), "doc_id")
-    diagonals = ours.join(theirs, ["other_id", "hash"]).groupBy("doc_id", "other_id", F.expr("other - position AS shift"))
-    return diagonals.agg(F.min("position").alias("start"), (F.max("position") + k).alias("end"), F.count("*").alias("n_anchors"))
+    return (
+        ours.join(theirs, ["other_id", "hash"])
+        .groupBy("doc_id", "other_id", F.expr("other - position AS shift"))
+        .agg(F.min("position").alias("start"), (F.max("position") + k).alias("end"), F.count("*").alias("n_anchors"))
+    )

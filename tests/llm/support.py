@@ -23,8 +23,8 @@ ODD_ROWS = [
     (4, "One"),
     (5, "two  Words\n"),
     (6, "It's 1999, isn't it?  ## \n\n <|endoftext|>  <|startoftext|>x <|ENDOFTEXT|> "),
-    (7, "ΟΔΟΣ İstanbul Straße é ́a   a  b  　 c\x85 d\x1c e\x00f ﻿g"),
-    (8, "😀 emoji 👩‍👩‍👧 and 漢字かな交じり文は空白を使いません"),
+    (7, "ΟΔΟΣ İstanbul Straße e\u0301 \u0301a \u00a0 a\u00a0 b\u2003 \u3000 c\x85 d\x1c e\x00f \ufeffg"),
+    (8, "😀 emoji 👩\u200d👩\u200d👧 and 漢字かな交じり文は空白を使いません"),
     (9, prose(1, 40)),
     (9, prose(1, 40)),
     (9, prose(2, 40)),

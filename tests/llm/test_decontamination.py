@@ -41,7 +41,8 @@ def benchmark(spark, items):
 def test_odd_rows_and_odd_items(spark):
     long = ODD_ROWS[-1][1].split()
     passages = [long[:10], long[-10:], long[500:509] + ["no", "match"], long[9_000:9_100], long[9_050:9_200]]
-    odd = [None, "", "?!", "ONE", "it s", "again " * 12, "İstanbul Straße", "x" * 30_000, "x" * 20 + "y" + "x" * 29_979]
+    odd = [None, "", "?!", "ONE", "it s", "again " * 12, "İstanbul Straße"]
+    odd += ["x" * 30_000, "x" * 20 + "y" + "x" * 29_979]
     items = [*enumerate([*map(", ".join, passages), *odd]), (3, prose(2, 40)), (3, prose(2, 40)), (None, prose(3, 12))]
     found = find_contamination(documents(spark, ODD_ROWS), benchmark(spark, items)).drop("spans")
     assert bag(found) == bag(list(brute_force(ODD_ROWS, items)))

@@ -24,7 +24,8 @@ def labelled(spark, rows):
 def test_more_languages_than_a_byte_has_bits(spark):
     model = learn_languages(labelled(spark, [(f"l{number}", prose(0, 2_000, tongue(number))) for number in range(11)]))
     docs = documents(spark, [(number, prose(1, 8, tongue(number)).upper()) for number in range(11)])
-    assert all(row.language == f"l{row.doc_id}" and row.score > 0.9 for row in identify_languages(docs, model).collect())
+    rows = identify_languages(docs, model).collect()
+    assert all(row.language == f"l{row.doc_id}" and row.score > 0.9 for row in rows)
 
 
 def test_a_crowded_filter_does_not_win_by_false_positives(spark):
@@ -39,7 +40,8 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
 def test_odd_rows(spark):
     examples = [("b", prose(1, 500)), ("b", "12"), ("a", prose(1, 500, tongue(1))), (None, "жук"), ("c", None)]
     model = learn_languages(labelled(spark, examples))
-    rows = identify_languages(documents(spark, [*ODD_ROWS, (20, "12 + ² 😀"), (21, "жук"), (22, "a")]), model).collect()
+    docs = documents(spark, [*ODD_ROWS, (20, "12 + ² 😀"), (21, "жук"), (22, "a")])
+    rows = identify_languages(docs, model).collect()
     found = {row.doc_id: row[1:] for row in rows}
     assert model.languages == ["b", "a"] and len(rows) == len(ODD_ROWS) + 3
     assert [found[doc_id] for doc_id in (1, 2, 3, 20, 21)] == [("und", 0)] * 4 + [("b", 0)]

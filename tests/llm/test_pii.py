@@ -51,7 +51,8 @@ def model(spark, sample_dir):
 
 def test_base_spans_of_jumbled_texts(spark, model):
     chance = random.Random(1)
-    bits = [*"a_@@..+- ()😀é\n", "1", "0", "007", "255", "256", "1.", "2.3.", "a@b.c", "4111 1111 ", "1111 1111", "+49 30"]
+    bits = [*"a_@@..+- ()😀é\n", "1", "0", "007", "255", "256", "1.", "2.3.", "a@b.c"]
+    bits += ["4111 1111 ", "1111 1111", "+49 30"]
     rows = [(number, "".join(chance.choices(bits, k=40))) for number in range(1_500)]
     found = find_personal_data(documents(spark, rows), model).collect()
     assert {span[0] for _, text in rows for span in base_spans(text)} == set(BASE)
@@ -62,7 +63,7 @@ def test_base_spans_of_jumbled_texts(spark, model):
 
 def test_redaction_of_values_and_not_of_look_alikes(spark, model):
     cases = {
-        "😀 ann@site.example.org﻿ or 10.0.0.7.": "😀 [EMAIL]﻿ or [IP].",
+        "😀 ann@site.example.org\ufeff or 10.0.0.7.": "😀 [EMAIL]\ufeff or [IP].",
         "write to zoé.b@site.org": "write to [EMAIL]",
         "or to kim [at] site [dot] net today": "or to [EMAIL] today",
         "ring (415) 555-0132, or tel: 030 12345678": "ring [PHONE], or tel: [PHONE]",
@@ -100,7 +101,8 @@ def test_trees_add_most_of_what_the_base_rules_miss(spark, sample_dir):
     unseen = examples.where("doc_id % 5 = 0")
     found = find_personal_data(unseen, fit_span_model(examples.where("doc_id % 5 > 0"))).collect()
     truth = {(row.doc_id, *span) for row in unseen.collect() for span in row.spans}
-    base, added = ({(row.doc_id, *s[:3]) for row in found for s in row.spans if s.base == side} for side in (True, False))
+    base = {(row.doc_id, *span[:3]) for row in found for span in row.spans if span.base}
+    added = {(row.doc_id, *span[:3]) for row in found for span in row.spans} - base
     assert len(added & truth) >= 0.9 * len(added) and len(added & truth) >= 0.9 * len(truth - base) > 500
 
 

@@ -19,7 +19,7 @@ LEXICON = Lexicon({"idiot*": 2.0, "loser": 1.0, "trash": 1.0, "shut up": 1.0, "s
         ("1D10T", "idiot"),
         ("ＩＤＩＯＴ 𝐢𝐝𝐢𝐨𝐭", "idiot idiot"),
         ("іdіоt", "idiot"),
-        ("id​io­t", "idiot"),
+        ("id\u200bio\u00adt", "idiot"),
         ("1o$3r tr@sh id!ot", "loser trash idiot"),
         ("!!loser!! trash$$$ idiot###", "loser trash idiot"),
     ],
