@@ -5,6 +5,7 @@ it learns from. Each result is written as Parquet to the shared folder and read
 costs more than part of one stage.
 """
 
+import argparse
 import atexit
 from tempfile import TemporaryDirectory
 
@@ -16,6 +17,7 @@ from tallyline.llm.corpus import read_table
 from tallyline.llm.pii_examples import planted_examples
 from tallyline.llm.plans import WORD_TOKENIZER, toxicity_lexicon
 from tallyline.llm.vocabulary import tokenizer_path
+from tallyline.session import build_session
 from tallyline.workspace import discarding_intermediates, new_folder, offer_local_folder, write_table
 
 # Serves only a single-machine session that leaves spark.checkpoint.dir unset.
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with discarding_intermediates():
             docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
