@@ -1,28 +1,30 @@
 """Matching invoice lines to order lines without their item codes.
 
-Most lines repeat the wording of exactly one order line and need no model. For the rest, a few
-candidates are retrieved through the clues that are rarest on the order, and a logistic regression on
-wording, price and quantity ranks them. It learns from earlier invoices, where equal codes mark matches.
+Most lines repeat the wording of exactly one order line and need no model. For the rest, the
+candidates are all lines of the order that share a clue, and a logistic regression on wording, price and
+quantity ranks them. It learns from earlier invoices, where equal codes mark matches. Lines that agree in
+all that the model sees are scored once, so a blanket order's repeats cost nothing.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.digests import digest
 from tallyline.functions.text import plain_wording
 from tallyline.functions.times import moment
 from tallyline.learning.logistic import fit_probability
 from tallyline.ledger import Ledger
 from tallyline.operators.matching import order_terms
-from tallyline.operators.skew import join_hot
+from tallyline.operators.skew import join_hot, join_in_blocks
 from tallyline.schemas import ORDER_ITEM
 from tallyline.workspace import materialize
 
-CLUES_PER_LINE = 3
 MIN_PROBABILITY = 0.2
 
 _STEM_LENGTH = 3
+_SEEN = ["purchase_order_id", "description", "quantity", "unit_price"]
 
 
 def _words(text: str) -> Column:
@@ -58,7 +60,7 @@ def _likeness() -> dict[str, Column]:
 
 
 def _candidates(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Pair each line with all order lines that share one of its rarest clues: a word, a stem or the price."""
+    """Pair each `question` with all lines of its order that share a clue: a word, a stem or the price."""
     terms = ["ordered_description", "ordered_qty", "ordered_unit_price"]
     # Order lines that differ in nothing but their code cannot be told apart, so one stands for all.
     targets = materialize(
@@ -67,14 +69,9 @@ def _candidates(lines: DataFrame, ledger: Ledger) -> DataFrame:
         .agg(F.min("item_code").alias("ordered_code"), F.min("order_line_id").alias("target"))
     )
     index = materialize(targets.select("target", _clues("ordered_description", "ordered_unit_price")))
-    probes = lines.select("id", _clues("description", "unit_price"))
-    best_probes = (
-        join_hot(probes, index.groupBy("clue").count(), ["clue"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("count", "clue")))
-        .where(F.col("rank") <= CLUES_PER_LINE)
-    )
-    found = join_hot(best_probes, index, ["clue"]).select("id", "target").distinct()
-    return join_hot(lines.join(found, "id"), targets, ["purchase_order_id", "target"])
+    probes = lines.select("question", _clues("description", "unit_price"))
+    found = join_in_blocks(probes, index, ["clue"]).select("question", "target").distinct()
+    return join_hot(lines.join(found, "question"), targets, ["purchase_order_id", "target"])
 
 
 def _matched_by_wording(ledger: Ledger) -> DataFrame:
@@ -94,17 +91,20 @@ def suggest_order_line(ledger: Ledger, cutoff: datetime) -> DataFrame:
     The suggestion is null if no candidate is likely enough. A later line's own code only decides
     `on_order`, which is there for assessing the model.
     """
-    line = ["id", "invoice_id", *ORDER_ITEM, "description", "quantity", "unit_price"]
+    line = ["invoice_id", *ORDER_ITEM, "description", "quantity", "unit_price"]
     lines = materialize(
         _matched_by_wording(ledger)
         .select(*line, "worded_code", (F.col("invoiced_at") >= moment(cutoff)).alias("is_later"))
         .where("is_later OR worded_code IS NULL")
+        .withColumn("known_code", F.expr("if(is_later, NULL, item_code)"))
+        .withColumn("question", digest(*_SEEN, "known_code"))
     )
+    questions = materialize(lines.where("worded_code IS NULL").select("question", *_SEEN, "known_code").distinct())
     likeness = _likeness()
     pairs = materialize(
-        _candidates(lines.where("worded_code IS NULL"), ledger)
+        _candidates(questions, ledger)
         .withColumns(likeness)
-        .selectExpr("id", "ordered_code", *likeness, "if(is_later, NULL, item_code = ordered_code) AS label")
+        .selectExpr("question", "ordered_code", *likeness, "known_code = ordered_code AS label")
     )
     if pairs.selectExpr("max(label) AND NOT min(label)").first()[0]:
         probability = fit_probability(pairs, list(likeness))
@@ -114,11 +114,12 @@ def suggest_order_line(ledger: Ledger, cutoff: datetime) -> DataFrame:
         pairs.where("label IS NULL")
         .withColumn("probability", probability)
         .where(F.col("probability") >= MIN_PROBABILITY)
-        .groupBy("id")
+        .groupBy("question")
         .agg(F.expr("min(struct(-probability, ordered_code)).ordered_code AS likeliest_code"))
     )
     ordered = ledger.order_lines.groupBy(ORDER_ITEM).agg(F.lit(True).alias("found"))
-    return join_hot(lines.where("is_later").join(best, "id", "left"), ordered, ORDER_ITEM, "left").selectExpr(
+    answered = join_hot(lines.where("is_later"), best, ["question"], "left")
+    return join_hot(answered, ordered, ORDER_ITEM, "left").selectExpr(
         "invoice_id",
         "item_code",
         "purchase_order_id",

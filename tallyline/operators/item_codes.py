@@ -1,7 +1,5 @@
 """Item codes that differ although they mean the same product: typing slips, and sellers' own codes."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,56 +12,45 @@ from tallyline.schemas import ORDER_ITEM
 from tallyline.workspace import materialize
 
 MAX_DISTANCE = 2
-# Up to this many codes on an order, comparing with each is cheaper than looking up variants.
-DIRECT_CODES = 48
-_VARIANT_LENGTH = 10
 
 
 def _deletion_variants(code: str) -> Column:
-    """What is left of a code's end on deleting up to `MAX_DISTANCE` characters.
+    """Hashes of all that is left of a code on deleting up to two characters, quadratic in its length.
 
-    Two codes within that edit distance always have such a variant in common, however long they are.
+    Two codes within that edit distance always have such a variant in common. A place beyond the end
+    deletes nothing.
     """
-    from_the_right = range(_VARIANT_LENGTH, 0, -1)
-    choices = (places for count in range(MAX_DISTANCE + 1) for places in combinations(from_the_right, count))
-    deletions = ", ".join(f"array({', '.join(map(str, places))})" for places in choices)
-    delete_one = "(rest, place) -> overlay(rest PLACING '' FROM place FOR 1)"
-    variant = f"aggregate(places, right({code}, {_VARIANT_LENGTH}), {delete_one})"
-    return F.expr(f"array_distinct(transform(array({deletions}), places -> {variant}))")
+    rest = f"overlay(overlay({code} PLACING '' FROM one FOR 1) PLACING '' FROM other FOR 1)"
+    with_one = f"transform(sequence(one, length({code}) + 1), other -> xxhash64({rest}))"
+    return F.expr(f"array_distinct(flatten(transform(sequence(1, length({code}) + 1), one -> {with_one})))")
 
 
-def _with_lookup_keys(codes: DataFrame, side: str, long_orders: DataFrame) -> DataFrame:
-    """Codes with the keys under which they meet: their variants on a long order, else one common key."""
-    bare = f"{side}_bare"
-    keys = F.when(F.isnull("count"), F.array(F.lit(""))).otherwise(_deletion_variants(bare))
-    return (
-        join_hot(codes, long_orders, ["purchase_order_id"], "left")
-        .withColumn(bare, bare_code(f"{side}_code"))
-        .where(F.col(bare) != "")
-        .select(*codes.columns, bare, F.explode(keys).alias("key"))
+def candidate_codes(billed: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Each `billed_code` with each `ordered_code` of its order, once for every variant that they share."""
+    probes, index = (
+        codes.withColumn(f"{side}_bare", bare_code(f"{side}_code"))
+        .where(f"{side}_bare != ''")
+        .withColumn("variant", F.explode(_deletion_variants(f"{side}_bare")))
+        for side, codes in (("billed", billed), ("ordered", ordered))
     )
+    return join_hot(probes, index, ["purchase_order_id", "variant"])
 
 
-def mistyped_item_codes(ledger: Ledger, direct_codes: int = DIRECT_CODES) -> DataFrame:
+def mistyped_item_codes(ledger: Ledger) -> DataFrame:
     """For each billed code that is not on its order, the nearest ordered code within two edits.
 
-    Punctuation and case are ignored. On a long order, candidates are found through shared deletion
-    variants, which misses none; the distance itself is always that of the whole codes.
+    Punctuation and case are ignored. Candidates are found through shared deletion variants of the whole
+    codes, which misses none.
     """
     billed = materialize(
         matching.invoiced_totals(ledger.billed_lines)
         .join(ledger.order_lines, ORDER_ITEM, "left_anti")
         .selectExpr("purchase_order_id", "item_code AS billed_code", "invoiced_price AS billed_amount")
     )
-    ordered = materialize(
-        ledger.for_orders(billed).order_lines.selectExpr("purchase_order_id", "item_code AS ordered_code")
-    )
-    long_orders = ordered.groupBy("purchase_order_id").count().where(F.col("count") > direct_codes)
-    probes = _with_lookup_keys(billed, "billed", long_orders)
-    index = _with_lookup_keys(ordered, "ordered", long_orders)
+    ordered = ledger.for_orders(billed).order_lines.selectExpr("purchase_order_id", "item_code AS ordered_code")
     distance = F.levenshtein("billed_bare", "ordered_bare", MAX_DISTANCE)
     return (
-        join_hot(probes, index, ["purchase_order_id", "key"])
+        candidate_codes(billed, ordered)
         .select(*billed.columns, "ordered_code", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.digests import digest
 from tallyline.ledger import Ledger
 from tallyline.operators import matching
-from tallyline.operators.skew import SplitWindow, join_hot, running_min, running_sum
+from tallyline.operators.skew import SplitWindow, join_hot, join_in_blocks, running_min, running_sum
 from tallyline.schemas import ORDER_ITEM
 from tallyline.workspace import materialize
 
@@ -51,7 +51,7 @@ def _fitting_orders(suspects: DataFrame, ledger: Ledger) -> DataFrame:
         .groupBy("basket", "items")
         .agg(F.min(F.struct("count", "item_code"))["item_code"].alias("item_code"))
     )
-    to_check = join_hot(lines, rarest, ["item_code"]).selectExpr(
+    to_check = join_in_blocks(rarest, lines, ["item_code"]).selectExpr(
         "basket", "purchase_order_id", "size(items) AS needed", "explode(items) AS item_code"
     )
     return (
@@ -73,7 +73,7 @@ def misdirected_invoices(ledger: Ledger) -> DataFrame:
     suspects = materialize(_suspects(ledger))
     fits = materialize(_fitting_orders(suspects, ledger))
     offers = fits.select("basket", "prices", "offer").distinct()
-    questions = join_hot(suspects, offers, ["basket"]).selectExpr(
+    questions = join_in_blocks(suspects, offers, ["basket"]).selectExpr(
         "offer",
         "invoiced_at AS time",
         "invoice_id",

@@ -3,7 +3,8 @@
 The search is exact and runs on baskets, the distinct item sets, so an order placed a million times is
 searched once. It uses prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008): with items sorted rarest
 first, two similar baskets must share one of their first few. Common items such as freight therefore
-produce no candidates. Time is cut into periods, and only the same or adjacent ones meet.
+produce no candidates. Time is cut into periods, and only the same or adjacent ones meet. The pairs
+within a large group are made block by block, in many tasks.
 """
 
 from fractions import Fraction
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.digests import digest
 from tallyline.ledger import Ledger
-from tallyline.operators.skew import join_hot
+from tallyline.operators.skew import join_hot, join_in_blocks
 from tallyline.workspace import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -52,7 +53,7 @@ def _similar_baskets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _leading_items(baskets, "a", 2 * threshold / (1 + threshold))
     larger = _leading_items(baskets.withColumn("periods", adjacent), "b", threshold)
     return (
-        smaller.join(larger, ["item_code", "period"])
+        join_in_blocks(larger, smaller, ["item_code", "period"])
         .where("size_a < size_b OR size_a = size_b AND basket_a < basket_b")
         .where(_reaches("size_a", "size_b", threshold))
         .select("basket_a", "basket_b")
@@ -83,12 +84,10 @@ def similar_orders(
         columns = ["basket", "purchase_order_id", "day", "period"]
         return orders.selectExpr(*[f"{column} AS {column}_{name}" for column in columns])
 
+    seeking = join_hot(side("a"), _similar_baskets(baskets, threshold).union(repeated), ["basket_a"])
+    seeking = seeking.withColumn("period_b", F.expr("explode(array(period_a - 1, period_a, period_a + 1))"))
     return (
-        _similar_baskets(baskets, threshold)
-        .union(repeated)
-        .join(side("a"), "basket_a")
-        .withColumn("period_b", F.expr("explode(array(period_a - 1, period_a, period_a + 1))"))
-        .join(side("b"), ["basket_b", "period_b"])
+        join_in_blocks(seeking, side("b"), ["basket_b", "period_b"])
         .where("basket_a != basket_b OR purchase_order_id_a < purchase_order_id_b")
         .selectExpr(
             "least(purchase_order_id_a, purchase_order_id_b) AS order_a",

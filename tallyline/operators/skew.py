@@ -1,7 +1,7 @@
 """Joins and windows that stay parallel when one key holds a large share of all rows.
 
 A blanket order or a freight code can hold a third of the data. Aggregations cope by themselves,
-because Spark pre-aggregates in every task. Joins and windows need the two tools here.
+because Spark pre-aggregates in every task. Joins and windows need the tools here.
 """
 
 import json
@@ -17,6 +17,7 @@ BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 16
+PARTNERS_PER_BLOCK = 256
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -32,6 +33,22 @@ def join_hot(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
+def join_in_blocks(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join for keys that have many rows on both sides. `other` is read twice.
+
+    Adaptive execution sees only the input of such a join, which is small beside its output. So each key's
+    partners in `other` are cut into blocks, and its `rows` meet every block in a task of their own.
+    """
+    counts = other.groupBy(*keys).agg(F.ceil(F.count("*") / PARTNERS_PER_BLOCK).alias("_blocks"))
+    blocks = [F.expr("explode(sequence(0L, _blocks - 1))"), F.pmod(F.xxhash64(*other.columns), "_blocks")]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        join_hot(side, counts, keys).withColumn(BLOCK, block).repartition(partitions, *keys, BLOCK)
+        for side, block in zip((rows, other), blocks)
+    )
+    return left.join(right, [*keys, BLOCK]).drop(BLOCK, "_blocks")
+
+
 class Measure(NamedTuple):
     """A window function in four steps, so that it can be evaluated block by block."""
 
@@ -107,7 +124,8 @@ class SplitWindow:
         present = set(like.columns)
         coarse = [name for name in group if name in present]
         keys = like.select(*coarse, *takewhile(present.__contains__, order))
-        cuts = _sample_cuts(keys, coarse)
+        self.row_count = keys.count()
+        cuts = _sample_cuts(keys, coarse, self.row_count)
 
         self._is_hot = F.lit(bool(cuts))
         for name in coarse:
@@ -145,11 +163,11 @@ class SplitWindow:
         return measured.join(carried, block_key, "left").withColumns(combined).select(measured.columns)
 
 
-def _sample_cuts(keys: DataFrame, group: list[str]) -> list[dict]:
+def _sample_cuts(keys: DataFrame, group: list[str], row_count: int) -> list[dict]:
     """Evenly spaced keys inside the groups that fill more than a block, in order, as JSON objects."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = SAMPLES_PER_BLOCK * min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
-    sample = keys.sample(fraction=size / max(keys.count(), size), seed=0).limit(2 * size)
+    sample = keys.sample(fraction=size / max(row_count, size), seed=0).limit(2 * size)
     is_cut = " AND ".join(
         [f"i > 0 AND i % {SAMPLES_PER_BLOCK} = 0"]
         + [f"key.{name} = get(keys, i - {SAMPLES_PER_BLOCK}).{name}" for name in group]

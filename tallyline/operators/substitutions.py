@@ -29,8 +29,8 @@ TOLERANCE = Decimal("0.25")
 HEAT_SIZE = 100_000
 
 
-def _closest_pairs(entries: Iterable[tuple[bool, str, Decimal]], tolerance: Decimal) -> Iterator[tuple]:
-    """Pair (is_billed, code, amount) entries; yields ordered code, billed code and their amounts.
+def _closest_pairs(entries: Iterable[tuple[bool, str, int]], tolerance: Decimal) -> Iterator[tuple]:
+    """Pair (is_billed, code, cents) entries; yields ordered code, billed code and their amounts.
 
     Entries of one side and amount form a pile. The closest allowed pair always lies in two neighbouring
     piles, so only neighbours are queued.
@@ -40,12 +40,12 @@ def _closest_pairs(entries: Iterable[tuple[bool, str, Decimal]], tolerance: Deci
         piles[amount, is_billed].append(code)
     line = [None, *sorted(piles), None]
     above, below = dict(zip(line, line[1:])), dict(zip(line[1:], line))
-    queue = []
+    queue, (numerator, denominator) = [], tolerance.as_integer_ratio()
 
     def offer(low: tuple | None, high: tuple | None) -> None:
         if low and high and low[1] != high[1] and piles[low] and piles[high]:
             ordered, billed = (high, low) if low[1] else (low, high)
-            if (gap := high[0] - low[0]) <= ordered[0] * tolerance:
+            if (gap := high[0] - low[0]) * denominator <= ordered[0] * numerator:
                 heapq.heappush(queue, (gap, piles[ordered][-1], piles[billed][-1], ordered, billed))
 
     for low, high in above.items():
@@ -71,7 +71,7 @@ def _pair_heats(tolerance: Decimal, batches: Iterator[pa.RecordBatch]) -> Iterat
         for (order, _), rows in groupby(python_rows(batches), itemgetter(0, 1))
         for pair in _closest_pairs((row[2:] for row in rows), tolerance)
     )
-    return arrow_batches(pairs, [pa.string()] * 3 + [pa.decimal128(10, 2), pa.decimal128(18, 2)])
+    return arrow_batches(pairs, [pa.string()] * 3 + [pa.int64()] * 2)
 
 
 def _run_heats(entries: DataFrame, tolerance: Decimal) -> DataFrame:
@@ -82,7 +82,7 @@ def _run_heats(entries: DataFrame, tolerance: Decimal) -> DataFrame:
         .mapInArrow(
             partial(_pair_heats, tolerance),
             "purchase_order_id string, ordered_code string, billed_code string, "
-            f"ordered_amount {PRICE}, billed_amount {AMOUNT}",
+            "ordered_amount bigint, billed_amount bigint",
         )
     )
 
@@ -108,13 +108,8 @@ def _crowded_orders(entries: DataFrame, heat_size: int) -> DataFrame:
     return entries.groupBy("purchase_order_id").agg(heats.alias("heats")).where("heats > 1")
 
 
-def pair_leftover_lines(
-    ledger: Ledger, tolerance: Decimal = TOLERANCE, heat_size: int = HEAT_SIZE
-) -> DataFrame:
-    """Pair leftovers one to one where their amounts differ by at most `tolerance` of the ordered amount.
-
-    The smallest gap goes first; ties go to the smaller ordered code, then the smaller billed code.
-    """
+def _leftovers(ledger: Ledger, tolerance: Decimal) -> DataFrame:
+    """Unbilled lines and unordered items with their `amount` in cents, if it is near the other side's range."""
     entries = materialize(
         matching.match_lines(ledger, "full")
         .where("ordered_price IS NULL OR invoiced_price IS NULL AND ordered_price > 0")
@@ -122,12 +117,32 @@ def pair_leftover_lines(
             "purchase_order_id",
             "ordered_price IS NULL AS is_billed",
             "item_code",
-            "coalesce(invoiced_price, ordered_price) AS amount",
+            "bigint(coalesce(invoiced_price, ordered_price) * 100) AS amount",
         )
     )
-    passes = 0
+    low, high = (F.expr(f"amount {sign} if(is_billed, 0, amount * {tolerance:f})") for sign in "-+")
+    opposite = entries.groupBy("purchase_order_id", F.expr("NOT is_billed AS is_billed"))
+    ranges = opposite.agg(F.min(low).alias("lowest"), F.max(high).alias("highest"))
+    near = join_hot(entries, ranges, ["purchase_order_id", "is_billed"])
+    return materialize(near.where((low <= F.col("highest")) & (high >= F.col("lowest"))).select(entries.columns))
+
+
+def pair_leftover_lines(
+    ledger: Ledger, tolerance: Decimal = TOLERANCE, heat_size: int = HEAT_SIZE
+) -> DataFrame:
+    """Pair leftovers one to one where their amounts differ by at most `tolerance` of the ordered amount.
+
+    The smallest gap goes first; ties go to the smaller ordered code, then the smaller billed code.
+    """
+    entries, passes = _leftovers(ledger, tolerance), 0
     while not (crowded := _crowded_orders(entries, heat_size)).isEmpty():
         entries = materialize(_thin_out(entries, crowded, tolerance, seed=passes))
         passes += 1
-    pairs = _run_heats(entries.withColumn("heat", F.lit(0)), tolerance)
-    return pairs.withColumn("gap", F.abs(F.col("billed_amount") - F.col("ordered_amount")).cast(AMOUNT))
+    return _run_heats(entries.withColumn("heat", F.lit(0)), tolerance).selectExpr(
+        "purchase_order_id",
+        "ordered_code",
+        "billed_code",
+        f"CAST(ordered_amount * 0.01 AS {PRICE}) AS ordered_amount",
+        f"CAST(billed_amount * 0.01 AS {AMOUNT}) AS billed_amount",
+        f"CAST(abs(billed_amount - ordered_amount) * 0.01 AS {AMOUNT}) AS gap",
+    )

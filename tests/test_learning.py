@@ -104,6 +104,14 @@ def test_line_matcher_ignores_later_codes_and_stays_on_the_order(spark, odd_dir)
     assert all(code is None or (order, code) in ordered for _, order, code in original)
 
 
+def test_line_matcher_follows_every_clue(spark, tmp_path):
+    wordings = {"A": "hex bolt steel long", "B": "hex bolt steel long coated", "C": "zinc washer", "D": "storage pack"}
+    prices = {"A": "2.00", "B": "9.00", "C": "2.02", "D": "7.00"}
+    books = Books().order("P", *(line(code, 1, prices[code], wordings[code]) for code in wordings))
+    books.invoice("I", "P", line("?", 1, "2.01", "hex bolt steel long zinc pack"))
+    assert line_matcher.suggest_order_line(books.ledger(spark, tmp_path), SOME_DAY).first().suggested_code == "A"
+
+
 def test_models_without_history_fall_back(spark, tmp_path):
     ledger = worked_example().ledger(spark, tmp_path)
     assert bag(price_risk.predict_price_discrepancy(ledger, SOME_DAY).select("probability")) == {(0.5,): 7}

@@ -8,12 +8,13 @@ import pytest
 
 from tallyline.operators.audit_trail import report_link_gaps
 from tallyline.operators.components import connected_components
-from tallyline.operators.item_codes import mistyped_item_codes
+from tallyline.operators.item_codes import candidate_codes, mistyped_item_codes
 from tallyline.operators.similarity import similar_orders
 from tallyline.operators.substitutions import HEAT_SIZE, pair_leftover_lines
 from tallyline.sources.tables import read_ledger
 from tests.support.books import Books, line
 from tests.support.compare import bag, database, query, stated
+from tests.support.events import recording
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -71,10 +72,30 @@ def test_variant_lookup_misses_no_mistyped_code(spark, tmp_path):
     billed = {mistyped(code) for code in codes * 3}
     books = Books().order("P", *(line(code, 1, "1") for code in codes))
     data_dir = books.invoice("I", "P", *(line(code, 1, "1") for code in billed)).save(tmp_path)
-    found = mistyped_item_codes(read_ledger(spark, data_dir), direct_codes=0)
+    found = mistyped_item_codes(read_ledger(spark, data_dir))
     assert bag(found) == stated(data_dir, "mistyped_item_codes")
 
 
+def test_candidates_for_codes_with_a_shared_ending_grow_linearly(spark):
+    def candidates(count):
+        heads = spark.range(count).selectExpr("'P' AS purchase_order_id", "left(md5(string(id)), 8) AS head")
+        ordered = heads.selectExpr("purchase_order_id", "head || '-STANDARD-PACK' AS ordered_code")
+        billed = heads.selectExpr("purchase_order_id", "head || 'X-STANDARD-PACK' AS billed_code")
+        return candidate_codes(billed, ordered).count()
+
+    assert candidates(800) < 4.2 * candidates(200) < 30_000
+
+
+def test_the_pairs_of_one_repeated_basket_are_made_by_many_tasks(spark, tmp_path):
+    books = Books()
+    for number in range(2_000):
+        books.order(f"P{number}", *(line(item, 1, "1") for item in "ABCD"))
+    pairs = similar_orders(books.ledger(spark, tmp_path))
+    with recording(spark, tmp_path) as work:
+        assert pairs.count() == 2_000 * 1_999 // 2
+    assert max(work.rows_per_task(lambda node: "Join" in node["nodeName"])) < 0.6 * 2_000 * 1_999 // 2
+
+
 def test_no_similar_order_is_missed_at_any_size(spark, tmp_path):
     books, chance = Books(), random.Random(5)
     for family in range(40):
