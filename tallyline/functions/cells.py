@@ -10,9 +10,19 @@ _ORDINARY = r"\\A-?[0-9]{1,12}(\\.[0-9]{1,2})?\\z"
 # Groups: sign, digits before the point, digits after it, exponent.
 _NUMBER = r"\\A *+([+-]?)(?=\\.?[0-9])([0-9]*+)\\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\\z"
 
-# Ordinary numbers are cast directly. Any other is reduced to its significant digits and the number of
-# decimal places that they need, which is negative for trailing zeros. Each `transform` over a
-# one-element array only names an intermediate value.
+# A number as its significant digits and the decimal places that they need, which are negative for trailing
+# zeros. Each `transform` over a one-element array only names an intermediate value.
+_EXACT = """
+CASE WHEN {text} RLIKE '{number}' THEN transform(
+  array(trim(TRAILING '0' FROM regexp_replace({text}, '{number}', '$2$3'))),
+  kept -> named_struct(
+    'sign', if(kept = '', 0, if(regexp_extract({text}, '{number}', 1) = '-', -1, 1)),
+    'digits', trim(LEADING '0' FROM kept),
+    'places', if(kept = '', 0, length(kept) - length(regexp_extract({text}, '{number}', 2))
+                 - coalesce(try_cast(regexp_extract({text}, '{number}', 4) AS DOUBLE), 0))))[0]
+END
+"""
+# Ordinary numbers are cast directly, and any other goes through its exact form.
 _PARSE = """
 CASE
   WHEN {text} IS NULL THEN NULL
@@ -20,20 +30,11 @@ CASE
     'whole', CAST({text} AS DECIMAL(14,2)) = CAST({text} AS DECIMAL(14,0)),
     'cents', true,
     'value', CAST({text} AS DECIMAL(14,2)))
-  WHEN {text} RLIKE '{number}' THEN transform(
-    transform(
-      array(trim(TRAILING '0' FROM regexp_replace({text}, '{number}', '$2$3'))),
-      kept -> named_struct(
-        'digits', trim(LEADING '0' FROM kept),
-        'places', if(kept = '', 0, length(kept) - length(regexp_extract({text}, '{number}', 2))
-                     - coalesce(try_cast(regexp_extract({text}, '{number}', 4) AS DOUBLE), 0)))),
-    n -> named_struct(
-      'whole', n.places <= 0,
-      'cents', n.places <= 2,
-      'value', CASE WHEN n.places <= 2 AND length(n.digits) - n.places <= 12 THEN CAST(
-        concat(regexp_extract({text}, '{number}', 1), '0', n.digits, 'E', CAST(-n.places AS INT))
-        AS DECIMAL(14,2)) END))[0]
-  ELSE named_struct('whole', NULL, 'cents', NULL, 'value', NULL)
+  ELSE transform(array({exact}), n -> named_struct(
+    'whole', n.places <= 0,
+    'cents', n.places <= 2,
+    'value', CASE WHEN n.places <= 2 AND length(n.digits) - n.places <= 12 THEN CAST(
+      concat(if(n.sign < 0, '-0', '0'), n.digits, 'E', CAST(-n.places AS INT)) AS DECIMAL(14,2)) END))[0]
 END
 """
 
@@ -49,7 +50,36 @@ def parse_number(column: str) -> Column:
     `whole` and `cents` say whether the number is an integer, or a multiple of 0.01, whatever its size.
     Both are null if the text is no number. `value` is exact, and is given for whole cents below 10^12.
     """
-    return F.expr(_PARSE.format(text=f"`{column}`", ordinary=_ORDINARY, number=_NUMBER))
+    exact = _EXACT.format(text=f"`{column}`", number=_NUMBER)
+    return F.expr(_PARSE.format(text=f"`{column}`", ordinary=_ORDINARY, exact=exact))
+
+
+def exact_number(column: str) -> Column:
+    """A text column as `struct<sign, digits, places>`, at any size and precision; null if it is no number."""
+    return F.expr(_EXACT.format(text=f"`{column}`", number=_NUMBER))
+
+
+def lies_within(number: str, lowest: str, highest: str) -> Column:
+    """Whether an `exact_number` is within a negative and a positive limit, which must not end in 0."""
+
+    def no_larger(limit: str) -> str:
+        whole, _, fraction = limit.lstrip("-").partition(".")
+        magnitude = f"length({number}.digits) - {number}.places"
+        return f"if({magnitude} = {len(whole)}, {number}.digits <= '{whole}{fraction}', {magnitude} < {len(whole)})"
+
+    return F.expr(f"if({number}.sign < 0, {no_larger(lowest)}, {no_larger(highest)})")
+
+
+def is_product(a: str, b: str, product: str) -> Column:
+    """Whether two `exact_number` columns multiply to a third. Null if that takes more than 38 digits."""
+    factors = ", ".join(f"try_cast('0' || {number}.digits AS DECIMAL(38,0))" for number in (a, b))
+    digits = f"string(try_multiply({factors}))"
+    magnitude = f"length({digits}) - {a}.places - {b}.places"
+    return F.expr(
+        f"""{a}.sign * {b}.sign = {product}.sign AND ({product}.sign = 0
+            OR trim(TRAILING '0' FROM {digits}) = {product}.digits
+            AND {magnitude} = length({product}.digits) - {product}.places)"""
+    )
 
 
 def fits_integer(number: str) -> Column:

@@ -7,7 +7,7 @@ their number arguments name columns made by `cells.parse_number`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyline.functions.cells import fits_integer, fits_price
+from tallyline.functions.cells import fits_integer, fits_price, is_product, lies_within
 from tallyline.functions.text import first_label, text_array
 from tallyline.schemas import HEADERS, NAME_PREFIXES
 
@@ -37,6 +37,11 @@ def all_rows(test: Column) -> Column:
     return F.bool_and(F.coalesce(test, F.lit(False)))
 
 
+def all_judged_rows(test: Column) -> Column:
+    """False if any row fails the test, else null if it is null for any, else true."""
+    return F.when(~F.bool_and(test), False).when(F.bool_and(test.isNotNull()), True)
+
+
 def is_constant(column: str) -> Column:
     """All rows hold the same value, and none is blank."""
     return F.expr(f"count({column}) = count(*) AND min({column}) = max({column})")
@@ -63,7 +68,7 @@ def has_two_decimals(number: str) -> Column:
 
 
 def in_range(quantity: str, unit_price: str, total_price: str) -> Column:
-    """The store's types can hold all quantities and prices exactly."""
+    """The store's types can hold all quantities and prices exactly. Presumes whole units and cents."""
     return all_rows(fits_integer(quantity) & fits_price(unit_price) & fits_price(total_price))
 
 
@@ -75,6 +80,16 @@ def total_matches(
 
 
 def line_totals_match(quantity: str, unit_price: str, total_price: str) -> Column:
-    """Every row's total is right. Decimals keep 3 x 1.10 = 3.30 true, which binary floats would not."""
-    exact = total_matches(f"{quantity}.value", f"{unit_price}.value", f"{total_price}.value")
-    return in_range(quantity, unit_price, total_price) & all_rows(exact)
+    """Every total is right, given `in_range`. Decimals keep 3 x 1.10 = 3.30 true, unlike binary floats."""
+    return all_rows(total_matches(f"{quantity}.value", f"{unit_price}.value", f"{total_price}.value"))
+
+
+def exactly_in_range(quantity: str, unit_price: str, total_price: str) -> Column:
+    """Like `in_range` for columns of `cells.exact_number`, presuming nothing: 1.5 is within the limits."""
+    prices = [lies_within(price, "-99999999.99", "99999999.99") for price in (unit_price, total_price)]
+    return all_judged_rows(lies_within(quantity, "-2147483648", "2147483647") & prices[0] & prices[1])
+
+
+def exact_totals_match(quantity: str, unit_price: str, total_price: str) -> Column:
+    """Like `line_totals_match` for columns of `cells.exact_number`, presuming nothing: 2 x 1.005 = 2.01."""
+    return all_judged_rows(is_product(quantity, unit_price, total_price))

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions import checks
-from tallyline.functions.cells import cell, fits_integer, fits_price, parse_number
+from tallyline.functions.cells import cell, exact_number, fits_integer, fits_price, parse_number
 from tallyline.functions.money import PRICE, or_zero, total
 from tallyline.functions.text import first_label, text_array
 from tallyline.schemas import HEADERS, INVOICE, ORDER
 from tallyline.sources.tables import Sheets
+from tallyline.workspace import materialize
 
 # The rules on a sheet's rows, in the order in which they are applied: rejection reason and check.
 ROW_RULES = {
@@ -28,7 +29,7 @@ ROW_RULES = {
     "MISSING_VALUE": "values_present",
 }
 
-_NUMBERS = ["po_line", "quantity", "unit_price", "total_price"]
+_AMOUNTS = ["quantity", "unit_price", "total_price"]
 
 
 def _in_sheet_order() -> WindowSpec:
@@ -58,30 +59,55 @@ def named_cells(sheets: Sheets) -> DataFrame:
     )
 
 
+def _parsed(cells: DataFrame) -> DataFrame:
+    numbered = cells.withColumn("position", F.row_number().over(_in_sheet_order()))
+    return numbered.withColumns({column: parse_number(column) for column in ("po_line", *_AMOUNTS)})
+
+
 def parsed_rows(sheets: Sheets) -> DataFrame:
     """`named_cells` with the numbers parsed, and with each row's `position` in its sheet, from 1."""
-    numbered = named_cells(sheets).withColumn("position", F.row_number().over(_in_sheet_order()))
-    return numbered.withColumns({column: parse_number(column) for column in _NUMBERS})
+    return _parsed(named_cells(sheets))
 
 
-def document_checks(sheets: Sheets) -> DataFrame:
-    """One row per sheet that has rows: each row rule's result, and the first broken one as `reason`."""
+def _rules() -> dict[str, Column]:
+    """Aggregates over a sheet's `parsed_rows`. Each is right if the rules before it hold."""
     is_order = F.col("kind") == ORDER
-    checked = parsed_rows(sheets).groupBy("file_name", "kind").agg(
+    return {
+        "one_invoice_number": is_order | checks.is_constant("document_id"),
+        "one_po_number": checks.is_constant("purchase_order_id"),
+        "lines_in_sequence": ~is_order | checks.is_line_sequence("po_line", "position"),
+        "items_unique": checks.is_unique("item_code"),
+        "quantities_whole": checks.is_integer("quantity"),
+        "unit_prices_in_cents": checks.has_two_decimals("unit_price"),
+        "totals_in_cents": checks.has_two_decimals("total_price"),
+        "values_in_range": checks.in_range(*_AMOUNTS),
+        "totals_match": checks.line_totals_match(*_AMOUNTS),
+        "values_present": checks.all_rows(F.isnotnull("item_code") & F.isnotnull("description")),
+    }
+
+
+def document_checks(sheets: Sheets) -> DataFrame:
+    """The result of every row rule, judged by itself, for each order and invoice sheet that has rows.
+
+    The rules on range and totals are null where no row breaks them but some cell is blank or no number.
+    """
+    exact = {f"exact_{column}": exact_number(column) for column in _AMOUNTS}
+    rules = _rules() | {
+        "values_in_range": checks.exactly_in_range(*exact),
+        "totals_match": checks.exact_totals_match(*exact),
+    }
+    rows = _parsed(named_cells(sheets).where("kind IS NOT NULL").withColumns(exact))
+    return rows.groupBy("file_name", "kind").agg(*[rule.alias(name) for name, rule in rules.items()])
+
+
+def _first_faults(parsed: DataFrame) -> DataFrame:
+    """One row per sheet that has rows: its numbers, its total, and the first broken rule as `reason`."""
+    checked = parsed.groupBy("file_name", "kind").agg(
         F.count("*").alias("line_count"),
         F.min("document_id").alias("document_id"),
         F.min("purchase_order_id").alias("purchase_order_id"),
         total(F.col("total_price.value").try_cast(PRICE)).alias("total_amount"),
-        (is_order | checks.is_constant("document_id")).alias("one_invoice_number"),
-        checks.is_constant("purchase_order_id").alias("one_po_number"),
-        (~is_order | checks.is_line_sequence("po_line", "position")).alias("lines_in_sequence"),
-        checks.is_unique("item_code").alias("items_unique"),
-        checks.is_integer("quantity").alias("quantities_whole"),
-        checks.has_two_decimals("unit_price").alias("unit_prices_in_cents"),
-        checks.has_two_decimals("total_price").alias("totals_in_cents"),
-        checks.in_range("quantity", "unit_price", "total_price").alias("values_in_range"),
-        checks.line_totals_match("quantity", "unit_price", "total_price").alias("totals_match"),
-        checks.all_rows(F.isnotnull("item_code") & F.isnotnull("description")).alias("values_present"),
+        *[rule.alias(name) for name, rule in _rules().items()],
     )
     broken = {reason: ~F.col(check) for reason, check in ROW_RULES.items()}
     return checked.withColumn("reason", first_label(broken))
@@ -94,7 +120,7 @@ def of_kind(sheets: Sheets, kind: str) -> Sheets:
 
 def validate(sheets: Sheets, kind: str) -> DataFrame:
     """The first row rule that each sheet of one kind breaks, null if none."""
-    return document_checks(of_kind(sheets, kind)).select("file_name", "line_count", "reason")
+    return _first_faults(parsed_rows(of_kind(sheets, kind))).select("file_name", "line_count", "reason")
 
 
 def assess_files(sheets: Sheets) -> DataFrame:
@@ -102,7 +128,11 @@ def assess_files(sheets: Sheets) -> DataFrame:
 
     A file without a reason is a valid document, and only then are its numbers and total given.
     """
-    checked = sheets.files.join(document_checks(sheets).drop("kind"), "file_name", "left")
+    return _assessed(sheets.files, parsed_rows(sheets))
+
+
+def _assessed(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    checked = files.join(_first_faults(parsed).drop("kind"), "file_name", "left")
     file_fault = first_label(
         {
             "UNREADABLE": F.isnull("header"),
@@ -130,7 +160,17 @@ def assess_files(sheets: Sheets) -> DataFrame:
 
 def typed_lines(sheets: Sheets) -> DataFrame:
     """Sheet rows in the store's types. Exact for valid documents, and meaningless for any other."""
-    return parsed_rows(sheets).selectExpr(
+    return _typed(parsed_rows(sheets))
+
+
+def files_and_lines(sheets: Sheets) -> tuple[DataFrame, DataFrame]:
+    """`assess_files` and `typed_lines`, from one reading and parsing of the rows."""
+    parsed = materialize(parsed_rows(sheets))
+    return _assessed(sheets.files, parsed), _typed(parsed)
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    return parsed.selectExpr(
         "file_name",
         "kind",
         "document_id",

@@ -7,7 +7,13 @@ SELECT file_name, kind,
        bool_and((numbers[5] % 1 = 0) IS TRUE) AS quantities_whole,
        bool_and((numbers[6] % 0.01 = 0) IS TRUE) AS unit_prices_in_cents,
        bool_and((numbers[7] % 0.01 = 0) IS TRUE) AS totals_in_cents,
-       bool_and(quantity IS NOT NULL AND unit_price IS NOT NULL AND total_price IS NOT NULL) AS values_in_range,
-       bool_and((quantity::DECIMAL(28,0) * unit_price = total_price) IS TRUE) AS totals_match,
+       CASE WHEN NOT bool_and(in_range) THEN false WHEN count(in_range) = count(*) THEN true END AS values_in_range,
+       CASE WHEN NOT bool_and(adds_up) THEN false WHEN count(adds_up) = count(*) THEN true END AS totals_match,
        bool_and(item_code IS NOT NULL AND description IS NOT NULL) AS values_present
-FROM sheet_line GROUP BY file_name, kind
+FROM (
+  SELECT *, numbers[5] BETWEEN -2147483648 AND 2147483647
+            AND abs(numbers[6]) <= 99999999.99 AND abs(numbers[7]) <= 99999999.99 AS in_range,
+         (numbers[5] * 1000000)::HUGEINT * (numbers[6] * 1000000)::HUGEINT
+           = (numbers[7] * 1000000)::HUGEINT * 1000000 AS adds_up
+  FROM sheet_line
+) GROUP BY file_name, kind

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyline.functions.cells import parse_number
-from tallyline.operators import admission
+from tallyline.operators import admission, validation
 from tallyline.schemas import HEADERS, ORDER
 from tallyline.sources.tables import read_ledger, read_sheets
 from tests.support.books import Books, invoice_sheet, line, order_sheet
@@ -69,6 +69,42 @@ def test_sheet_gets_its_first_reason(reasons, name):
     assert reasons[f"Invoice {name}"] == CASES[name][1]
 
 
+ONE_RULE_EACH = [
+    ("one_invoice_number", [*invoice_sheet("1", "A", BOLT), ["2", "A", *NUT]]),
+    ("one_po_number", [*order_sheet("A", BOLT), ["B", 2, *NUT]]),
+    ("lines_in_sequence", [*order_sheet("A", BOLT), ["A", 3, *NUT]]),
+    ("items_unique", order_sheet("A", BOLT, BOLT)),
+    ("quantities_whole", one_line("A", "1.5", "2.00", "3.00")),
+    ("quantities_whole", one_line("A", "-2147483647.5", "0.02", "-42949672.95")),
+    ("unit_prices_in_cents", one_line("A", 2, "1.005", "2.01")),
+    ("values_in_range", one_line("A", 2**31, 0, 0)),
+    ("values_in_range", one_line("A", -5, "2e400", "-1e401")),
+    ("values_in_range", one_line("A", 1, "100000000", "1E8")),
+    ("totals_match", one_line("A", 1, 2, 3)),
+    ("totals_match", one_line("A", 1, 2, 20)),
+    ("totals_match", one_line("A", -1, 2, 2)),
+    ("values_present", order_sheet("A", line("BOLT", 1, "1", ""))),
+    # Whole units at whole cents make whole cents, so this rule cannot break alone.
+    ("totals_in_cents totals_match", one_line("A", 1, 1, "1.001")),
+    ("totals_in_cents unit_prices_in_cents", one_line("A", 1, "1.001", "1.001")),
+]
+
+
+def test_each_rule_is_judged_by_itself(spark, tmp_path):
+    books = Books().sheet("word", one_line("A", "ten", 1, 10))
+    books.sheet("word and wrong", [*one_line("A", "ten", 1, 10), ["A", 2, "NUT", "nut", 1, "1e9", 3]])
+    for number, (_, rows) in enumerate(ONE_RULE_EACH):
+        books.sheet(str(number), rows)
+    checked = validation.document_checks(read_sheets(spark, books.save(tmp_path))).drop("kind").collect()
+    found = {
+        row.file_name: {rule: row[rule] for rule in validation.ROW_RULES.values() if not row[rule]}
+        for row in checked
+    }
+    assert found.pop("word") == {"quantities_whole": False, "values_in_range": None, "totals_match": None}
+    assert list(found.pop("word and wrong").values()) == [False] * 3
+    assert found == {str(i): dict.fromkeys(rules.split(), False) for i, (rules, _) in enumerate(ONE_RULE_EACH)}
+
+
 def parsed_exactly(text):
     if not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
         return None, None, None
