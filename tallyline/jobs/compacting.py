@@ -1,23 +1,14 @@
 """Rewriting tables that many small runs have scattered over many folders."""
 
+from tallyline.schemas import LOOKUP_COLUMNS
 from tallyline.sources.store import Replace, Store
 
-# The column by which each large table is looked up. Sorting on it lets scans skip by Parquet statistics.
-SORT_COLUMNS = {
-    "purchase_order": ["id"],
-    "purchase_order_line_item": ["purchase_order_id", "id"],
-    "invoice": ["purchase_order_id", "id"],
-    "invoice_line_item": ["invoice_id", "id"],
-    "report": ["purchase_order_id", "id"],
-    "report_invoice": ["report_id", "id"],
-}
-
 
 def compact(store: Store, max_folders: int = 32) -> Store:
-    """Rewrite each table of more than `max_folders` folders as one, and commit. No row changes."""
+    """Rewrite each table of more than `max_folders` folders as one sorted whole, and commit."""
     changes = {}
     for name, table in store.tables.items():
         if len(table.folders) + len(table.patches) > max_folders:
             rows = store.read(name)
-            changes[name] = Replace(rows.orderBy(SORT_COLUMNS[name]) if name in SORT_COLUMNS else rows)
+            changes[name] = Replace(rows.orderBy(LOOKUP_COLUMNS[name]) if name in LOOKUP_COLUMNS else rows)
     return store.write(**changes).commit() if changes else store

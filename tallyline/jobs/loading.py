@@ -12,7 +12,7 @@ from tallyline.jobs.ids import reserve_ids
 from tallyline.ledger import Ledger
 from tallyline.operators import integrity
 from tallyline.schemas import GENERATIONS, LEDGER_SCHEMAS, LINE_TABLES, ForeignKey
-from tallyline.sources.store import Replace, Store
+from tallyline.sources.store import Replace, Store, Upsert
 from tallyline.sources.tables import table_path
 from tallyline.workspace import concurrently, discarding_intermediates, materialize, materialize_all
 
@@ -35,23 +35,20 @@ def link_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGER
 def adopt_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGER_SCHEMAS)) -> Store:
     """Like `link_tables`, for a store that will take new documents.
 
-    A new document would inherit any stray lines that carry its number. So a line table with lines whose
-    header is missing is copied without them. They are found on the key column alone.
+    A new document would inherit any stray lines that carry its number. So the ids of the lines whose header
+    is missing are recorded as removed. They are found on the key columns alone, and no line is copied.
     """
     if store.version:
         return store
     store = _linked(store, data_dir, names)
 
-    def without_strays(key: ForeignKey) -> Replace | None:
-        lines, headers = store.read(key.child), store.read(key.parent).selectExpr(f"id AS {key.column}")
-        missing = materialize(lines.select(key.column).distinct().join(headers, key.column, "left_anti"))
-        if missing.isEmpty():
-            return None
-        return Replace(lines.join(missing, key.column, "left_anti").select(lines.columns))
+    def without_strays(key: ForeignKey) -> Upsert | None:
+        strays = materialize(integrity.orphans(store.ledger, key).select("id"))
+        return None if strays.isEmpty() else Upsert(store.read(key.child).limit(0), ["id"], removed=strays)
 
     keys = [key for key in LINE_TABLES.values() if key.child in store.tables]
-    copies = concurrently(store.spark, *[partial(without_strays, key) for key in keys])
-    return store.write(**{key.child: copy for key, copy in zip(keys, copies) if copy}).commit()
+    removals = concurrently(store.spark, *[partial(without_strays, key) for key in keys])
+    return store.write(**{key.child: removal for key, removal in zip(keys, removals) if removal}).commit()
 
 
 @discarding_intermediates()

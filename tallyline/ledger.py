@@ -10,20 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import moment
+from tallyline.operators.lookup import KeyRanges, look_up
 from tallyline.operators.skew import join_hot
 from tallyline.schemas import INVOICE, ORDER
-from tallyline.workspace import materialize_all
+from tallyline.workspace import materialize, materialize_all
+
+Reader = Callable[[str], DataFrame]
 
 
 class Ledger:
     """One state of the six tables. A table is opened when first used, so the others need not exist.
 
     `ledger[name]` is a table as stored. The properties rename ids and times so that tables join by
-    column name.
+    column name. `on_record` reads a table together with any rows that are marked as deleted.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], **tables: DataFrame):
+    def __init__(self, read: Reader, on_record: Reader | None = None, **tables: DataFrame):
         self._read = read
+        self.on_record = on_record or self.__getitem__
         self._tables = tables
 
     @classmethod
@@ -104,18 +108,28 @@ class Ledger:
 
         return Ledger(read)
 
+    def stored_orders(self, orders: DataFrame | list[str]) -> DataFrame:
+        """The rows of `orders` for some ids, read without a scan of the whole table if they are few."""
+        if isinstance(orders, list):
+            return self.for_orders(orders).orders
+        return look_up(self.orders, orders, "purchase_order_id")
+
     def prepared_for_reports(self, orders: DataFrame | list[str] | None = None) -> Ledger:
         """The stored orders, or some of them, with their lines joined and written once to feed six sheets.
 
-        The lines lose their ids and times, which no sheet shows.
+        The lines lose their ids and times, which no sheet shows. For a few orders, only the stretches of
+        the tables that can hold their rows are read.
         """
-        ledger = Ledger.of(purchase_order=(self if orders is None else self.for_orders(orders))[ORDER])
-        order_lines, invoices = (
-            join_hot(rows, ledger.orders, ["purchase_order_id"], "left_semi")
-            for rows in (self.order_lines, self.invoices)
-        )
-        unshown = ["id", "created_at", "updated_at", "invoiced_at"]
-        ledger.order_lines, ledger.billed_lines = materialize_all(
-            order_lines.drop(*unshown), self.invoice_lines.join(invoices, "invoice_id").drop(*unshown)
+        unshown, order = ["id", "created_at", "updated_at", "invoiced_at"], ["purchase_order_id"]
+        ledger = Ledger.of()
+        ledger.orders = self.orders if orders is None else materialize(self.stored_orders(orders))
+        near = KeyRanges(ledger.orders, *order).cover()
+        ledger.order_lines, invoices = materialize_all(
+            *[
+                join_hot(rows.where(near), ledger.orders, order, "left_semi").drop(*unshown)
+                for rows in (self.order_lines, self.invoices)
+            ]
         )
+        lines = self.invoice_lines.where(KeyRanges(invoices, "invoice_id").cover())
+        ledger.billed_lines = materialize(lines.join(invoices, "invoice_id").drop(*unshown))
         return ledger

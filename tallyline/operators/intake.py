@@ -1,24 +1,26 @@
 """Diagnostics for the people who watch the inbox: what came, what was refused, and what can be done."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import checks, digests
 from tallyline.functions.money import AMOUNT, total
 from tallyline.functions.text import first_label, folded
+from tallyline.functions.times import days_between
 from tallyline.ledger import Ledger
-from tallyline.operators.admission import DOCUMENT, DUPLICATE_DOCUMENT, UNKNOWN_PO, accepted
+from tallyline.operators.admission import DOCUMENT, DUPLICATE_DOCUMENT, UNKNOWN_PO, accepted, stored_documents
 from tallyline.operators.corrections import stored_lines
 from tallyline.operators.skew import join_hot
 from tallyline.schemas import HEADERS, INVOICE, LINE_VALUES, ORDER
-from tallyline.sources.inbox import decode
+from tallyline.sources.inbox import decode, outlines, readable_rows
 from tallyline.workspace import materialize
 
 
 def scan_inbox(files: DataFrame) -> DataFrame:
     """One row per inbox file: its size, whether it can be read, its header, row count and kind."""
-    headers = decode(files).where("row_idx = 0").withColumnRenamed("cells", "header")
-    return headers.select(
+    return decode(files, sheet_rows=False).select(
         "file_name",
         "size_bytes",
         checks.valid_file_name().alias("name_ok"),
@@ -31,27 +33,24 @@ def scan_inbox(files: DataFrame) -> DataFrame:
 
 def sheet_cells(decoded: DataFrame) -> DataFrame:
     """One row per non-blank cell of the rows of `inbox.decode`. The header is row 0, and column A is 1."""
-    return (
-        decoded.selectExpr("file_name", "row_idx", "posexplode(cells) AS (position, cell_text)")
-        .where("cell_text IS NOT NULL")
-        .selectExpr("file_name", "row_idx", "position + 1 AS col_idx", "cell_text")
-    )
+    cells = "explode(cells) AS (col_idx, cell_text)"
+    return readable_rows(decoded).selectExpr("file_name", "row_idx", cells)
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
     """The files among the rows of `inbox.decode` that are no readable workbook."""
-    return decoded.where("cells IS NULL").drop("row_count", "row_idx", "cells")
+    return outlines(decoded).where("row_count IS NULL").drop("row_count", "header")
 
 
 def same_data_workbooks(files: DataFrame) -> DataFrame:
     """Group the files of an inbox table by their cells, since saving a workbook again changes its bytes."""
     fingerprints = materialize(
         decode(files.withColumn("bytes_digest", F.sha2("content", 256)))
-        .where("size(array_compact(cells)) > 0")
         .withColumn("row_digest", digests.digest("row_idx", "cells"))
         .withColumns(digests.limbs("row_digest"))
         .groupBy("file_name", "arrived_at", "bytes_digest")
-        .agg(digests.group_fingerprint().alias("fingerprint"))
+        .agg(digests.group_fingerprint().alias("fingerprint"), F.max(F.size("header")).alias("width"))
+        .where("width > 0")
     )
     originals = fingerprints.groupBy("fingerprint").agg(
         F.min(F.struct("arrived_at", "file_name", "bytes_digest")).alias("first"),
@@ -157,6 +156,57 @@ def waiting_invoices(verdicts: DataFrame, rows: DataFrame, ledger: Ledger) -> Da
     )
 
 
+def rejected_file_followup(verdicts: DataFrame, rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """What became of the document in each faulty file, so that only those that never got in are chased.
+
+    `rows` are the inbox's `validation.named_cells`. A faulty file is taken to be the document that most of its
+    rows name. Its `state` is UNIDENTIFIED, ALREADY_STORED, REPLACED by an accepted file, WAITING as a sound
+    invoice for its order, or else OUTSTANDING. `failed_attempts` counts the faulty files of that document.
+    """
+    verdicts = materialize(verdicts)
+    faulty = verdicts.where(~F.col("reason").isin(UNKNOWN_PO, DUPLICATE_DOCUMENT))
+    numbers = (
+        rows.dropna(subset=DOCUMENT)
+        .join(faulty, "file_name", "left_semi")
+        .groupBy("file_name", "document_id")
+        .count()
+        .groupBy("file_name")
+        .agg(F.expr("min(struct(-count, document_id)).document_id AS document_id"))
+    )
+    files = materialize(faulty.select("file_name", "kind", "reason", "arrived_at").join(numbers, "file_name", "left"))
+    stored = stored_documents(files.withColumn("purchase_order_id", F.col("document_id")), ledger)
+    evidence = [
+        files.selectExpr(*DOCUMENT, "true AS failed"),
+        verdicts.selectExpr(
+            *DOCUMENT,
+            f"reason = '{UNKNOWN_PO}' AS waiting",
+            "if(reason IS NULL, struct(file_name, arrived_at), NULL) AS kept",
+        ),
+        stored.selectExpr(*DOCUMENT, "true AS stored"),
+    ]
+    fates = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence)
+        .groupBy(DOCUMENT)
+        .agg(F.count("failed").alias("failed_attempts"), *[F.max(c).alias(c) for c in ("waiting", "kept", "stored")])
+    )
+    states = {
+        "UNIDENTIFIED": F.isnull("document_id"),
+        "ALREADY_STORED": F.col("stored"),
+        "REPLACED": F.isnotnull("kept"),
+        "WAITING": F.col("waiting"),
+    }
+    return join_hot(files, fates, DOCUMENT, "left").select(
+        "file_name",
+        "kind",
+        "reason",
+        "document_id",
+        first_label(states, otherwise="OUTSTANDING").alias("state"),
+        F.col("kept.file_name").alias("accepted_file"),
+        days_between("arrived_at", "kept.arrived_at").alias("delay_days"),
+        "failed_attempts",
+    )
+
+
 def _kept_documents(verdicts: DataFrame, lines: DataFrame, ledger: Ledger) -> tuple[DataFrame, DataFrame]:
     """The lines and the totals of each document that a refused duplicate lost to, stored or just accepted."""
     kept = verdicts.where(F.col("reason") == DUPLICATE_DOCUMENT).select(*DOCUMENT, "kept_file").distinct()

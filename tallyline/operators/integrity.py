@@ -12,11 +12,11 @@ from tallyline.functions.text import first_label, text_array
 from tallyline.ledger import Ledger
 from tallyline.operators.skew import join_hot
 from tallyline.operators.validation import named_cells
-from tallyline.schemas import FOREIGN_KEYS, INVOICE, ORDER, ForeignKey, parents_of
+from tallyline.schemas import FOREIGN_KEYS, INVOICE, ORDER, UNIQUE_KEYS, ForeignKey, parents_of
 from tallyline.sources.tables import Sheets
 
 # Why a row cannot be loaded, the weightiest first.
-REFUSALS = ["ORPHAN", "PARENT_REFUSED", "BAD_LINE"]
+REFUSALS = ["ORPHAN", "PARENT_REFUSED", "BAD_LINE", "REPEATED_KEY"]
 
 
 def children_of(parents: DataFrame, children: DataFrame, key: ForeignKey, how: str) -> DataFrame:
@@ -43,10 +43,9 @@ def orphan_rows(ledger: Ledger) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _repeated_line_numbers(lines: DataFrame) -> DataFrame:
-    number = ["purchase_order_id", "purchase_order_line_number"]
-    repeats = lines.groupBy(number).agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    return join_hot(lines, repeats, number).where("id > first_id")
+def repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The values of a key that several rows share, with the `first_id` among them."""
+    return rows.groupBy(key).agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
 
 
 def refused_rows(ledger: Ledger, name: str, refused: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,8 +58,9 @@ def refused_rows(ledger: Ledger, name: str, refused: Mapping[str, DataFrame]) ->
             found.append(("PARENT_REFUSED", children_of(refused[key.parent], rows, key, "left_semi")))
     if "total_price" in rows.columns:
         found.append(("BAD_LINE", rows.where(~total_matches())))
-    if "purchase_order_line_number" in rows.columns:
-        found.append(("BAD_LINE", _repeated_line_numbers(rows)))
+    for key in UNIQUE_KEYS.get(name, ()):
+        repeats = join_hot(rows, repeated_keys(rows, key), key).where("id > first_id")
+        found.append(("BAD_LINE" if "purchase_order_line_number" in key else "REPEATED_KEY", repeats))
     ranked = [frame.select("id", F.lit(REFUSALS.index(outcome)).alias("rank")) for outcome, frame in found]
     weightiest = F.get(text_array(REFUSALS), F.min("rank"))
     return reduce(DataFrame.union, ranked).groupBy("id").agg(weightiest.alias("outcome"))

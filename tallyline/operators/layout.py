@@ -10,7 +10,7 @@ from string import ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import digests
@@ -19,7 +19,7 @@ from tallyline.functions.money import AMOUNT
 from tallyline.functions.text import text_array
 from tallyline.ledger import Ledger
 from tallyline.operators import reports
-from tallyline.operators.skew import BLOCK, SplitWindow
+from tallyline.operators.skew import BLOCK, SplitWindow, join_hot
 from tallyline.schemas import LINE_VALUES
 from tallyline.tasks import arrow_batches, python_rows
 from tallyline.workspace import materialize
@@ -176,12 +176,22 @@ def report_cells(ledger: Ledger, orders: DataFrame | list[str] | None = None) ->
     return materialize(reduce(DataFrame.union, [rows_of(i, sheet) for i, sheet in enumerate(SHEETS, 1)]))
 
 
+def shown_summaries(cells: DataFrame) -> DataFrame:
+    """The Summary sheets among `report_cells`, typed again as `reports.order_summary` gives them."""
+    types = zip(SUMMARY.labels, [AMOUNT, AMOUNT, AMOUNT, "bigint"])
+    figures = [f"CAST(cells[{index}] AS {kind}) AS {name}" for index, (name, kind) in enumerate(types)]
+    return cells.where("sheet_position = 1").selectExpr("purchase_order_id", *figures)
+
+
 def with_row_limbs(rows: DataFrame) -> DataFrame:
     """Add the `digests.limbs` of each row's `cells`, be they about to be written or read back from a file.
 
-    Numbers count by the value that a spreadsheet holds, so 3.3 equals 3.30 after a file is saved again.
+    Numbers count by their exact value, so 3.3 equals 3.30. A spreadsheet program saves 3.3 again as
+    3.3000000000000003, so a number within that noise of whole cents counts as those cents.
     """
-    held = "if(length({cell}) > 15, string(try_cast(try_cast({cell} AS DOUBLE) AS DECIMAL(38,18))), {cell})"
+    exact = "try_cast({cell} AS DECIMAL(37,18))"
+    is_noisy = f"double(abs({exact} - round({exact}, 2))) < 1E-15 * double(abs({exact}))"
+    held = f"if(length({{cell}}) > 15 AND {is_noisy}, string(round({exact}, 2)), {{cell}})"
     plain = f"if(contains({held}, '.'), trim(TRAILING '.' FROM trim(TRAILING '0' FROM {held})), {held})"
     values = each_cell(
         text="coalesce(octet_length({cell}) || ':' || {cell}, '0:')",
@@ -205,27 +215,37 @@ def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return arrow_batches(hashes(), [pa.string(), pa.int64(), pa.string()])
 
 
-def report_data_hash(ledger: Ledger) -> DataFrame:
-    """The SHA-256 of each order's report as CSV: six sheets without headers, each with its rows sorted.
+def _as_text(lines: GroupedData) -> DataFrame:
+    """Each group's `row_count`, and its sorted lines as one `text`."""
+    in_order = "sort_array(collect_list(struct(sheet_position, line))).line"
+    text = F.expr(rf"CAST(array_join({in_order}, '\n') || '\n' AS BINARY) AS text")
+    return lines.agg(F.count("*").alias("row_count"), text)
 
-    Anyone can recompute it from a workbook with ordinary tools. Rendering and sorting are split over
-    tasks. Only the hashing is sequential, as SHA-256 must be, and it streams through chunks of text.
-    """
-    fields = each_cell(text=_QUOTED, number=f"coalesce({{cell}}, '{MISSING}')")
-    lines = report_cells(ledger).selectExpr(*ORDER_SHEET, f"concat_ws(',', {fields}) AS line")
-    in_block = Window.partitionBy(*ORDER_SHEET, BLOCK).orderBy("line")
-    chunk = [*ORDER_SHEET, BLOCK, "chunk"]
+
+def _streamed_hashes(lines: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Sort and join lines in chunks over all tasks. Only the hashing is sequential, as SHA-256 must be."""
+    order, chunk = ["sheet_position", "line"], ["purchase_order_id", BLOCK, "chunk"]
+    in_block = Window.partitionBy("purchase_order_id", BLOCK).orderBy(order)
+    blocks = SplitWindow(["purchase_order_id"], order, like=lines).with_blocks(lines)
+    chunks = blocks.withColumn("chunk", F.floor(F.row_number().over(in_block) / rows_per_chunk))
     return (
-        SplitWindow(ORDER_SHEET, ["line"], like=lines)
-        .with_blocks(lines)
-        .withColumn("chunk", F.floor(F.row_number().over(in_block) / ROWS_PER_CHUNK))
-        .groupBy(chunk)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(r"CAST(array_join(sort_array(collect_list(line)), '\n') || '\n' AS BINARY) AS text"),
-        )
+        _as_text(chunks.groupBy(chunk))
         .repartition("purchase_order_id")
         .sortWithinPartitions(chunk)
-        .select("purchase_order_id", "rows", "text")
+        .select("purchase_order_id", "row_count", "text")
         .mapInArrow(_hash_chunks, "purchase_order_id string, row_count bigint, data_hash string")
     )
+
+
+def report_data_hash(ledger: Ledger, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """The SHA-256 of each order's report as CSV: six sheets without headers, each with its rows sorted.
+
+    Anyone can recompute it from a workbook with ordinary tools. A report of one chunk is hashed by the
+    built-in function. A longer one may not fit in memory and is streamed, with the same result.
+    """
+    fields = each_cell(text=_QUOTED, number=f"coalesce({{cell}}, '{MISSING}')")
+    lines = report_cells(ledger).selectExpr(*ORDER_SHEET, f"concat_ws(',', {fields}) AS line")
+    long = materialize(lines.groupBy("purchase_order_id").count().where(F.col("count") > rows_per_chunk))
+    short = _as_text(join_hot(lines, long, ["purchase_order_id"], "left_anti").groupBy("purchase_order_id"))
+    streamed = _streamed_hashes(join_hot(lines, long, ["purchase_order_id"], "left_semi"), rows_per_chunk)
+    return streamed.union(short.select("purchase_order_id", "row_count", F.sha2("text", 256)))

@@ -26,6 +26,15 @@ def order_terms(ledger: Ledger) -> DataFrame:
     return ledger.order_lines.drop("updated_at").withColumnsRenamed(names)
 
 
+def ordered_items(ledger: Ledger) -> DataFrame:
+    """One row per order and item. Lines that repeat an item add up, at the unit price of the first."""
+    return ledger.order_lines.groupBy(ORDER_ITEM).agg(
+        F.sum("quantity").alias("ordered_qty"),
+        F.min_by("unit_price", "id").alias("ordered_unit_price"),
+        total("total_price").alias("ordered_price"),
+    )
+
+
 def invoiced_totals(billed_lines: DataFrame, *also_by: str) -> DataFrame:
     """Billed lines, quantity and money per order and item, and per any further columns."""
     return billed_lines.groupBy(*ORDER_ITEM, *also_by).agg(
@@ -46,6 +55,11 @@ def match_lines(ledger: Ledger, how: str = "left", by_description: bool = False)
     return order_terms(ledger).join(invoiced_totals(ledger.billed_lines, *also_by), ORDER_ITEM, how)
 
 
+def match_items(ledger: Ledger) -> DataFrame:
+    """One row per item that an order has ordered or been billed, in which every line counts exactly once."""
+    return ordered_items(ledger).join(invoiced_totals(ledger.billed_lines), ORDER_ITEM, "full")
+
+
 def billed_against_order(ledger: Ledger, how: str = "inner") -> DataFrame:
     """Each billed line with the terms of its order line. A "left" join keeps unordered items."""
     return join_hot(ledger.billed_lines, order_terms(ledger), ORDER_ITEM, how)

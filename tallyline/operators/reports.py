@@ -5,10 +5,12 @@ reports over time: unordered items are left out, unbilled lines are labelled "It
 line billed under two descriptions appears twice. The `_corrected` forms have none of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import total
+from tallyline.functions.money import PRICE, total
 from tallyline.functions.variance import (
     billing_status,
     classify_variance,
@@ -62,7 +64,9 @@ def reconciliation(ledger: Ledger) -> DataFrame:
 
 def reconciliation_corrected(ledger: Ledger) -> DataFrame:
     """Ordered against invoiced, with exactly one row per item that an order has ordered or been billed."""
-    return _with_variances(matching.match_lines(ledger, "full"), billing_status())
+    matched = _with_variances(matching.match_items(ledger), billing_status())
+    as_stored = {"ordered_qty": "int", "ordered_price": PRICE}
+    return matched.withColumns({name: F.col(name).cast(kind) for name, kind in as_stored.items()})
 
 
 def order_summary(ledger: Ledger) -> DataFrame:
@@ -86,7 +90,7 @@ def order_summary_corrected(ledger: Ledger) -> DataFrame:
         )
     )
     totals = (
-        matching.order_terms(ledger)
+        matching.ordered_items(ledger)
         .join(billed, ORDER_ITEM, "full")
         .groupBy("purchase_order_id")
         .agg(
@@ -122,14 +126,6 @@ def raw_invoice_lines(ledger: Ledger) -> DataFrame:
     return lines.withColumnRenamed("quantity", "invoiced_qty")
 
 
-def sort_po_lines(ledger: Ledger) -> DataFrame:
-    """`raw_po_lines` with `sheet_row`, each line's place in its order by line number."""
-    lines = raw_po_lines(ledger)
-    window = SplitWindow(["purchase_order_id"], ["po_line", "item_code"], like=lines)
-    return window.apply(lines, sheet_row=position())
-
-
-def sort_invoice_lines(ledger: Ledger) -> DataFrame:
-    """`raw_invoice_lines` with `sheet_row`, each line's place in its order by invoice number as text."""
-    window = SplitWindow(["purchase_order_id"], ["invoice_id", "item_code"], like=ledger.invoices)
-    return window.apply(raw_invoice_lines(ledger), sheet_row=position())
+def with_sheet_rows(lines: DataFrame, sorted_by: Sequence[str]) -> DataFrame:
+    """Add `sheet_row`, each line's place in its order. The lines are read several times."""
+    return SplitWindow(["purchase_order_id"], sorted_by, like=lines).apply(lines, sheet_row=position())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators import (
     audit_trail,
     billing,
+    credits,
     duplicates,
     item_codes,
     misdirected,
@@ -76,6 +77,11 @@ def pair_leftover_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return substitutions.pair_leftover_lines(read_ledger(spark, data_dir))
 
 
+def credit_note_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each negative invoice line with the earlier line that it reverses, if there is one."""
+    return credits.credit_note_matches(read_ledger(spark, data_dir))
+
+
 def reports_as_issued(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every past report, rebuilt from the invoices that it covered."""
     return audit_trail.reports_as_issued(read_ledger(spark, data_dir))

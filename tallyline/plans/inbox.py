@@ -49,8 +49,7 @@ def validate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every row rule for each order and invoice sheet, not only the first that fails."""
-    checked = validation.document_checks(read_sheets(spark, data_dir))
-    return checked.where("kind IS NOT NULL").select("file_name", "kind", *validation.ROW_RULES.values())
+    return validation.document_checks(read_sheets(spark, data_dir))
 
 
 def sheet_row_defects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +82,9 @@ def resent_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file refused as a duplicate differs from the document that was kept."""
     lines = validation.typed_lines(read_sheets(spark, data_dir))
     return intake.resent_document_changes(_verdicts(spark, data_dir), lines, read_ledger(spark, data_dir))
+
+
+def rejected_file_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each faulty file, whether a good copy has replaced it or its document never reached the store."""
+    rows = validation.named_cells(read_sheets(spark, data_dir))
+    return intake.rejected_file_followup(_verdicts(spark, data_dir), rows, read_ledger(spark, data_dir))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import reporting, summaries
+from tallyline.jobs.loading import link_tables
 from tallyline.operators import layout, matching, reports
-from tallyline.plans.defaults import BOOK_YEAR, RUN_AT, open_store, starting_store
+from tallyline.plans.defaults import BOOK_YEAR, RUN_AT, open_store, starting_store, workbook_folder
 from tallyline.sources import workbooks
 from tallyline.sources.exports import export_sheet
 from tallyline.sources.tables import read_ledger, read_table
-from tallyline.workspace import new_folder
+from tallyline.workspace import concurrently, materialize, new_folder
 
 LAST_MONTH = datetime(BOOK_YEAR, 12, 1)
 
@@ -51,18 +52,25 @@ def po_lines_without_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.po_lines_without_invoice(read_ledger(spark, data_dir))
 
 
+def _exported(lines: DataFrame, sheet: layout.Sheet, folder: str) -> DataFrame:
+    numbered, _ = concurrently(
+        lines.sparkSession,
+        lambda: reports.with_sheet_rows(lines, sheet.sorted_by),
+        lambda: export_sheet(lines, sheet, folder),
+    )
+    return numbered
+
+
 def raw_po_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export all order lines as labelled, sorted CSV, and return them with their place on the sheet."""
-    ledger = read_ledger(spark, data_dir)
-    export_sheet(ledger, layout.RAW_PO_LINES, work_dir or new_folder(spark, "raw-po-lines"))
-    return reports.sort_po_lines(ledger)
+    lines = reports.raw_po_lines(read_ledger(spark, data_dir))
+    return _exported(lines, layout.RAW_PO_LINES, work_dir or new_folder(spark, "raw-po-lines"))
 
 
 def raw_invoice_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export all billed lines as labelled, sorted CSV, and return them with their place on the sheet."""
-    ledger = read_ledger(spark, data_dir)
-    export_sheet(ledger, layout.RAW_INVOICE_LINES, work_dir or new_folder(spark, "raw-invoice-lines"))
-    return reports.sort_invoice_lines(ledger)
+    lines = materialize(reports.raw_invoice_lines(read_ledger(spark, data_dir)))
+    return _exported(lines, layout.RAW_INVOICE_LINES, work_dir or new_folder(spark, "raw-invoice-lines"))
 
 
 def write_report_workbooks(
@@ -101,6 +109,27 @@ def report_audit(
     )
 
 
+def reissue_stale_reports(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Issue a report for each order that is owed one, and read back why, under which name and with what totals."""
+    store = link_tables(open_store(spark, work_dir), data_dir)
+    store = reporting.reissue_stale_reports(store, workbook_folder(store), run_at)
+    files = store.read("report_sheet").where("sheet_position = 1").select("report_id", "file_name")
+    issued = reporting.issued_reports(store).join(files, "report_id")
+    return issued.join(store.read("reissued_report"), "report_id").selectExpr(
+        "purchase_order_id",
+        "state",
+        "unreported_invoices",
+        "previous_report_id",
+        "report_id",
+        "reported_at AS created_at",
+        "file_name",
+        "linked_invoices",
+        *reports.SUMMARY_COLUMNS,
+    )
+
+
 def refresh_reports(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, since: datetime = LAST_MONTH
 ) -> DataFrame:

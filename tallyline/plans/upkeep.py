@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.jobs import deleting, loading, updating
+from tallyline.jobs import deleting, exporting, loading, updating
 from tallyline.operators import corrections, integrity
 from tallyline.operators.corrections import LINE
 from tallyline.plans.defaults import open_store
@@ -20,6 +20,13 @@ def load_store(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return loading.load_outcomes(store)
 
 
+def export_for_database(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load a store, which quarantines unsound rows, export it to its folder `export`, and read that back."""
+    store = loading.load_store(open_store(spark, work_dir), read_ledger(spark, data_dir))
+    exporting.export_for_database(store.ledger, f"{store.root}/export")
+    return exporting.exported_rows(spark, f"{store.root}/export")
+
+
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows whose parent is missing."""
     return integrity.orphan_rows(read_ledger(spark, data_dir))

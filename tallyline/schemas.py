@@ -77,6 +77,34 @@ FOREIGN_KEYS = [
     ForeignKey("report_invoice", "invoice_id", "invoice"),
 ]
 
+# The keys, besides `id`, that no two rows of a table may share.
+UNIQUE_KEYS = {
+    "purchase_order_line_item": [["purchase_order_id", "purchase_order_line_number"], ORDER_ITEM],
+    "invoice_line_item": [["invoice_id", "item_code"]],
+    "report_invoice": [["report_id", "invoice_id"]],
+}
+
+# The column by which each table of a store is looked up. Its files are sorted on it, so that scans can skip.
+LOOKUP_COLUMNS = {
+    "purchase_order": "id",
+    "purchase_order_line_item": "purchase_order_id",
+    "invoice": "purchase_order_id",
+    "invoice_line_item": "invoice_id",
+    "report": "purchase_order_id",
+    "report_invoice": "report_id",
+    "applied_update": "line_id",
+    "billed_balance": "purchase_order_id",
+    "consumed_file": "file_name",
+    "due_report": "purchase_order_id",
+    "held_line": "invoice_id",
+    "live_reconciliation": "purchase_order_id",
+    "order_billing": "purchase_order_id",
+    "seen_invoice": "invoice_id",
+    "unbilled_order": "purchase_order_id",
+    "update_log": "change_id",
+    "waiting_line": "file_name",
+}
+
 # The tables of one generation have their parents in earlier generations.
 GENERATIONS = [
     ["purchase_order"],

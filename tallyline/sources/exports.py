@@ -1,7 +1,8 @@
 """Flat exports of report sheets that cover all orders."""
 
+from pyspark.sql import DataFrame
+
 from tallyline.functions.export import display_missing
-from tallyline.ledger import Ledger
 from tallyline.operators.layout import Sheet, label_columns
 
 CSV_OPTIONS = {
@@ -12,12 +13,12 @@ CSV_OPTIONS = {
 }
 
 
-def export_sheet(ledger: Ledger, sheet: Sheet, folder: str) -> None:
+def export_sheet(rows: DataFrame, sheet: Sheet, folder: str) -> None:
     """Write a sheet's rows to a new folder as CSV under its labels.
 
     Read in the order of their names, the files are sorted by order and then as the sheet is. The sort
     is by ranges, so a large order spreads over several files and tasks.
     """
-    ordered = sheet.rows(ledger).orderBy("purchase_order_id", *sheet.sorted_by)
+    ordered = rows.orderBy("purchase_order_id", *sheet.sorted_by)
     shown = ordered.withColumns({column: display_missing(ordered[column]) for column in sheet.labels})
     label_columns(shown, sheet).write.options(**CSV_OPTIONS).csv(folder)

@@ -32,6 +32,14 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Name, modification time in milliseconds and size of each file, fetched a page at a time."""
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                yield entry.getPath().getName(), entry.getModificationTime(), entry.getLen()
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.ledger import Ledger
-from tallyline.schemas import LEDGER_SCHEMAS
+from tallyline.schemas import LEDGER_SCHEMAS, LOOKUP_COLUMNS
 from tallyline.sources.files import Folder
 from tallyline.workspace import concurrently
 
-MAX_PATCHES = 16
+# So many patches of like age are merged into one. A changed row is thus rewritten only a few times.
+PATCHES_PER_MERGE = 8
 
 
 class Append(NamedTuple):
@@ -40,10 +41,11 @@ class Replace(NamedTuple):
 
 
 class Upsert(NamedTuple):
-    """Let these rows take the place of all rows with the same keys. Only they are written."""
+    """Let these rows take the place of all rows with their keys or those of `removed`. Only they are written."""
 
     rows: DataFrame
     key: Sequence[str]
+    removed: DataFrame | None = None
 
 
 Change = Append | Replace | Upsert
@@ -55,6 +57,7 @@ class _Table:
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    upserts: int = 0
 
     def columns(self) -> set[tuple[str, str]]:
         return {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(self.schema)}
@@ -93,7 +96,7 @@ class Store:
             is_marked = "deleted_at" in rows.columns
             return rows.where("deleted_at IS NULL").drop("deleted_at") if is_marked else rows
 
-        return Ledger(live)
+        return Ledger(live, self.read)
 
     @cached_property
     def gained(self) -> Ledger:
@@ -105,7 +108,7 @@ class Store:
                 return self.read(name)
             table = self.tables[name]
             base, *appended = table.folders
-            if table.patches or [base] != first.tables[name].folders:
+            if table.upserts != first.tables[name].upserts or [base] != first.tables[name].folders:
                 return self.read(name).join(first.read(name), "id", "left_anti")
             return self._read(_Table(table.schema, appended)) if appended else self.read(name).limit(0)
 
@@ -154,31 +157,48 @@ class Store:
         table = None if isinstance(change, Replace) else self.tables.get(name)
         if table and (strange := set(change.rows.dtypes) - table.columns()):
             raise ValueError(f"The table {name} has no columns {sorted(strange)}")
-        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
-        change.rows.write.parquet(self._locate(folder))
         if table is None:
-            return _Table(change.rows.schema.jsonValue(), [folder])
+            return _Table(change.rows.schema.jsonValue(), [self._save(name, change.rows)])
         if isinstance(change, Append):
-            return replace(table, folders=[*table.folders, folder])
-        patched = replace(table, patches=[*table.patches, folder], key=list(change.key))
-        if len(patched.patches) > MAX_PATCHES:
-            return self._write(name, Replace(self._read(patched)))
-        return patched
+            return replace(table, folders=[*table.folders, self._save(name, change.rows)])
+        rows, key, removed = change
+        if removed is not None:
+            marks = removed.selectExpr(*key, "true AS _removed")
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        patches, upserts = [*table.patches, self._save(name, rows)], table.upserts + 1
+        table = replace(table, key=list(key), upserts=upserts)
+        while upserts % PATCHES_PER_MERGE == 0:
+            merged = self._patched_rows(table, patches[-PATCHES_PER_MERGE:])
+            patches[-PATCHES_PER_MERGE:], upserts = [self._save(name, merged)], upserts // PATCHES_PER_MERGE
+        return replace(table, patches=patches)
+
+    def _save(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
+        in_order = rows.sortWithinPartitions(LOOKUP_COLUMNS[name]) if name in LOOKUP_COLUMNS else rows
+        in_order.write.parquet(self._locate(folder))
+        return folder
+
+    def _patched_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        """For each key in some patches, the rows of the newest that has it, with marks of removal."""
+        reader = self.spark.read.schema(StructType.fromJson(table.schema).add("_removed", "boolean"))
+        patches = [reader.parquet(self._locate(folder)) for folder in folders]
+        if len(patches) == 1:
+            return patches[0]
+        aged = reduce(DataFrame.union, [patch.withColumn("_age", F.lit(-i)) for i, patch in enumerate(patches)])
+        newest = aged.withColumn("_least", F.min("_age").over(Window.partitionBy(*table.key)))
+        return newest.where("_age = _least").drop("_age", "_least")
 
     def _read(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
 
-        def scan(*folders: str) -> DataFrame:
+        def scan(folders: Sequence[str]) -> DataFrame:
             return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
 
-        rows = scan(*table.folders)
+        rows = scan(table.folders)
         if not table.patches:
             return rows
-        patches = [scan(folder).withColumn("_patch", F.lit(i)) for i, folder in enumerate(table.patches)]
-        patched = reduce(DataFrame.union, patches)
-        newest = patched.withColumn("_newest", F.max("_patch").over(Window.partitionBy(*table.key)))
-        untouched = rows.join(patched, list(table.key), "left_anti")
-        return untouched.select(schema.names).union(newest.where("_patch = _newest").select(schema.names))
+        untouched = rows.join(scan(table.patches), list(table.key), "left_anti").select(schema.names)
+        return untouched.union(self._patched_rows(table, table.patches).where("_removed IS NULL").drop("_removed"))
 
     def _locate(self, folder: str) -> str:
         """Linked data is listed with its scheme, and the store's own folders relative to its root."""

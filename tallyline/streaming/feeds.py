@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.jobs.updating import draft_updates
+from tallyline.operators.lookup import KeyRanges
 from tallyline.sources.store import Store, Upsert
 from tallyline.streaming.sink import into_store
 
@@ -60,7 +61,7 @@ def stream_report_requests(
 
     def step(store: Store, batch: DataFrame) -> Store:
         order = ["purchase_order_id"]
-        named = batch.select(order).distinct()
+        named, near = batch.select(order).distinct(), KeyRanges(batch, *order).cover()
         spans = batch.selectExpr(
             "purchase_order_id",
             "requested_at AS first_requested_at",
@@ -68,8 +69,8 @@ def stream_report_requests(
             "1L AS request_count",
             f"requested_at + INTERVAL {quiet_seconds} SECONDS AS due_at",
         )
-        earlier = store.read("due_report", if_absent=spans.schema).join(named, order, "left_semi")
-        stored = orders.selectExpr("id AS purchase_order_id").join(named, order, "left_semi")
+        earlier = store.read("due_report", if_absent=spans.schema).where(near).join(named, order, "left_semi")
+        stored = orders.selectExpr("id AS purchase_order_id").where(near).join(named, order, "left_semi")
         bursts = merge_bursts(spans.unionByName(earlier), quiet_seconds).join(stored, order, "left_semi")
         return store.write(due_report=Upsert(bursts, order))
 

@@ -7,53 +7,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions import checks
-from tallyline.jobs.ingest import append_documents, unconsumed
+from tallyline.jobs.ingest import FILE_IDENTITY, append_documents, unconsumed
 from tallyline.jobs.reporting import draft_reports
 from tallyline.operators import admission, validation
-from tallyline.sources.inbox import decode_sheets
-from tallyline.sources.store import Replace, Store, Upsert
+from tallyline.operators.lookup import look_up
+from tallyline.schemas import ORDER
+from tallyline.sources.inbox import decode_sheets, unwatched_files
+from tallyline.sources.store import Append, Store, Upsert
 from tallyline.streaming.sink import into_store
-from tallyline.workspace import materialize
+from tallyline.workspace import discarding_intermediates, materialize
 
 
 def _draft_arrivals(store: Store, files: DataFrame) -> Store:
-    """Assess new files together with the waiting invoices; store the accepted ones, keep the early ones."""
-    sheets = decode_sheets(unconsumed(files, store))
-    lines, documents = validation.typed_lines(sheets), validation.assess_files(sheets)
-
-    def with_waiting(new: DataFrame, table: str) -> DataFrame:
-        waiting = store.read(table, if_absent=new.schema)
-        return new.unionByName(waiting.join(sheets.files, "file_name", "left_anti"))
-
-    lines, documents = with_waiting(lines, "waiting_line"), with_waiting(documents, "waiting_file")
-    verdicts = materialize(admission.admit(materialize(documents), store.ledger, admission.first_ready))
-    waiting = verdicts.where(F.col("reason") == admission.UNKNOWN_PO).select(documents.columns)
+    """Assess new files and the invoices that wait for their orders; store the accepted, keep the early ones."""
+    documents, lines = validation.files_and_lines(decode_sheets(unconsumed(files, store)))
+    documents = materialize(documents)
+    waiting = store.read("waiting_file", if_absent=documents.schema)
+    superseded = waiting.join(documents, "file_name", "left_semi")
+    due = waiting.join(documents.where(F.col("kind") == ORDER), "purchase_order_id", "left_semi")
+    retried = materialize(due.join(documents, "file_name", "left_anti"))
+    lines = lines.unionByName(look_up(store.read("waiting_line", if_absent=lines.schema), retried, "file_name"))
+
+    verdicts = materialize(admission.admit(documents.unionByName(retried), store.ledger, admission.first_ready))
+    early = verdicts.where(F.col("reason") == admission.UNKNOWN_PO).select(documents.columns)
+    settled = retried.unionByName(superseded)
     return append_documents(
         store,
         verdicts,
         lines,
         stored_at=F.col("ready_at"),
-        waiting_file=Replace(waiting.withColumn("reason", F.lit(None).cast("string"))),
-        waiting_line=Replace(lines.join(waiting, "file_name", "left_semi")),
+        waiting_file=Upsert(early.withColumn("reason", F.lit(None).cast("string")), ["file_name"], settled),
+        waiting_line=Upsert(lines.join(early, "file_name", "left_semi"), ["file_name"], settled),
     )
 
 
-def stream_inbox(files: DataFrame, root: str, reports: str, every: str | None = None) -> StreamingQuery:
+@discarding_intermediates()
+def _draft_unwatched(store: Store, folder: str) -> Store:
+    """Log the empty and hidden files of a folder, once each. None of them can be a document."""
+    files = unwatched_files(store.spark, folder)
+    files = materialize(files.join(store.read("unwatched_file", files.schema), FILE_IDENTITY, "left_anti"))
+    return store if files.isEmpty() else _draft_arrivals(store, files).write(unwatched_file=Append(files))
+
+
+def stream_inbox(
+    files: DataFrame, root: str, reports: str, every: str | None = None, folder: str | None = None
+) -> StreamingQuery:
     """Ingest workbooks into the store at `root` as they arrive, and report on the orders that they touch.
 
     `files` must come in order of `arrived_at`. An invoice that is ahead of its order waits, already
     decoded, for as long as it takes; a new file of the same name replaces it. A document counts as
     stored from the moment it could be. Each batch's workbooks go to a folder of their own and are dated
     by its last arrival, so a replayed batch writes the same files.
+
+    If `files` watches a `folder`, name it. Its empty and hidden files, which Spark does not deliver, are
+    then logged at the start and with every batch.
     """
+    if folder:
+        opened = Store.open(files.sparkSession, root)
+        if (draft := _draft_unwatched(opened, folder)) is not opened:
+            draft.commit()
 
     def step(store: Store, batch: DataFrame) -> Store:
+        store = _draft_unwatched(store, folder) if folder else store
         last_arrival = batch.agg(F.max("arrived_at").cast("string")).first()[0]
         if last_arrival is None:
             return store
         draft = _draft_arrivals(store, batch)
-        folder = f"{reports}/run-{draft.marks['run']:06d}"
-        return draft_reports(draft, folder, datetime.fromisoformat(last_arrival))
+        workbooks = f"{reports}/run-{draft.marks['run']:06d}"
+        return draft_reports(draft, workbooks, datetime.fromisoformat(last_arrival))
 
     return into_store(files, root, "inbox", step, every)
 

@@ -7,17 +7,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROWS_PER_BATCH = 10_000
-MAX_TASKS_PER_CORE = 4
+BYTES_PER_TASK = 32 << 20
+# Opening a file takes about as long as reading this much of it.
+OPENING_BYTES = 32 << 10
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that stand for files out over all cores, keeping equal keys together.
+def spread(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """Deal rows that stand for files out over `tasks` tasks, or all cores if those are more.
 
     Left to itself Spark would merge such partitions, because their few bytes hide how much work they are.
+    Equal keys stay together.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(partitions, cores), MAX_TASKS_PER_CORE * cores), *keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """`spread` a listing with `size_bytes` over as many tasks as its files and their bytes call for."""
+    work = files.selectExpr(f"coalesce(sum(size_bytes + {OPENING_BYTES}), 0)").first()[0]
+    return spread(files, tasks=work // BYTES_PER_TASK)
 
 
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -44,15 +44,19 @@ def write_table(rows: DataFrame, folder: str, reader: SparkSession | None = None
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A `new_folder` that an enclosing `discarding_intermediates` will remove."""
+    folder = new_folder(spark, "step")
+    _intermediates.get([]).append(Folder(spark, folder))
+    return folder
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A written table also tells Spark its true size, so a later join broadcasts it only if it is small.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    written = write_table(rows, folder, reader)
-    _intermediates.get([]).append(Folder(rows.sparkSession, folder))
-    return written
+    return write_table(rows, intermediate_folder(rows.sparkSession), reader)
 
 
 @contextmanager

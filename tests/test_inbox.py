@@ -9,8 +9,10 @@ import pytest
 from tallyline.operators import intake
 from tallyline.plans import inbox as plans
 from tallyline.schemas import HEADERS, ORDER
+from tallyline.sources import inbox
 from tallyline.sources.inbox import decode, read_inbox
 from tallyline.sources.tables import read_table
+from tallyline.workspace import materialize
 from tests.support.books import line, order_sheet
 from tests.support.compare import bag
 from tests.support.xlsx import archive, package, workbook
@@ -48,7 +50,7 @@ UNREADABLE = {
     "broken midway.xlsx": package({"S": "<row><c><v>1</v></c></row><row>"}),
     "long and broken.xlsx": package({"S": "<row><c><v>1</v></c></row>" * LONG_ROWS + "<row>"}),
     "lost string.xlsx": package({"S": '<row><c t="s"><v>3</v></c></row>'}),
-    "boundless.xlsx": package({"S": '<row><c r="XFD"><v>1</v></c></row>' * 2_100}),
+    "row twice.xlsx": package({"S": '<row r="2"><c><v>1</v></c></row>' * 2}),
     "endless.xlsx": package({"S": '<row r="999999999"><c><v>1</v></c></row>'}),
 }
 FILES = {
@@ -56,6 +58,8 @@ FILES = {
     "gaps.xlsx": package({"S": GAPS}, namespace="http://purl.oclc.org/ooxml/spreadsheetml/main"),
     "blank.xlsx": package({"S": ""}),
     "long.xlsx": package({"S": "<row><c><v>1</v></c></row>" * LONG_ROWS}),
+    "boundless.xlsx": package({"S": '<row><c r="XFD"><v>1</v></c></row>' * 2_100}),
+    "markup.xlsx": package({"S": '<row><c t="str"><v><![CDATA[</row>]]></v></c></row>' * 30_000}),
     "Invoice 100% geprüft [v2]": DOCUMENT,
     **UNREADABLE,
 }
@@ -98,6 +102,23 @@ def test_empty_and_long_sheets(scanned):
     assert scanned["long.xlsx"][3:] == (True, ["1"], LONG_ROWS - 1, None)
 
 
+def test_no_cell_of_a_wide_or_long_sheet_is_lost(files, scanned):
+    chosen = files.where("file_name IN ('boundless.xlsx', 'markup.xlsx', 'broken midway.xlsx')")
+    cells = intake.sheet_cells(materialize(decode(chosen))).drop("file_name")
+    expected = [(row, 16_384, "1") for row in range(2_100)] + [(row, 1, "</row>") for row in range(30_000)]
+    assert bag(cells) == bag(expected)
+    assert scanned["boundless.xlsx"][3:] == (True, [None] * 16_383 + ["1"], 2_099, None)
+
+
+@pytest.mark.parametrize("count", [0, 4, 5])
+def test_a_listing_runs_over_several_pages(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(inbox, "FILES_PER_PAGE", 2)
+    names = [f"at 10:0{number}" for number in range(count)]
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(row.file_name for row in read_inbox(spark, str(tmp_path)).collect()) == names
+
+
 def test_the_header_decides_the_kind(scanned):
     assert scanned["Invoice 100% geprüft [v2]"][2:] == (True, True, HEADERS[ORDER], 1, ORDER)
 
@@ -127,15 +148,15 @@ def test_decoding_returns_what_was_encoded(spark, odd_dir):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_same_data_is_found_whatever_the_bytes(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    inbox = {row.file_name: row for row in read_table(spark, data_dir, "inbox_workbooks").collect()}
+    files = {row.file_name: row for row in read_table(spark, data_dir, "inbox_workbooks").collect()}
     cells, groups, expected = defaultdict(set), defaultdict(list), []
     for name, *cell in plans.read_workbooks(spark, data_dir).collect():
         cells[name].add(tuple(cell))
     for name, content in cells.items():
         groups[frozenset(content)].append(name)
     for names in groups.values():
-        first = min(names, key=lambda name: (inbox[name].arrived_at, name))
-        expected += [(name, first, len(names), inbox[name].content == inbox[first].content) for name in names]
+        first = min(names, key=lambda name: (files[name].arrived_at, name))
+        expected += [(name, first, len(names), files[name].content == files[first].content) for name in names]
 
     found = plans.same_data_workbooks(spark, data_dir)
     assert bag(found.drop("fingerprint")) == bag(expected)

@@ -61,14 +61,17 @@ def test_the_latest_of_many_commits_is_found(store):
         assert reopened(store).version == version
 
 
-def test_upserts_replace_whole_keys_and_are_folded_in(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+def test_upserts_replace_whole_keys_and_merge_without_rewriting_the_table(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "PATCHES_PER_MERGE", 2)
     for rows in ([(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (3, "e")], [(3, "f"), (3, "g")]):
         store = store.write(t=Upsert(pairs(*rows), ["key"])).commit()
     assert bag(reopened(store).read("t")) == bag([(1, "d"), (2, "c"), (3, "f"), (3, "g")])
-    store = store.write(t=Upsert(pairs((3, "h")), ["key"]))
-    assert bag(store.read("t")) == bag([(1, "d"), (2, "c"), (3, "h")])
-    assert not store.tables["t"].patches
+    store = store.write(t=Upsert(pairs((3, "h")), ["key"], removed=pairs((2, ""), (3, ""))))
+    assert bag(store.read("t")) == bag([(1, "d"), (3, "h")])
+    store = store.write(t=Upsert(pairs((4, "i")), ["key"], removed=pairs((1, ""))))
+    assert bag(store.read("t")) == bag([(3, "h"), (4, "i")])
+    assert len(store.tables["t"].patches) == 1
+    assert store.tables["t"].folders == reopened(store, 1).tables["t"].folders
 
 
 def test_compaction_keeps_the_rows(store, pairs):

@@ -2,17 +2,17 @@
 
 from datetime import datetime, timedelta
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline.jobs.ingest import gained_documents
 from tallyline.jobs.loading import link_tables
-from tallyline.schemas import HEADERS, ORDER, SCHEMAS
+from tallyline.schemas import HEADERS, ORDER
 from tallyline.sources.store import Store
 from tallyline.streaming import billing, feeds, inbox
-from tests.support.books import Books, arrow_table, invoice_sheet, line, order_sheet
+from tests.support.books import Books, invoice_sheet, line, order_sheet
 from tests.support.compare import bag
+from tests.support.landing import Landing
 from tests.support.stops import stopping_at_commit
 from tests.support.xlsx import workbook
 
@@ -21,20 +21,6 @@ def day(number):
     return datetime(2026, 1, 1) + timedelta(days=number)
 
 
-class Landing:
-    """A folder in which rows of one table arrive."""
-
-    def __init__(self, spark, folder, table):
-        self.table, self.folder = table, folder / table
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder))
-
-    def deliver(self, *rows):
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / ".arriving")
-        (self.folder / ".arriving").rename(self.folder / f"{number}.parquet")
-
-
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "store")

@@ -4,15 +4,18 @@ from datetime import datetime
 
 import pytest
 
-from tallyline.jobs import deleting, ids, loading, updating
+from tallyline.jobs import deleting, ids, ingest, loading, updating
 from tallyline.operators.integrity import orphan_rows
 from tallyline.operators.reports import order_summary
 from tallyline.plans import upkeep
 from tallyline.schemas import LEDGER_SCHEMAS
+from tallyline.sources.inbox import watch_inbox
 from tallyline.sources.store import Store
 from tallyline.sources.tables import read_ledger, read_table
-from tests.support.books import SOME_DAY, Books, line, worked_example
+from tallyline.streaming.inbox import stream_inbox
+from tests.support.books import SOME_DAY, Books, invoice_sheet, line, order_sheet, worked_example
 from tests.support.compare import bag
+from tests.support.xlsx import workbook
 
 LATER = datetime(2026, 1, 1)
 
@@ -27,6 +30,20 @@ def test_loading_keeps_every_row_once_and_no_orphan(spark, odd_dir, tmp_path):
         assert bag(store.read(name)) + bag(quarantined) == bag(read_table(spark, odd_dir, name))
 
 
+def test_loading_quarantines_repeated_items_and_links(spark, tmp_path):
+    books = Books().order("P", line("A", 1, "1", total="9"), line("A", 2, "1"), line("B", 3, "1"))
+    books.invoice("I", "P", line("B", 1, "1"), line("B", 2, "1")).report(90, "P", "I", "I")
+    outcomes = upkeep.load_store(spark, books.save(tmp_path)).where("outcome != 'LOADED'")
+    assert bag(outcomes) == bag(
+        [
+            ("purchase_order_line_item", "BAD_LINE", 1, 9),
+            ("purchase_order_line_item", "REPEATED_KEY", 1, 2),
+            ("invoice_line_item", "REPEATED_KEY", 1, 2),
+            ("report_invoice", "REPEATED_KEY", 1, None),
+        ]
+    )
+
+
 def test_unusable_updates_are_quarantined_and_a_second_merge_changes_nothing(spark, tmp_path):
     books, (_, *good) = Books().order("P", line("A", 1, "1")), line("A", 2, "3", "new")
     feed = {
@@ -85,3 +102,29 @@ def test_marked_rows_stay_for_audit_and_leave_the_reports(spark, deletion):
     store = deleting.soft_delete(store, requests)
     assert bag(store.read("invoice").select("id", "deleted_at")) == bag([("I1", LATER), ("I2", SOME_DAY)])
     assert bag(store.read("purchase_order").select("id", "deleted_at")) == bag([("P1", LATER), ("P2", None)])
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_a_marked_document_keeps_its_number_and_cannot_be_billed(spark, deletion, tmp_path, as_stream):
+    store, inbox, bolt = deleting.soft_delete(*deletion), tmp_path / "inbox", line("BOLT", 1, "1")
+    inbox.mkdir()
+    (inbox / "PurchaseOrder").write_bytes(workbook(order_sheet("P1", bolt)))
+    (inbox / "Invoice again").write_bytes(workbook(invoice_sheet("I2", "P2", bolt)))
+    (inbox / "Invoice new").write_bytes(workbook(invoice_sheet("I9", "P1", bolt)))
+    (inbox / "_Invoice hidden").write_bytes(workbook(invoice_sheet("I8", "P2", bolt)))
+    (inbox / "Invoice empty").touch()
+    if as_stream:
+        files = watch_inbox(spark, str(inbox))
+        stream_inbox(files, store.root, str(tmp_path / "reports"), folder=str(inbox)).awaitTermination()
+    else:
+        ingest.ingest_inbox(store, str(inbox), LATER)
+
+    after = Store.open(spark, store.root)
+    assert sorted(after.read("ingest_log").select("file_name", "reason").collect()) == [
+        ("Invoice again", "DUPLICATE_DOCUMENT"),
+        ("Invoice empty", "UNREADABLE"),
+        ("Invoice new", "UNKNOWN_PO"),
+        ("PurchaseOrder", "DUPLICATE_DOCUMENT"),
+        ("_Invoice hidden", "BAD_FILE_NAME"),
+    ]
+    assert [after.read(name).count() for name in ("purchase_order", "invoice")] == [2, 2]

@@ -1,5 +1,6 @@
 """Report workbooks, written and verified. Odd text and altered copies are made up for the tests."""
 
+import io
 import shutil
 from datetime import datetime
 from decimal import Decimal
@@ -7,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from tallyline.jobs.reporting import verify_workbooks
-from tallyline.operators.layout import ROWS_PER_CHUNK, SHEETS
+from tallyline.operators.layout import ROWS_PER_CHUNK, SHEETS, with_row_limbs
 from tallyline.plans import reports as plans
+from tallyline.sources import xlsx_package
 from tallyline.sources.inbox import list_folder
 from tallyline.sources.workbooks import read_report_workbooks, write_report_workbooks
 from tests.support.books import Books, line, worked_example
@@ -17,7 +19,7 @@ from tests.support.xlsx import read_report, sheets_workbook
 
 ISSUED_AT = datetime(2026, 3, 8, 2, 30, 5, 999)
 P1 = "report_P1_20260308_023005.xlsx"
-ODD_TEXT = ' <a href="x">&amp;\r\n\t\x00\x1f￿😀 _x0041_ _x0041\x01 =1+1 '
+ODD_TEXT = ' <a href="x">&amp;\r\n\t\x00\x1f\uffff😀 _x0041_ _x0041\x01 =1+1 '
 ODD_IDS = ["../up", "a/b", "a%2Fb", "a b", "a+b", "*?:\\", "é" * 100, "é" * 101]
 
 
@@ -76,7 +78,7 @@ def test_long_sheets_continue_behind_the_first_six(issued):
     assert [row[1] for row in sheets["Raw Data -- PO Lines 2"]] == ["PO Line", 6]
 
 
-def test_a_large_order_is_written_and_read_by_many_tasks(spark, tmp_path):
+def test_a_large_order_is_written_by_many_tasks_and_read_back(spark, tmp_path):
     books, numbers = Books().order("BIG"), [f"I{i}" for i in range(4 * ROWS_PER_CHUNK + 3)]
     for number in numbers:
         books.invoice(number, "BIG", line("FREIGHT", 1, "1"))
@@ -84,7 +86,7 @@ def test_a_large_order_is_written_and_read_by_many_tasks(spark, tmp_path):
     (path,) = (tmp_path / "out").iterdir()
     assert [row[-1] for row in read_report(path)["Raw Data -- Invoice Lines"][1:]] == sorted(numbers)
 
-    rows = read_report_workbooks(list_folder(spark, str(path.parent)), bytes_per_task=1 << 20)
+    rows = read_report_workbooks(list_folder(spark, str(path.parent)))
     read_back = rows.where("sheet_position = 6").selectExpr("row_number", "cells[6]")
     assert bag(read_back) == bag(list(enumerate(["Invoice Number", *sorted(numbers)], 1)))
 
@@ -114,3 +116,22 @@ def test_verification_names_the_sheets_that_differ(issued, tmp_path):
     }
     expected = [(o, i, *entry) for o, entries in verdicts.items() for i, entry in enumerate(entries, 1)]
     assert bag(verify_workbooks(manifest, str(tmp_path))) == bag(expected)
+
+
+def test_float_noise_is_ignored_but_never_a_cent(spark):
+    alike = [["3.3", "3.30", "3.3000000000000003", "3.2999999999999998"], ["0", "0.00"]]
+    alone = ["900000000000000.01", "900000000000000.02", "3.30000000000001", "0.000000000000000000000001"]
+    groups = alike + [[number] for number in alone]
+    rows = [(index, 1, [number]) for index, group in enumerate(groups) for number in group]
+    cells = spark.createDataFrame(rows, "group int, sheet_position int, cells array<string>")
+    limbs = with_row_limbs(cells).drop("cells")
+    assert len(bag(limbs)) == len(bag(limbs.drop("group"))) == len(groups)
+
+
+def test_an_archive_beyond_the_plain_format_stays_readable(monkeypatch):
+    monkeypatch.setattr(xlsx_package, "ZIP64_FROM", 200)
+    rows = (f'<row r="{n}"><c r="A{n}"><v>{n}</v></c></row>'.encode() for n in range(2, 50))
+    package = xlsx_package.Package(file := io.BytesIO())
+    package.add_sheet("S", ["n"], map(xlsx_package.deflate, rows), place=())
+    package.close()
+    assert read_report(file) == {"S": [["n"], *([n] for n in range(2, 50))]}
