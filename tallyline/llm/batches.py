@@ -20,32 +20,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.R
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), budget):
             yield batch[part]
-
-
-def whole_runs(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup exploded rows without a shuffle: batches of whole runs, each with the offsets of its runs.
-
-    A run is the rows of one array, whose `position` counts from 0. Spark keeps them in order as long as no
-    shuffle follows the explode; anything else is an error rather than a wrong result.
-    """
-
-    def runs(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
-        batch = table.combine_chunks().to_batches()[0]
-        position = batch["position"].to_numpy()
-        if position[0] or ((position[1:] != 0) & (np.diff(position) != 1)).any():
-            raise RuntimeError("Exploded rows have lost their order")
-        return batch, np.append(np.flatnonzero(position == 0), len(position))
-
-    held, count = [], 0
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0) if count >= rows else ()
-        if len(starts):
-            yield runs(pa.Table.from_batches([*held, batch[: starts[0]]]))
-            held, count, batch = [], 0, batch[starts[0] :]
-        held.append(batch)
-        count += len(batch)
-    if count:
-        yield runs(pa.Table.from_batches(held))
+    # Arrow keeps freed memory for itself, which an idle worker would withhold from the rest of its executor.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +32,11 @@ def utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between consecutive offsets as one string each, without a copy."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches begins, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -4,6 +4,9 @@ Spark splits the texts at white space and counts the words, and the tokenizer en
 once. The ids return to their positions by two joins. The most frequent words, which hold all hot keys, are
 broadcast. The rest are shuffled, and come back as one short list per document. So the corpus is never
 shuffled word by word.
+
+The broadcast joins, of words to ids and of ids to pieces, run on Arrow lists inside the tasks. As Spark joins
+they would explode every document into a row per token, and gathering those again costs several times as much.
 """
 
 from collections.abc import Iterator
@@ -15,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from tallyline.llm import vocabulary
-from tallyline.llm.batches import lists, merged_lists, whole_runs
+from tallyline.llm.batches import lists, merged_lists, offsets_of, slices, text_slices
 from tallyline.llm.corpus import row_key, texts
-from tallyline.operators.skew import join_hot
 from tallyline.workspace import discarding_intermediates, materialize, new_folder, session_settings, write_table
 
 # Together these bound the broadcast: so many words, each of at most so many bytes.
@@ -30,26 +32,23 @@ BROADCAST_WORDS = 1 << 19
 BROADCAST_WORD_BYTES = 32
 
 _END_OF_WORD = -1
-_ROWS_AT_ONCE = 500_000
+_SLICE_BYTES = 6 << 20
+_ENTRIES_AT_ONCE = 1 << 17
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
-def _words() -> Column:
-    """The words of `text`. An empty text has one empty word, so no document vanishes in an explode."""
-    return F.split("text", r"\s+")
-
-
 def _encode_words(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.append_column("ids", vocabulary.encode_each(tokenizer.value, batch["word"]))
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct `word` of the documents with its `count` and its `ids`."""
-    counts = texts(docs).select(F.explode(_words()).alias("word")).groupBy("word").count()
+    """Each distinct `word` between ASCII white space, with its `count` and its `ids`."""
+    words = F.split(F.regexp_replace("text", r"[\t-\r]", " "), " ")
+    counts = texts(docs).select(F.explode(words).alias("word")).where("word != ''").groupBy("word").count()
     encode_words = partial(_encode_words, vocabulary.share(docs.sparkSession, tokenizer))
     return counts.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
 
@@ -64,57 +63,89 @@ def _is_frequent(table: DataFrame, most: int) -> Column:
     return is_short
 
 
-def _rare_ids(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+def _joined_to_frequent(frequent: pa.RecordBatch, docs: pa.RecordBatch) -> tuple[pa.ListArray, np.ndarray]:
+    """The words of each document, and the row of every word among the frequent ones, or -1."""
+    words = pc.ascii_split_whitespace(docs["text"])
+    return words, pc.index_in(words.flatten(), frequent["word"]).fill_null(-1).to_numpy().copy()
+
+
+def _rare_words(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in text_slices(batches, _SLICE_BYTES):
+        words, rows = _joined_to_frequent(frequent.value, docs)
+        missing = np.flatnonzero(rows < 0)
+        rare = lists(np.searchsorted(missing, words.offsets.to_numpy()), words.flatten().take(missing))
+        yield pa.record_batch({"key": docs["key"], "words": rare})
+
+
+def _rare_ids(keyed: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
     """For each document, the ids of its rare words in order of position, each word closed by a mark."""
-    placed = docs.select(row_key().alias("key"), F.posexplode(_words()).alias("position", "word"))
-    missing = placed.join(F.broadcast(frequent.select("word")), "word", "left_anti")
-    found = join_hot(missing, rare, ["word"]).repartition("key")
+    schema = keyed.select("key").schema.add("words", ArrayType(StringType()))
+    missing = keyed.select("key", "text").mapInArrow(partial(_rare_words, frequent), schema)
+    found = missing.select("key", F.posexplode("words").alias("position", "word")).join(rare, "word")
     entries = F.collect_set(F.struct("position", F.array_append("ids", _END_OF_WORD).alias("ids")))
-    return found.groupBy("key").agg(F.flatten(F.sort_array(entries)["ids"]).alias("rare_ids"))
+    return found.repartition("key").groupBy("key").agg(F.flatten(F.sort_array(entries)["ids"]).alias("rare_ids"))
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """String each document's words together, filling those without ids from its list of rare ids."""
-    for words, offsets in whole_runs(batches, _ROWS_AT_ONCE):
-        marked = words["rare_ids"].flatten().to_numpy()
+def _assemble(
+    frequent: Broadcast, pieces: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Join each word to the frequent ones, and give those that are not found the next of the rare ids."""
+    for docs in text_slices(batches, _SLICE_BYTES):
+        marked = docs["rare_ids"].flatten().to_numpy()
         ends = np.flatnonzero(marked == _END_OF_WORD)
-        rare = lists(np.append(0, ends - np.arange(len(ends))), np.delete(marked, ends))
-        source = np.arange(len(words))
-        source[words["ids"].is_null().to_numpy(zero_copy_only=False)] = len(words) + np.arange(len(rare))
-        ids = pa.concat_arrays([words["ids"].cast(vocabulary.IDS), rare]).take(source)
-        yield pa.record_batch({"doc_id": words["doc_id"].take(offsets[:-1]), "ids": merged_lists(ids, offsets)})
-
-
-def encode(docs: DataFrame, tokenizer_file: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+        rare_ids = lists(np.append(0, ends - np.arange(len(ends))), np.delete(marked, ends))
+        words, rows = _joined_to_frequent(frequent.value, docs)
+        rows[rows < 0] = len(frequent.value) + np.arange(len(rare_ids))
+        known, offsets = pa.concat_arrays([frequent.value["ids"], rare_ids]), words.offsets.to_numpy()
+        for part in slices(np.diff(offsets), _ENTRIES_AT_ONCE):
+            own = offsets[part.start : part.stop + 1]
+            ids = merged_lists(known.take(rows[own[0] : own[-1]]), own - own[0])
+            encoded = pa.record_batch({"doc_id": docs["doc_id"][part], "ids": ids})
+            yield encoded.append_column("text", _decoded(*pieces.value, ids)) if pieces else encoded
+
+
+def encode(
+    docs: DataFrame, tokenizer_file: str, broadcast_words: int = BROADCAST_WORDS, round_trip: bool = False
+) -> DataFrame:
     """`doc_id` and the `ids` that the tokenizer gives each whole text, with no special tokens added.
 
     The tokenizer must drop white space. A null, empty or blank text has no ids. Repeated rows and ids are
     encoded each by itself. `broadcast_words` affects only the cost: any value gives the same result.
+    With `round_trip`, the same pass adds the `text` that `decode` gives, which shows what the tokenizer loses.
     """
     spark, tokenizer, docs = docs.sparkSession, vocabulary.read_tokenizer(tokenizer_file), texts(docs)
     words = ["It's", "1999,", "naïve", "words"]
     vocabulary.require_separable(tokenizer, " \n".join(words), words)
+    keyed = docs.withColumn("key", row_key())
     with session_settings(spark, _SPARING_DISK), discarding_intermediates():
         table = materialize(word_table(docs, tokenizer))
         is_frequent = _is_frequent(table, broadcast_words)
-        frequent = write_table(table.where(is_frequent).drop("count"), new_folder(spark, "frequent-words"))
-        rare = table.where(~is_frequent).drop("count")
-        rare_ids = write_table(_rare_ids(docs, frequent, rare), new_folder(spark, "rare-ids"))
+        # White space at the edge of a text leaves an empty word there.
+        no_word = pa.table({"word": [""], "ids": pa.array([[]], vocabulary.IDS)})
+        entries = pa.concat_tables([no_word, table.where(is_frequent).drop("count").toArrow().cast(no_word.schema)])
+        frequent = spark.sparkContext.broadcast(entries.combine_chunks().to_batches()[0])
+        rare_ids = _rare_ids(keyed, frequent, table.where(~is_frequent).drop("count"))
+        rare_ids = write_table(rare_ids, new_folder(spark, "rare-ids"))
+
+    assemble = partial(_assemble, frequent, _piece_table(docs, tokenizer) if round_trip else None)
+    schema = "doc_id bigint, ids array<int>" + (", text string" if round_trip else "")
+    return keyed.join(rare_ids, "key", "left").drop("key").mapInArrow(assemble, schema)
 
-    patched = docs.withColumn("key", row_key()).join(rare_ids, "key", "left")
-    placed = patched.select("doc_id", "rare_ids", F.posexplode(_words()).alias("position", "word"))
-    joined = placed.join(F.broadcast(frequent), "word", "left")
-    once = F.when(F.col("position") == 0, F.col("rare_ids")).alias("rare_ids")
-    return joined.select("position", "doc_id", "ids", once).mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+
+def _piece_table(docs: DataFrame, tokenizer: Tokenizer) -> Broadcast:
+    """The vocabulary as a table of `id` and `piece`, with the tokenizer's way to turn pieces into text."""
+    entries = tokenizer.get_vocab()
+    table = pa.record_batch({"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)})
+    return docs.sparkSession.sparkContext.broadcast((table, tokenizer.decoder))
 
 
-def _join_pieces(decoder: Decoder | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens, offsets in whole_runs(batches, _ROWS_AT_ONCE):
-        unknown = pc.indices_nonzero(tokens["piece"].is_null()).to_numpy()
-        pieces = lists(offsets - np.searchsorted(unknown, offsets), tokens["piece"].drop_null().cast(pa.string()))
-        text = pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
-        rows = pa.RecordBatch.from_struct_array(tokens["row"].take(offsets[:-1]))
-        yield rows.append_column("text", text)
+def _decoded(table: pa.RecordBatch, decoder: Decoder | None, ids: pa.ListArray) -> pa.Array:
+    """An inner join of each list's ids to the table of pieces, which are strung together in order of position."""
+    rows = pc.index_in(ids.flatten(), table["id"])
+    offsets = offsets_of(ids.value_lengths().to_numpy())
+    unknown_before = np.searchsorted(pc.indices_nonzero(rows.is_null()).to_numpy(), offsets)
+    pieces = lists(offsets - unknown_before, table["piece"].take(rows.drop_null()))
+    return pa.array(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -123,14 +154,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     All other columns stay, except an old `text`. A null or empty list gives an empty text, and ids that are
     null or outside the vocabulary are skipped.
     """
-    tokenizer = vocabulary.read_tokenizer(tokenizer_file)
-    entries = tokenizer.get_vocab()
-    table = pa.table({"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)})
-    kept = [field for field in encoded.schema if field.name.lower() not in ("ids", "text")]
-    row = F.struct(*[F.col("`" + field.name.replace("`", "``") + "`") for field in kept]).alias("row")
-
-    placed = encoded.select(row, "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-    pieces = placed.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    position = F.coalesce("position", F.lit(0))
-    tokens = pieces.select(position.alias("position"), "piece", F.when(position == 0, F.col("row")).alias("row"))
-    return tokens.mapInArrow(partial(_join_pieces, tokenizer.decoder), StructType(kept).add("text", "string"))
+    pieces = _piece_table(encoded, vocabulary.read_tokenizer(tokenizer_file))
+
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        parts = slices(ids.value_lengths().to_numpy(), _ENTRIES_AT_ONCE)
+        return pa.concat_arrays([_decoded(*pieces.value, ids[part]) for part in parts])
+
+    return encoded.withColumn("text", text(F.coalesce("ids", F.array()).cast("array<int>"))).drop("ids")

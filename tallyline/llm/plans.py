@@ -57,12 +57,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of the ids and of the decoded text."""
-    tokenizer_file = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe.encode(_documents(spark, data_dir), tokenizer_file).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": _digest(F.col("ids").cast("array<string>"), " ")}
+    return bpe.encode(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _digest(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, tokenizer_file)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

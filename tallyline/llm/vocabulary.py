@@ -1,15 +1,19 @@
 """A tokenizer file of the `tokenizers` library, read once and sent to the tasks that need it."""
 
 import os
+from array import array
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyline.llm.batches import lists
+
 IDS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 32
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -34,12 +38,13 @@ def encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """The ids of each string by itself, with no special tokens added."""
     # A task has one core, so the library's own threads would only get in the way.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    parts = [pa.array([], IDS)]
+    ids, offsets = array("i"), array("i", [0])
     for at in range(0, len(words), _WORDS_PER_CALL):
-        some = words[at : at + _WORDS_PER_CALL].to_pylist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], IDS))
-    return pa.concat_arrays(parts)
+        some = words[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+    return lists(np.asarray(offsets), np.asarray(ids))
 
 
 def require_separable(tokenizer: Tokenizer, text: str, words: list[str]) -> None:

@@ -4,10 +4,9 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tallyline.llm.arrays import quoted, running
-from tallyline.llm.batches import slices, utf8, whole_runs
+from tallyline.llm.batches import slices, utf8
 
 
 def test_slices_cover_everything_within_the_budget():
@@ -23,17 +22,6 @@ def test_bytes_of_a_sliced_array():
     assert (data.tobytes().decode(), offsets.tolist()) == ("éab", [0, 2, 2, 4])
 
 
-def test_runs_are_never_cut():
-    batches = [pa.record_batch({"position": part}) for part in ([0, 1], [2, 3], [4, 0, 0, 1], [2], [0])]
-    found = [(batch["position"].to_pylist(), offsets.tolist()) for batch, offsets in whole_runs(batches, 2)]
-    assert found == [([0, 1, 2, 3, 4], [0, 5]), ([0, 0, 1, 2], [0, 1, 4]), ([0], [0, 1])]
-
-
-def test_runs_out_of_order_are_an_error():
-    with pytest.raises(RuntimeError):
-        list(whole_runs([pa.record_batch({"position": [0, 2, 1]})], 10))
-
-
 def test_running_totals_of_every_length(spark):
     totals = running("slice(sequence(1, 40), 1, int(id))", "{} + {}")
     for length, found in spark.range(35).selectExpr("id", totals).collect():
