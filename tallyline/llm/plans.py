@@ -3,10 +3,6 @@
 Long outputs, such as token ids and spans, are reported as counts and digests, which are cheap to keep and compare.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +32,10 @@ def _digest(values: Column, separator: str) -> Column:
 
 def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the corpus as token files into a new folder, and read back each document's place, length and CRC-32."""
-
-    @F.arrow_udf("bigint")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(row.values, "<u4")) for row in ids], pa.int64())
-
     folder = folder or new_folder(spark, "tokens")
     token_files.write_token_files(_documents(spark, data_dir), folder, tokenizer_path(BYTE_TOKENIZER), END_ID)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), crc32("ids").alias("ids_crc32")
-    )
+    written = token_files.read_token_files(spark, folder, as_bytes=True)
+    return written.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyline.llm import vocabulary
-from tallyline.llm.batches import lists, merged_lists, offsets_of, text_slices, utf8
+from tallyline.llm.batches import lists, merged_lists, offsets_of, strings_between, text_slices, utf8
 from tallyline.llm.corpus import texts
 from tallyline.operators.skew import SplitWindow, running_sum
 from tallyline.sources.files import Folder, publishing, task_filesystem
@@ -38,6 +39,7 @@ MANIFEST = "file_name string, n_documents bigint, n_sequences bigint, n_tokens b
 
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
+_WORDS_PER_RUN = 32
 _IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
@@ -72,14 +74,33 @@ def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[stops] = _IS_ALPHANUMERIC[data[stops - 1]]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, text_offsets)
+    return strings_between(data, cuts), np.searchsorted(cuts, text_offsets)
+
+
+def _encode_in_runs(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Words that would be cut apart again are encoded in runs, which is twice as fast."""
+    data, offsets = utf8(words)
+    is_plain = pc.match_substring_regex(words, r"^[ \n]\pL+$").to_numpy(zero_copy_only=False)
+    is_cut = np.ones(len(offsets), bool)
+    is_cut[1:-1] = ~(is_plain[1:] & is_plain[:-1])
+    is_cut[::_WORDS_PER_RUN] = True
+    ids = vocabulary.encode_each(tokenizer, strings_between(data, offsets[is_cut])).flatten()
+    return lists(np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), offsets), ids)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level piece has one character for each."""
+    sizes = np.array([len(tokenizer.id_to_token(at) or "") for at in range(max(tokenizer.get_vocab().values()) + 1)])
+    for at, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[at] = len(token.content.encode())
+    return sizes
 
 
 def _encode(tokenizer: Tokenizer, memo: dict, text: pa.Array) -> pa.ListArray:
     """The ids of each text. The tokenizer sees only the words that a memo of bounded size lacks."""
     if not memo or sum(column.nbytes for column in memo.values()) > _MEMO_BYTES:
         memo.update(words=pa.array([], pa.large_string()), ids=pa.array([], vocabulary.IDS))
+        memo["token_bytes"] = _token_bytes(tokenizer)
     words, offsets = _words(text)
     coded = words.dictionary_encode()
     found = pc.index_in(memo["words"], coded.dictionary)
@@ -90,7 +111,7 @@ def _encode(tokenizer: Tokenizer, memo: dict, text: pa.Array) -> pa.ListArray:
     new_words = coded.dictionary.take(unseen)
     memo.update(
         words=pa.concat_arrays([memo["words"], new_words]),
-        ids=pa.concat_arrays([memo["ids"], vocabulary.encode_each(tokenizer, new_words)]),
+        ids=pa.concat_arrays([memo["ids"], _encode_in_runs(tokenizer, memo["token_bytes"], new_words)]),
     )
     return merged_lists(memo["ids"].take(rows[coded.indices.to_numpy()]), offsets)
 
@@ -158,6 +179,8 @@ def write_token_files(
     Null ids come first, and rows with one id follow the hash of their text. No documents give no files.
     """
     spark, tokenizer = docs.sparkSession, vocabulary.read_tokenizer(tokenizer_file)
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        raise ValueError("Token files need a byte-level tokenizer that leaves the text as it is")
     specials = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = f"It's  1,999.\n\n naïve e.g. www.site.com?! ...\n{specials} end"
     vocabulary.require_separable(tokenizer, probe, _words(pa.array([probe]))[0].to_pylist())
@@ -192,22 +215,27 @@ def _documents(sequences: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
     yield open_doc, lists(np.array([0, sum(map(len, open_ids))]), np.concatenate(open_ids))
 
 
-def _read_files(location: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(location: str, as_bytes: bool, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = task_filesystem(location)
     for name, start in python_rows(files):
         with filesystem.open_input_stream(f"{folder}/{name}", compression=None) as stream:
             for doc_ids, ids in _documents(pa.ipc.open_stream(stream)):
                 offsets = start + ids.offsets.to_numpy().astype(np.int64)
+                if as_bytes:
+                    ids = pa.array([np.asarray(row.values, "<u4").tobytes() for row in ids], pa.binary())
                 yield pa.record_batch({"doc_id": doc_ids, "start": offsets[:-1], "ids": ids})
                 start = offsets[-1]
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in a folder of token files: `doc_id`, `start` in the whole stream, and `ids`."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """The documents in a folder of token files: `doc_id`, `start` in the whole stream, and `ids`.
+
+    The ids are an array or, `as_bytes`, a binary value of little-endian unsigned 32-bit integers.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest")
     files = spread_files(manifest).select("file_name", "start")
-    read = partial(_read_files, Folder(spark, folder).location)
-    return files.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    read = partial(_read_files, Folder(spark, folder).location, as_bytes)
+    return files.mapInArrow(read, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 class TokenFile:
