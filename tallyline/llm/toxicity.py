@@ -5,6 +5,7 @@ The score is density / (density + threshold), so it is 0 without a match and 0.5
 A lexicon can be written by hand, or learned from labelled documents in any language.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -42,7 +43,6 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # Added to the length of every text, so that one word in a fragment does not weigh like a tirade.
 PADDING_WORDS = 10
 
-_MIN_DOCUMENTS = 2
 _MIN_RATE_RATIO = 5
 _VOTES_PER_DOCUMENT = 3
 _BANDS_PER_DOUBLING = 16
@@ -139,7 +139,9 @@ def _weights(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) ->
     held = examples.selectExpr("toxic", f"explode({terms}) AS term")
     counts = held.groupBy("term").agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
     weight = F.log((F.col("in_toxic") + prior) / n_toxic) - F.log((F.col("in_clean") + 1 - prior) / n_clean)
-    telling = f"in_toxic >= {_MIN_DOCUMENTS} AND in_toxic > in_clean AND weight >= ln({_MIN_RATE_RATIO})"
+    # The more texts there are, the more rare words occur in toxic ones alone by chance.
+    min_texts = max(2, round(math.log(n_toxic)) - 2)
+    telling = f"in_toxic >= {min_texts} AND in_toxic > in_clean AND weight >= ln({_MIN_RATE_RATIO})"
     candidates = counts.withColumn("weight", weight).where(telling)
     candidates = materialize(candidates.orderBy(F.desc("weight"), "term").limit(max_terms))
 
