@@ -13,11 +13,11 @@ def let(body: str, /, **values: str) -> str:
 
 def running(values: str, step: str) -> str:
     """The running totals of an array under an associative `step`, such as `{} + {}`, by repeated doubling."""
-    earlier = "run_so_far[run_at - shiftleft(1, run_round)]"
-    doubled = f"if(run_at < shiftleft(1, run_round), run_value, {step.format(earlier, 'run_value')})"
-    rounds = "sequence(0, cast(log2(greatest(size(run_values), 1)) AS int))"
-    one_round = f"(run_so_far, run_round) -> transform(run_so_far, (run_value, run_at) -> {doubled})"
-    return let(f"aggregate({rounds}, run_values, {one_round})", run_values=values)
+    earlier = "run_so_far[run_at - shiftleft(1, run_pass)]"
+    doubled = f"if(run_at < shiftleft(1, run_pass), run_value, {step.format(earlier, 'run_value')})"
+    passes = "sequence(0, cast(log2(greatest(size(run_values), 1)) AS int))"
+    one_pass = f"(run_so_far, run_pass) -> transform(run_so_far, (run_value, run_at) -> {doubled})"
+    return let(f"aggregate({passes}, run_values, {one_pass})", run_values=values)
 
 
 def quoted(text: str) -> str:

@@ -45,11 +45,11 @@ def _grow(
 
 
 def fit_trees(
-    features: np.ndarray, positives: np.ndarray, examples: np.ndarray, rounds: int = 40, depth: int = 4
+    features: np.ndarray, positives: np.ndarray, examples: np.ndarray, n_trees: int = 40, depth: int = 4
 ) -> tuple[list[Split | float], np.ndarray]:
     """Trees whose sum is the log odds of a positive, and that sum for each row, also for rows without examples."""
     trees, margins = [], np.zeros(len(features))
-    for _ in range(rounds):
+    for _ in range(n_trees):
         chance = 1 / (1 + np.exp(-margins))
         tree, steps = _grow(features, positives - examples * chance, examples * chance * (1 - chance), depth)
         trees.append(tree)

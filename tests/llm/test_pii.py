@@ -114,7 +114,7 @@ def test_without_examples_only_base_spans_are_found(spark):
 def test_trees_give_the_same_margins_in_sql(spark):
     features = np.array([(a, b) for a in range(6) for b in range(6)])
     positives = 10 * ((features[:, 0] > 1) ^ (features[:, 1] > 3))
-    trees, margins = fit_trees(features, positives, np.full(len(features), 10), rounds=5)
+    trees, margins = fit_trees(features, positives, np.full(len(features), 10), n_trees=5)
     rows = spark.createDataFrame([(row,) for row in features.tolist()], "f array<int>")
     found = [row[0] for row in rows.selectExpr(" + ".join(tree_sql(tree, "f") for tree in trees)).collect()]
     assert found == pytest.approx(margins) and ((margins > 0) == (positives > 0)).all()
