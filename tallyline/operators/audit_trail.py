@@ -7,7 +7,7 @@ from tallyline.functions.money import AMOUNT, or_zero, total
 from tallyline.functions.text import first_label
 from tallyline.functions.variance import billing_status, total_variance
 from tallyline.ledger import Ledger
-from tallyline.operators.matching import invoiced_totals, order_terms
+from tallyline.operators.matching import invoiced_totals, order_terms, ordered_items
 from tallyline.operators.reports import SUMMARY_COLUMNS, mismatch_count
 from tallyline.operators.skew import SplitWindow, join_hot, previous, running_sum
 from tallyline.schemas import ORDER_ITEM
@@ -70,7 +70,7 @@ def changes_since_last_report(ledger: Ledger) -> DataFrame:
         )
         .where("added_amount IS NOT NULL")
     )
-    return moved.join(order_terms(ledger), ORDER_ITEM, "left").select(
+    return moved.join(ordered_items(ledger), ORDER_ITEM, "left").select(
         *moved.columns,
         billing_status(invoiced="reported_qty").alias("reported_status"),
         billing_status(invoiced="current_qty").alias("current_status"),

@@ -40,7 +40,7 @@ def _fitting_orders(suspects: DataFrame, ledger: Ledger) -> DataFrame:
     wanted = baskets.select("*", F.explode("items").alias("item_code"))
     lines = materialize(
         join_hot(
-            ledger.order_lines.select(*ORDER_ITEM, "unit_price"),
+            matching.ordered_items(ledger).selectExpr(*ORDER_ITEM, "ordered_unit_price AS unit_price"),
             wanted.select("item_code").distinct(),
             ["item_code"],
             "left_semi",

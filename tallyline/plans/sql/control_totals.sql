@@ -1,3 +1,4 @@
+-- uses: ordered_item
 SELECT date_trunc('month', l.created_at)::DATE AS month_start,
        CASE WHEN i.id IS NULL THEN 'NO_INVOICE' WHEN o.id IS NULL THEN 'NO_ORDER'
             WHEN p.id IS NULL THEN 'UNORDERED' ELSE 'RECONCILED' END AS bucket,
@@ -6,5 +7,5 @@ SELECT date_trunc('month', l.created_at)::DATE AS month_start,
 FROM invoice_line_item l
 LEFT JOIN invoice i ON i.id = l.invoice_id
 LEFT JOIN purchase_order o ON o.id = i.purchase_order_id
-LEFT JOIN purchase_order_line_item p ON p.purchase_order_id = o.id AND p.item_code = l.item_code
+LEFT JOIN ordered_item p ON p.purchase_order_id = o.id AND p.item_code = l.item_code
 GROUP BY ALL

@@ -5,7 +5,7 @@ import pytest
 
 from tallyline.session import build_session
 from tests.support.books import Books
-from tests.support.odd_books import odd_books
+from tests.support.odd_books import odd_books, with_repeated_keys
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def odd_dir(spark, tmp_path_factory):
     return odd_books(seed=1).save(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def repeated_dir(spark, tmp_path_factory):
+    return with_repeated_keys(odd_books(seed=2)).save(tmp_path_factory.mktemp("repeated"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return Books().save(tmp_path_factory.mktemp("empty"))

@@ -129,3 +129,13 @@ def odd_books(seed):
     for rows in books.tables.values():
         chance.shuffle(rows)
     return books
+
+
+def with_repeated_keys(books):
+    """Repeat some ordered items, at other quantities and prices, and some report links."""
+    for _, order, number, item, *_, created_at, updated_at in books.tables["purchase_order_line_item"][::6]:
+        values = (order, 100 + number, *line(item, 2, "1.05"), created_at, updated_at)
+        books.add("purchase_order_line_item", next(books.ids), *values)
+    for _, *link in books.tables["report_invoice"][::6]:
+        books.add("report_invoice", next(books.ids), *link)
+    return books
