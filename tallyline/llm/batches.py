@@ -15,10 +15,10 @@ def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
         yield from map(slice, edges, edges[1:])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """A task's rows in batches of about `budget` bytes of the column `text`. No text is cut."""
+def text_slices(batches: Iterable[pa.RecordBatch], budget: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches of about `budget` bytes of a column. No value is cut."""
     for batch in batches:
-        for part in slices(pc.binary_length(batch["text"]).to_numpy(), budget):
+        for part in slices(pc.binary_length(batch[column]).to_numpy(), budget):
             yield batch[part]
     # Arrow keeps freed memory for itself, which an idle worker would withhold from the rest of its executor.
     pa.default_memory_pool().release_unused()

@@ -2,8 +2,8 @@
 
 Spark splits the texts at white space and counts the words, and the tokenizer encodes each distinct word
 once. The ids return to their positions by two joins. The most frequent words, which hold all hot keys, are
-broadcast. The rest are shuffled, and come back as one short list per document. So the corpus is never
-shuffled word by word.
+broadcast. The rest are shuffled, and come back as one short list per document. To meet that list, a
+document travels as the packed numbers of its frequent words, which take less room than its text.
 
 The broadcast joins, of words to ids and of ids to pieces, run on Arrow lists inside the tasks. As Spark joins
 they would explode every document into a row per token, and gathering those again costs several times as much.
@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
@@ -63,25 +62,39 @@ def _is_frequent(table: DataFrame, most: int) -> Column:
     return is_short
 
 
-def _joined_to_frequent(frequent: pa.RecordBatch, docs: pa.RecordBatch) -> tuple[pa.ListArray, np.ndarray]:
-    """The words of each document, and the row of every word among the frequent ones, or -1."""
-    words = pc.ascii_split_whitespace(docs["text"])
-    return words, pc.index_in(words.flatten(), frequent["word"]).fill_null(-1).to_numpy().copy()
+def _packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second bytes and so on. The runs of zeros vanish in a shuffle's compression."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _rare_words(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.ravel().view("<i4")
+
+
+def _look_up_words(frequent: Broadcast, column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join words to the frequent ones. Gives either their `numbers`, from 1 and 0 if rare, or the rare `words`."""
     for docs in text_slices(batches, _SLICE_BYTES):
-        words, rows = _joined_to_frequent(frequent.value, docs)
-        missing = np.flatnonzero(rows < 0)
-        rare = lists(np.searchsorted(missing, words.offsets.to_numpy()), words.flatten().take(missing))
-        yield pa.record_batch({"key": docs["key"], "words": rare})
+        words = pc.ascii_split_whitespace(docs["text"])
+        numbers = pc.index_in(words.flatten(), frequent.value["word"]).fill_null(-1).to_numpy() + 1
+        offsets, rare = words.offsets.to_numpy(), np.flatnonzero(numbers == 0)
+        if column == "numbers":
+            values = pa.array(map(_packed, np.split(numbers, offsets[1:-1])))
+        else:
+            values = lists(np.searchsorted(rare, offsets), words.flatten().take(rare))
+        yield pa.record_batch({"key": docs["key"], column: values})
+
 
+def _looked_up(docs: DataFrame, frequent: Broadcast, column: str, data_type: str) -> DataFrame:
+    keyed = docs.select(row_key().alias("key"), "text")
+    schema = f"key {keyed.schema['key'].dataType.simpleString()}, {column} {data_type}"
+    return keyed.mapInArrow(partial(_look_up_words, frequent, column), schema)
 
-def _rare_ids(keyed: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
+
+def _rare_ids(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
     """For each document, the ids of its rare words in order of position, each word closed by a mark."""
-    schema = keyed.select("key").schema.add("words", ArrayType(StringType()))
-    missing = keyed.select("key", "text").mapInArrow(partial(_rare_words, frequent), schema)
-    found = missing.select("key", F.posexplode("words").alias("position", "word")).join(rare, "word")
+    missing = _looked_up(docs, frequent, "words", "array<string>")
+    placed = missing.select("key", F.posexplode("words").alias("position", "word"))
+    found = materialize(placed.join(rare, "word").drop("word"))
     entries = F.collect_set(F.struct("position", F.array_append("ids", _END_OF_WORD).alias("ids")))
     return found.repartition("key").groupBy("key").agg(F.flatten(F.sort_array(entries)["ids"]).alias("rare_ids"))
 
@@ -89,14 +102,15 @@ def _rare_ids(keyed: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFra
 def _assemble(
     frequent: Broadcast, pieces: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Join each word to the frequent ones, and give those that are not found the next of the rare ids."""
-    for docs in text_slices(batches, _SLICE_BYTES):
+    """Give each frequent word its ids by number, and each other word the next of the rare ids."""
+    for docs in text_slices(batches, _SLICE_BYTES, "numbers"):
         marked = docs["rare_ids"].flatten().to_numpy()
         ends = np.flatnonzero(marked == _END_OF_WORD)
         rare_ids = lists(np.append(0, ends - np.arange(len(ends))), np.delete(marked, ends))
-        words, rows = _joined_to_frequent(frequent.value, docs)
+        numbers = [_unpacked(packed) for packed in docs["numbers"].to_pylist()]
+        rows, offsets = np.concatenate(numbers) - 1, offsets_of([len(own) for own in numbers])
         rows[rows < 0] = len(frequent.value) + np.arange(len(rare_ids))
-        known, offsets = pa.concat_arrays([frequent.value["ids"], rare_ids]), words.offsets.to_numpy()
+        known = pa.concat_arrays([frequent.value["ids"], rare_ids])
         for part in slices(np.diff(offsets), _ENTRIES_AT_ONCE):
             own = offsets[part.start : part.stop + 1]
             ids = merged_lists(known.take(rows[own[0] : own[-1]]), own - own[0])
@@ -116,20 +130,21 @@ def encode(
     spark, tokenizer, docs = docs.sparkSession, vocabulary.read_tokenizer(tokenizer_file), texts(docs)
     words = ["It's", "1999,", "naïve", "words"]
     vocabulary.require_separable(tokenizer, " \n".join(words), words)
-    keyed = docs.withColumn("key", row_key())
     with session_settings(spark, _SPARING_DISK), discarding_intermediates():
         table = materialize(word_table(docs, tokenizer))
         is_frequent = _is_frequent(table, broadcast_words)
         # White space at the edge of a text leaves an empty word there.
         no_word = pa.table({"word": [""], "ids": pa.array([[]], vocabulary.IDS)})
-        entries = pa.concat_tables([no_word, table.where(is_frequent).drop("count").toArrow().cast(no_word.schema)])
+        ranked = table.where(is_frequent).toArrow().sort_by([("count", "descending")]).drop_columns("count")
+        entries = pa.concat_tables([no_word, ranked.cast(no_word.schema)])
         frequent = spark.sparkContext.broadcast(entries.combine_chunks().to_batches()[0])
-        rare_ids = _rare_ids(keyed, frequent, table.where(~is_frequent).drop("count"))
+        rare_ids = _rare_ids(docs, frequent, table.where(~is_frequent).drop("count"))
         rare_ids = write_table(rare_ids, new_folder(spark, "rare-ids"))
 
     assemble = partial(_assemble, frequent, _piece_table(docs, tokenizer) if round_trip else None)
     schema = "doc_id bigint, ids array<int>" + (", text string" if round_trip else "")
-    return keyed.join(rare_ids, "key", "left").drop("key").mapInArrow(assemble, schema)
+    numbered = _looked_up(docs, frequent, "numbers", "binary").join(rare_ids, "key", "left")
+    return numbered.selectExpr("key.id AS doc_id", "numbers", "rare_ids").mapInArrow(assemble, schema)
 
 
 def _piece_table(docs: DataFrame, tokenizer: Tokenizer) -> Broadcast:
