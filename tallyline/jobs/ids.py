@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tallyline.sources.store import Store
+from tallyline.sources.store import Append, Change, Store
 
 
 def last_id(store: Store) -> int:
@@ -25,3 +26,11 @@ def reserve_ids(store: Store, *tables: DataFrame) -> Store:
     ]
     highest = reduce(DataFrame.union, ids).groupBy().max().first()[0] if ids else None
     return store.mark(last_id=max(last_id(store), highest or 0))
+
+
+def append_with_ids(store: Store, stamped: dict[str, DataFrame], **also: Change) -> Store:
+    """Append rows with new ids to some tables, and raise the mark by what the writes themselves observe."""
+    seen = {name: Observation() for name in stamped}
+    appends = {name: Append(rows.observe(seen[name], F.max("id").alias("id"))) for name, rows in stamped.items()}
+    draft = store.write(**appends, **also)
+    return draft.mark(last_id=max(last_id(store), *(observed.get.get("id") or 0 for observed in seen.values())))

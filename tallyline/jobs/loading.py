@@ -1,7 +1,7 @@
 """Starting a store from an existing copy of the ledger."""
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tallyline.operators import integrity
 from tallyline.schemas import GENERATIONS, LEDGER_SCHEMAS, LINE_TABLES, ForeignKey
 from tallyline.sources.store import Replace, Store, Upsert
 from tallyline.sources.tables import table_path
-from tallyline.workspace import concurrently, discarding_intermediates, materialize, materialize_all
+from tallyline.workspace import discarding_intermediates, materialize_all
 
 
 def _linked(store: Store, data_dir: str, names: Iterable[str]) -> Store:
@@ -31,7 +31,6 @@ def link_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGER
     return store if store.version else _linked(store, data_dir, names).commit()
 
 
-@discarding_intermediates()
 def adopt_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGER_SCHEMAS)) -> Store:
     """Like `link_tables`, for a store that will take new documents.
 
@@ -42,13 +41,11 @@ def adopt_tables(store: Store, data_dir: str, names: Iterable[str] = tuple(LEDGE
         return store
     store = _linked(store, data_dir, names)
 
-    def without_strays(key: ForeignKey) -> Upsert | None:
-        strays = materialize(integrity.orphans(store.ledger, key).select("id"))
-        return None if strays.isEmpty() else Upsert(store.read(key.child).limit(0), ["id"], removed=strays)
+    def without_strays(key: ForeignKey) -> Upsert:
+        return Upsert(store.read(key.child).limit(0), ["id"], removed=integrity.orphans(store.ledger, key))
 
     keys = [key for key in LINE_TABLES.values() if key.child in store.tables]
-    removals = concurrently(store.spark, *[partial(without_strays, key) for key in keys])
-    return store.write(**{key.child: removal for key, removal in zip(keys, removals) if removal}).commit()
+    return store.write(**{key.child: without_strays(key) for key in keys}).commit()
 
 
 @discarding_intermediates()

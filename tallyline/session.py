@@ -19,6 +19,8 @@ SETTINGS = {
     # Every run and batch repeats a few hundred plan fragments; these two let their compiled code be reused.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Fetching a small batch's keys then takes one job, not one for each growing share of its files.
+    "spark.sql.limit.initialNumPartitions": "32",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

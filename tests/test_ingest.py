@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tallyline.jobs import ingest
+from tallyline.jobs.ids import last_id
 from tallyline.operators.integrity import orphan_rows
 from tallyline.plans import ingest as plans
 from tallyline.plans.reports import report_audit
@@ -123,6 +124,9 @@ def test_an_early_invoice_waits_and_each_report_covers_the_whole_order(spark, tm
     ledger = office.store().ledger
     links = ledger.links.join(ledger.reports, "report_id").selectExpr("day(reported_at)", "invoice_id")
     assert bag(links) == bag([(2, "I1"), (3, "I1"), (3, "I2")])
+    for name in ("invoice_line_item", "report", "report_invoice"):
+        ids = [row.id for row in ledger[name].collect()]
+        assert len(set(ids)) == len(ids) and max(ids) <= last_id(office.store())
 
 
 def test_a_run_stopped_before_each_of_its_commits_loses_and_doubles_nothing(spark, tmp_path):
