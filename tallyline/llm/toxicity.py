@@ -44,7 +44,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 PADDING_WORDS = 10
 
 _MIN_RATE_RATIO = 5
-_VOTES_PER_DOCUMENT = 3
+# What a text gives its strongest words. The last may be a bystander, so it does not suffice alone.
+_VOTES = (1, 1, 0.5)
 _BANDS_PER_DOUBLING = 16
 _WORDS = f"filter(array_distinct(split(text, ' ')), word -> octet_length(word) BETWEEN 1 AND {MAX_TERM_BYTES})"
 _STEMS = f"transform(filter(array{STEM_LENGTHS}, n -> n <= length(word)), n -> concat(left(word, n), '*'))"
@@ -150,8 +151,9 @@ def _weights(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) ->
     offers = words.withColumn("term", F.explode(F.expr(_TERMS_OF_WORD))).join(F.broadcast(candidates), "term")
     best = offers.groupBy("example", "word").agg(F.max(strength).alias("best"))
     ballots = best.groupBy("example").agg(F.sort_array(F.collect_set("best"), asc=False).alias("ranked"))
-    votes = ballots.select(F.inline(F.slice("ranked", 1, _VOTES_PER_DOCUMENT)))
-    elected = votes.groupBy("term", "weight", "in_clean").count().where("count > in_clean")
+    places = ballots.select(F.posexplode(F.slice("ranked", 1, len(_VOTES))))
+    votes = places.selectExpr("col.*", f"array{_VOTES}[pos] AS votes").groupBy("term", "weight", "in_clean")
+    elected = votes.agg(F.sum("votes").alias("votes")).where("votes >= in_clean + 1")
     return dict(sorted(elected.select("term", "weight").collect()))
 
 
