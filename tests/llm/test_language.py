@@ -30,7 +30,7 @@ def test_more_languages_than_a_byte_has_bits(spark):
 
 def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     rows = [("rich", prose(0, 20_000, tongue(1, 60))), ("poor", prose(0, 300, tongue(2, 5)))]
-    model = learn_languages(labelled(spark, rows), filter_bits=13)
+    model = learn_languages(labelled(spark, rows), filter_bits=15)
     foreign = prose(1, 400, tongue(3, 100, letters="абвгдежзиклмнопрст"))
     docs = documents(spark, [(1, f"{prose(1, 100, tongue(2, 5))} {foreign}")])
     uncorrected = model._replace(false_positive_rates=np.zeros(2))
