@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.batches import ranges, slices
@@ -153,7 +153,12 @@ def drop_near_duplicates(
 
     Null ids rank last, different texts under one id rank by their hash, and of repeated rows one stays.
     """
-    key = spare_name(docs, "key")
+    names = [spare_name(docs, name) for name in ("row_id", "row_hash")]
+
+    def flat(key: Column) -> dict[str, Column]:
+        # Spark would cast a struct for the join, and then shuffle the texts a second time.
+        return dict(zip(names, [F.coalesce(key["id"], F.lit(0)), F.xxhash64(key)]))
+
     firsts = _grouped(docs, shingle_words, max_distance, block_size).where("key = first")
-    unique = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return unique.join(firsts.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+    unique = docs.withColumns(flat(row_key())).dropDuplicates(names)
+    return unique.join(firsts.withColumns(flat(F.col("key"))).select(names), names, "left_semi").drop(*names)

@@ -8,8 +8,9 @@ import pytest
 import xxhash
 
 from tallyline.llm import plans, simhash
+from tallyline.workspace import session_settings
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
-from tests.support.compare import bag
+from tests.support.compare import bag, physical_plan
 
 
 def fingerprint_of(text):
@@ -62,7 +63,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [(5, one), (3, one.upper()), (3, one.upper()), (None, one), (3, two), (None, three), (8, None), (7, " ")]
     docs = documents(spark, rows + [(100 + number, two) for number in range(500)])
-    kept = simhash.drop_near_duplicates(docs)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(docs)
+        assert physical_plan(kept).count("Exchange hashpartitioning(row_id") == 2
     assert kept.columns == docs.columns
     assert bag(kept) == bag(documents(spark, [(3, one.upper()), (3, two), (None, three), (7, " ")]))
 
