@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.skew import join_hot
 from tallyline.workspace import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def edges_through(memberships: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal `shared` columns: a star to the smallest, not all pairs."""
@@ -36,12 +38,14 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges `a`-`b` with a `component`, which is one of its component's nodes."""
-    edges, merges = materialize(edges), []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+    edges, merges, tasks = materialize(edges), [], []
+    while (remaining := edges.count()) or not merges:
+        # The graph shrinks fast, and with the session's partitions a late pass would write mostly tiny files.
+        tasks.append(max(edges.sparkSession.sparkContext.defaultParallelism, remaining // EDGES_PER_TASK))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)).coalesce(tasks[-1])))
+        edges = materialize(_contract(edges, merges[-1]).coalesce(tasks[-1]))
     labels = merges.pop()
     for merge in reversed(merges):
         followed = join_hot(merge, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.selectExpr("node", "coalesce(final, component) AS component")
-    return materialize(labels)
+    return materialize(labels.coalesce(tasks[0]))
