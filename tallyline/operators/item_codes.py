@@ -12,6 +12,8 @@ from tallyline.schemas import ORDER_ITEM
 from tallyline.workspace import materialize
 
 MAX_DISTANCE = 2
+# Comparing a code with so many others costs less than shuffling its deletion variants.
+SMALL_ORDER_CODES = 128
 
 
 def _deletion_variants(code: str) -> Column:
@@ -26,21 +28,29 @@ def _deletion_variants(code: str) -> Column:
 
 
 def candidate_codes(billed: DataFrame, ordered: DataFrame) -> DataFrame:
-    """Each `billed_code` with each `ordered_code` of its order, once for every variant that they share."""
-    probes, index = (
-        codes.withColumn(f"{side}_bare", bare_code(f"{side}_code"))
-        .where(f"{side}_bare != ''")
-        .withColumn("variant", F.explode(_deletion_variants(f"{side}_bare")))
-        for side, codes in (("billed", billed), ("ordered", ordered))
-    )
-    return join_hot(probes, index, ["purchase_order_id", "variant"])
+    """Each `billed_code` with each `ordered_code` of its order that may be near it, some several times.
+
+    In a small order those are all its codes, and in a large one the codes with a shared variant. Both frames
+    are read more than once. Spark sizes the variants like the few codes they come from and would broadcast
+    them, so they are joined by sorting.
+    """
+    order = ["purchase_order_id"]
+    large = materialize(ordered.groupBy(order).count().where(F.col("count") > SMALL_ORDER_CODES).select(order))
+
+    def keyed(side: str, codes: DataFrame) -> DataFrame:
+        bare = codes.withColumn(f"{side}_bare", bare_code(f"{side}_code")).where(f"{side}_bare != ''")
+        sized = join_hot(bare, large.withColumn("is_large", F.lit(True)), order, "left")
+        variants = F.when(F.col("is_large"), _deletion_variants(f"{side}_bare")).otherwise(F.expr("array(0L)"))
+        return sized.withColumn("variant", F.explode(variants)).drop("is_large")
+
+    return join_hot(keyed("billed", billed), keyed("ordered", ordered).hint("merge"), [*order, "variant"])
 
 
 def mistyped_item_codes(ledger: Ledger) -> DataFrame:
     """For each billed code that is not on its order, the nearest ordered code within two edits.
 
-    Punctuation and case are ignored. Candidates are found through shared deletion variants of the whole
-    codes, which misses none.
+    Punctuation and case are ignored. In large orders, candidates are found through shared deletion variants
+    of the whole codes, which misses none.
     """
     billed = materialize(
         matching.invoiced_totals(ledger.billed_lines)
@@ -50,7 +60,7 @@ def mistyped_item_codes(ledger: Ledger) -> DataFrame:
     ordered = ledger.for_orders(billed).order_lines.selectExpr("purchase_order_id", "item_code AS ordered_code")
     distance = F.levenshtein("billed_bare", "ordered_bare", MAX_DISTANCE)
     return (
-        candidate_codes(billed, ordered)
+        candidate_codes(billed, materialize(ordered))
         .select(*billed.columns, "ordered_code", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()

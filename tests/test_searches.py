@@ -86,6 +86,27 @@ def test_candidates_for_codes_with_a_shared_ending_grow_linearly(spark):
     assert candidates(800) < 4.2 * candidates(200) < 30_000
 
 
+def test_variants_are_made_only_for_large_orders_and_never_broadcast(spark, tmp_path):
+    books, sizes = Books(), [300, *[4] * 500]
+    for number, size in enumerate(sizes):
+        codes = [f"PART-{7919 * item:07d}" for item in range(size)]
+        books.order(f"P{number}", *(line(code, 1, "1") for code in codes))
+        books.invoice(f"I{number}", f"P{number}", *(line(f"{code}X", 1, "1") for code in codes))
+    data_dir = books.save(tmp_path / "data")
+    with recording(spark, tmp_path) as work:
+        found = bag(mistyped_item_codes(read_ledger(spark, data_dir)))
+    assert found == stated(data_dir, "mistyped_item_codes") and found.total() == sum(sizes)
+    assert sum(work.rows_per_task(lambda node: node["nodeName"] == "Generate")) < 2 * (80 * 300 + 4 * 500)
+
+    def is_exploded(node):
+        return node["nodeName"] == "Generate" or any(map(is_exploded, node["children"]))
+
+    nodes = [event["sparkPlanInfo"] for event in work.events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        assert not (node["nodeName"] == "BroadcastExchange" and is_exploded(node))
+
+
 def test_the_pairs_of_one_repeated_basket_are_made_by_many_tasks(spark, tmp_path):
     books = Books()
     for number in range(2_000):
