@@ -4,37 +4,47 @@ The database's surrogate ids have 32 bits, so rows are numbered afresh, without
 The folder gets `<table>/` with the CSV files and `id_map/<table>/`, in Parquet, with the old and new ids.
 """
 
+from decimal import Decimal
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions import digests
 from tallyline.ledger import Ledger
 from tallyline.operators import integrity
-from tallyline.operators.skew import SplitWindow, join_hot, position
-from tallyline.schemas import INVOICE, LEDGER_SCHEMAS, LINE_VALUES, ORDER, UNIQUE_KEYS
+from tallyline.operators.skew import SplitWindow, join_hot, rank
+from tallyline.schemas import FOREIGN_KEYS, INVOICE, LEDGER_SCHEMAS, LINE_VALUES, ORDER, UNIQUE_KEYS
 from tallyline.sources.exports import CSV_OPTIONS
 from tallyline.sources.files import Folder
-from tallyline.workspace import concurrently, write_table
+from tallyline.workspace import concurrently, discarding_intermediates
 
 MAX_ID = 2**31 - 1
 RENUMBERED = [name for name in LEDGER_SCHEMAS if name not in (ORDER, INVOICE)]
 # The file that appears in the folder once everything has been read back and found right.
 VERIFIED = "_VERIFIED"
+IDS_PER_STRETCH = 4096
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # With every field in quotes, a loader cannot take empty text for null.
 _OPTIONS = {**CSV_OPTIONS, **_TIMES, "quoteAll": True, "lineSep": "\n"}
 
 
-def _id_map(rows: DataFrame, folder: str) -> DataFrame:
-    ids = rows.selectExpr("id AS source_id")
-    window = SplitWindow([], ["source_id"], like=ids)
+def _numbered(rows: DataFrame, map_folder: str) -> DataFrame:
+    """Write a table's id map, and return its rows under their new ids.
+
+    The rows are numbered like the map rather than joined to it. A repeated id stays one, for the check to find.
+    """
+    stored = rows.withColumnRenamed("id", "source_id").where("source_id IS NOT NULL")
+    window = SplitWindow([], ["source_id"], like=stored)
     if window.row_count > MAX_ID:
         raise OverflowError(f"{window.row_count} rows cannot be given 32-bit ids")
-    numbered = window.apply(ids, id=position())
-    return write_table(numbered.selectExpr("source_id", "int(id) AS id"), folder)
+    numbered = window.apply(stored, id=rank()).withColumn("id", F.col("id").cast("int"))
+    numbered.select("source_id", "id").write.parquet(map_folder, compression="zstd")
+    return numbered.select(rows.columns)
+
+
+def _id_map(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema("source_id bigint, id int").parquet(f"{folder}/id_map/{name}")
 
 
 def _renumbered(rows: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
@@ -53,45 +63,79 @@ def read_export(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(read)
 
 
-def _faults(ledger: Ledger, meant: dict[str, DataFrame], written: Ledger) -> DataFrame:
+def _checksum(rows: DataFrame) -> Column:
+    """An aggregate that is equal for the same rows in any order."""
+    digest = F.sha2(F.to_json(F.struct(*rows.columns), _TIMES), 256)
+    number = F.conv(F.substring(digest, 1, 15), 16, 10).cast("decimal(28,0)")
+    # A sum would work out a value that may be null several times for each row.
+    return F.sum(F.coalesce(number, F.lit(0))).alias("checksum")
+
+
+def _write_csv(rows: DataFrame, folder: str) -> Decimal | None:
+    """Write rows and return their `_checksum`, taken on the way so that they are computed only once."""
+    seen = Observation()
+    rows.observe(seen, _checksum(rows)).write.options(**_OPTIONS).csv(folder)
+    return seen.get.get("checksum")
+
+
+def _repeated_numbers(rows: DataFrame) -> DataFrame:
+    """The groups of 64 consecutive ids in which one occurs twice. An id is shuffled as a single bit."""
+    distinct = F.expr("bit_count(bit_or(shiftleft(1L, id & 63)))")
+    return rows.groupBy(F.shiftright("id", 6)).agg((F.count("*") > distinct).alias("repeats")).where("repeats")
+
+
+def _faults(ledger: Ledger, checksums: dict[str, Decimal | None], written: Ledger) -> DataFrame:
     """What is wrong with the files: other rows than were meant, repeated keys, and references to nothing."""
 
     def fault(rows: DataFrame, name: str, what: str) -> DataFrame:
         return rows.select(F.lit(f"{name} has {what}"))
 
-    def contents(rows: DataFrame, sign: int) -> DataFrame:
-        digested = rows.select(F.sha2(F.to_json(F.struct("*"), _TIMES), 256).alias("digest"))
-        return digested.select(F.lit(sign).alias("n"), (digests.limbs("digest")["limb_0"] * sign).alias("sum"))
-
-    faults = [integrity.orphan_rows(written).selectExpr("child_table || ' has orphans'")]
-    for name, rows in meant.items():
-        both = contents(rows, 1).union(contents(written[name], -1)).union(ledger[name].selectExpr("0", "0"))
-        totals = both.selectExpr("count_if(n = 0) = count_if(n < 0) AND coalesce(sum(sum), 0) = 0 AS equal")
+    def repeats(name: str, key: list[str]) -> DataFrame:
+        if key == ["id"] and name in RENUMBERED:
+            return fault(_repeated_numbers(written[name]), name, "repeated keys")
+        return fault(integrity.repeated_keys(integrity.key_suspects(written[name], key), key), name, "repeated keys")
+
+    searches = [partial(repeats, name, key) for name in checksums for key in [["id"], *UNIQUE_KEYS.get(name, ())]]
+    faults = concurrently(ledger[ORDER].sparkSession, *searches)
+    faults += [fault(integrity.missing_parents(written, key), key.child, "orphans") for key in FOREIGN_KEYS]
+    for name, checksum in checksums.items():
+        read_back = written[name].agg(F.count("*").alias("n"), _checksum(written[name]))
+        meant = ledger[name].selectExpr("-count(*)", f"-CAST('{checksum or 0}' AS DECIMAL(38,0))")
+        totals = read_back.union(meant).selectExpr("sum(n) = 0 AND sum(checksum) = 0 AS equal")
         faults.append(fault(totals.where("NOT equal"), name, "other rows than the store"))
-        for key in [["id"], *UNIQUE_KEYS.get(name, ())]:
-            faults.append(fault(integrity.repeated_keys(written[name], key), name, "repeated keys"))
     return reduce(DataFrame.union, faults).distinct()
 
 
+@discarding_intermediates()
 def export_for_database(ledger: Ledger, folder: str) -> None:
     """Write a ledger that keeps its constraints, as `load_store` leaves it, to a new folder, and verify it.
 
     Raises `OverflowError` for a table with more rows than ids, and `RuntimeError` if the files are faulty.
     """
     spark = ledger[ORDER].sparkSession
-    numberings = [partial(_id_map, ledger[name], f"{folder}/id_map/{name}") for name in RENUMBERED]
-    id_maps = dict(zip(RENUMBERED, concurrently(spark, *numberings)))
-    meant = {name: ledger[name] for name in LEDGER_SCHEMAS}
-    meant |= {name: _renumbered(ledger[name], "id", id_map) for name, id_map in id_maps.items()}
-    meant["report_invoice"] = _renumbered(meant["report_invoice"], "report_id", id_maps["report"])
-
-    writers = {name: rows.write.options(**_OPTIONS) for name, rows in meant.items()}
-    concurrently(spark, *[partial(writer.csv, f"{folder}/{name}") for name, writer in writers.items()])
-    if faults := _faults(ledger, meant, read_export(spark, folder)).collect():
+    numberings = [partial(_numbered, ledger[name], f"{folder}/id_map/{name}") for name in RENUMBERED]
+    meant = {name: ledger[name] for name in LEDGER_SCHEMAS} | dict(zip(RENUMBERED, concurrently(spark, *numberings)))
+    meant["report_invoice"] = _renumbered(meant["report_invoice"], "report_id", _id_map(spark, folder, "report"))
+
+    writes = [partial(_write_csv, rows, f"{folder}/{name}") for name, rows in meant.items()]
+    checksums = dict(zip(meant, concurrently(spark, *writes)))
+    if faults := _faults(ledger, checksums, read_export(spark, folder)).collect():
         raise RuntimeError(f"The export is not fit to load: {'; '.join(sorted(row[0] for row in faults))}")
     Folder(spark, folder).create_text(VERIFIED, "")
 
 
+def _with_source_ids(rows: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Look up each row's `source_id` by its place in a stretch of the gapless new ids.
+
+    Joined by stretch, neighbouring rows stay together and so compress well in the shuffle. Spark underrates
+    the size of arrays, hence the hint against a broadcast.
+    """
+    stretch = F.expr(f"(id - 1) DIV {IDS_PER_STRETCH} AS stretch")
+    in_order = F.expr("sort_array(collect_list(source_id)) AS source_ids")
+    joined = rows.select("*", stretch).join(id_map.groupBy(stretch).agg(in_order).hint("merge"), "stretch")
+    return joined.selectExpr(*rows.columns, f"source_ids[int((id - 1) % {IDS_PER_STRETCH})] AS source_id")
+
+
 def exported_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all six exported tables, each with its `table_name`, `source_id` and `export_id`."""
     written = read_export(spark, folder)
@@ -99,8 +143,7 @@ def exported_rows(spark: SparkSession, folder: str) -> DataFrame:
     def traced(name: str) -> DataFrame:
         rows = written[name].withColumn("source_id", F.col("id"))
         if name in RENUMBERED:
-            id_map = spark.read.schema("source_id bigint, id int").parquet(f"{folder}/id_map/{name}")
-            rows = written[name].join(id_map, "id")
+            rows = _with_source_ids(written[name], _id_map(spark, folder, name))
         ids = ["string(source_id) AS source_id", "string(id) AS export_id"]
         return rows.selectExpr(f"'{name}' AS table_name", *ids, "* EXCEPT (id, source_id)")
 

@@ -19,6 +19,11 @@ class Work:
     def jobs(self):
         return len(self._of("JobStart"))
 
+    @property
+    def shuffled_bytes(self):
+        tasks = [event["Task Metrics"] for event in self._of("TaskEnd") if "Task Metrics" in event]
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
     def rows_per_task(self, is_wanted):
         """The rows that each task took from the plan nodes that pass a test."""
         nodes, counters = [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event], set()

@@ -1,6 +1,7 @@
 """Reissuing stale reports, closing a month, and exporting. The odd text is made up for the tests."""
 
 import csv
+import random
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,10 @@ from tallyline.plans.reports import reissue_stale_reports
 from tallyline.plans.upkeep import export_for_database
 from tallyline.schemas import LEDGER_SCHEMAS
 from tallyline.sources.store import Store
+from tallyline.workspace import session_settings
 from tests.support.books import ARRIVAL, Books, invoice_sheet, line, worked_example
 from tests.support.compare import bag, stated
+from tests.support.events import recording
 from tests.support.stops import Stopped, stopping_at_commit
 from tests.support.xlsx import read_report
 
@@ -93,3 +96,24 @@ def test_an_unfit_ledger_fails_the_export(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exporting, "MAX_ID", 1)
     with pytest.raises(OverflowError):
         exporting.export_for_database(ledger, str(tmp_path / "full"))
+
+
+def test_the_export_shuffles_its_rows_once_and_traces_scattered_ids(spark, tmp_path):
+    books, chance, folder = Books().order("P"), random.Random(7), str(tmp_path / "export")
+    texts = {number: chance.randbytes(500).hex() for number in chance.sample(range(-(2**40), 2**40), 9_000)}
+    for place, (number, text) in enumerate(texts.items(), 1):
+        books.add("purchase_order_line_item", number, "P", place, *line(f"A{place}", 1, "1", text), ARRIVAL, ARRIVAL)
+    ledger = books.ledger(spark, tmp_path)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recording(spark, tmp_path) as work:
+        exporting.export_for_database(ledger, folder)
+    assert work.shuffled_bytes < 1.5 * sum(map(len, texts.values()))
+
+    lines = exporting.exported_rows(spark, folder).where("item_code IS NOT NULL")
+    expected = [(str(number), str(new), texts[number]) for new, number in enumerate(sorted(texts), 1)]
+    assert bag(lines.select("source_id", "export_id", "description")) == bag(expected)
+
+
+def test_a_repeated_id_and_a_changed_value_fail_the_export(spark, tmp_path):
+    books = Books().order("P", ("A", None, *line("A", 1, "1")[2:])).report(5, "P").report(5, "P")
+    with pytest.raises(RuntimeError, match="line_item has other rows than the store.*report has repeated keys"):
+        exporting.export_for_database(books.ledger(spark, tmp_path), str(tmp_path / "faulty"))
