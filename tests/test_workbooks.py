@@ -13,8 +13,10 @@ from tallyline.plans import reports as plans
 from tallyline.sources import xlsx_package
 from tallyline.sources.inbox import list_folder
 from tallyline.sources.workbooks import read_report_workbooks, write_report_workbooks
+from tallyline.workspace import session_settings
 from tests.support.books import Books, line, worked_example
 from tests.support.compare import bag, database, query, stated
+from tests.support.events import recording
 from tests.support.xlsx import read_report, sheets_workbook
 
 ISSUED_AT = datetime(2026, 3, 8, 2, 30, 5, 999)
@@ -91,6 +93,28 @@ def test_a_large_order_is_written_by_many_tasks_and_read_back(spark, tmp_path):
     assert bag(read_back) == bag(list(enumerate(["Invoice Number", *sorted(numbers)], 1)))
 
 
+def test_rendered_rows_are_never_gathered_and_batches_may_end_anywhere(spark, issued, tmp_path):
+    folder, manifest = issued
+    ledger, batches = worked_example().ledger(spark, tmp_path), {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, batches), recording(spark, tmp_path) as work:
+        again = write_report_workbooks(ledger, str(tmp_path / "out"), ISSUED_AT, rows_per_sheet=5)
+    assert bag(again) == bag(manifest.where("purchase_order_id IN ('P1', 'P2')"))
+    assert read_report(tmp_path / "out" / P1) == read_report(folder / P1)
+    assert not work.rows_per_task(lambda node: "Aggregate" in node["nodeName"] and "page#" in node["simpleString"])
+
+
+def test_the_parts_that_all_files_share_are_compressed_once(monkeypatch):
+    def packed():
+        package = xlsx_package.Package(file := io.BytesIO())
+        package.add_sheet("S", ["n"], [], place=())
+        package.close()
+        return file.getvalue()
+
+    first = packed()
+    monkeypatch.delattr(xlsx_package, "deflate")
+    assert packed() == first
+
+
 def test_untouched_files_match_on_every_sheet(issued):
     folder, manifest = issued
     verdicts = verify_workbooks(manifest, str(folder)).selectExpr("matches", "issued_rows = returned_rows")
