@@ -5,12 +5,14 @@ import shutil
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from tallyline.jobs.reporting import verify_workbooks
 from tallyline.operators.layout import ROWS_PER_CHUNK, SHEETS, with_row_limbs
 from tallyline.plans import reports as plans
-from tallyline.sources import xlsx_package
+from tallyline.sources import workbooks, xlsx_package
+from tallyline.sources.files import Folder
 from tallyline.sources.inbox import list_folder
 from tallyline.sources.workbooks import read_report_workbooks, write_report_workbooks
 from tallyline.workspace import session_settings
@@ -121,6 +123,24 @@ def test_untouched_files_match_on_every_sheet(issued):
     assert bag(verdicts) == {(True, True): manifest.count()}
 
 
+@pytest.mark.parametrize("by_worksheet", [False, True])
+def test_returned_files_are_found_without_a_listing(issued, monkeypatch, by_worksheet):
+    folder, manifest = issued
+    monkeypatch.delattr(Folder, "files")
+    if by_worksheet:
+        monkeypatch.setattr(workbooks, "SMALL_FILE_BYTES", 0)
+    verdicts = verify_workbooks(manifest, str(folder)).selectExpr("matches", "issued_rows = returned_rows")
+    assert bag(verdicts) == {(True, True): manifest.count()}
+
+
+def test_a_small_file_is_opened_once_for_all_its_sheets(issued, monkeypatch):
+    opened, open_workbook = [], workbooks.Workbook
+    monkeypatch.setattr(workbooks, "Workbook", lambda file: opened.append(file) or open_workbook(file))
+    files = pa.record_batch({"folder": [f"file:{issued[0]}"], "file_name": [P1], "title": [None]})
+    (rows,) = workbooks._read_worksheets(9, [files])
+    assert len(opened) == 1 and len(rows) == sum(map(len, read_report(issued[0] / P1).values()))
+
+
 def test_verification_names_the_sheets_that_differ(issued, tmp_path):
     folder, manifest = issued
     sheets = read_report(folder / P1)
