@@ -1,7 +1,9 @@
 """Report workbooks, written and verified. Odd text and altered copies are made up for the tests."""
 
 import io
+import random
 import shutil
+from contextlib import ExitStack
 from datetime import datetime
 from decimal import Decimal
 
@@ -15,6 +17,7 @@ from tallyline.sources import workbooks, xlsx_package
 from tallyline.sources.files import Folder
 from tallyline.sources.inbox import list_folder
 from tallyline.sources.workbooks import read_report_workbooks, write_report_workbooks
+from tallyline.tasks import BYTES_PER_BATCH, small_batches
 from tallyline.workspace import session_settings
 from tests.support.books import Books, line, worked_example
 from tests.support.compare import bag, database, query, stated
@@ -162,6 +165,33 @@ def test_verification_names_the_sheets_that_differ(issued, tmp_path):
     assert bag(verify_workbooks(manifest, str(tmp_path))) == bag(expected)
 
 
+def test_a_long_file_is_assembled_without_holding_its_chunks(tmp_path):
+    chunk, held = xlsx_package.deflate(random.Random(1).randbytes(1 << 20)), []
+    batch = pa.RecordBatch.from_pylist([{"file_name": "long", "sheet_position": 1, "page": 0, **chunk._asdict()}])
+
+    def received():
+        for _ in range(30):
+            held.append(pa.total_allocated_bytes())
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+
+    assert sum(map(len, workbooks._assemble(f"file:{tmp_path}", [("S", ["n"])], received()))) == 30
+    assert max(held) - held[0] < 4 * len(chunk.data)
+
+
+def test_batches_stay_small_until_the_last_block_ends(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, earlier = spark.conf.get(setting), ExitStack()
+    files = spark.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS content")
+    earlier.enter_context(small_batches(spark))
+    with small_batches(spark):
+        earlier.close()
+        assert max(files.mapInArrow(sizes, "size bigint").collect()).size < 1.1 * BYTES_PER_BATCH
+    assert spark.conf.get(setting) == before
+
+
 def test_float_noise_is_ignored_but_never_a_cent(spark):
     alike = [["3.3", "3.30", "3.3000000000000003", "3.2999999999999998"], ["0", "0.00"]]
     alone = ["900000000000000.01", "900000000000000.02", "3.30000000000001", "0.000000000000000000000001"]
