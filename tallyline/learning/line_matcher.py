@@ -19,9 +19,11 @@ from tallyline.ledger import Ledger
 from tallyline.operators.matching import order_terms
 from tallyline.operators.skew import join_hot, join_in_blocks
 from tallyline.schemas import ORDER_ITEM
-from tallyline.workspace import materialize
+from tallyline.workspace import materialize, materialize_all
 
 MIN_PROBABILITY = 0.2
+# Looking for a clue in so many order lines costs less than shuffling a row for each clue.
+SMALL_ORDER_LINES = 128
 
 _STEM_LENGTH = 3
 _SEEN = ["purchase_order_id", "description", "quantity", "unit_price"]
@@ -37,9 +39,10 @@ def _stems(text: str) -> Column:
 
 
 def _clues(text: str, price: str) -> Column:
-    """One row per word, stem and price of a line, hashed together with the line's order."""
-    clues = F.array_append(F.array_union(_words(text), _stems(text)), F.concat(F.lit("@"), price))
-    return F.explode(F.transform(clues, lambda clue: F.xxhash64("purchase_order_id", clue))).alias("clue")
+    """Hashes of a line's stems and price. Lines that share a word share its stem too."""
+    clues = F.array_append(_stems(text), F.concat(F.lit("@"), price))
+    # If this could be null, Spark would work it out a second time in a filter of its own.
+    return F.coalesce(F.transform(clues, lambda clue: F.xxhash64(clue)), F.array())
 
 
 def _overlap(left: Column, right: Column) -> Column:
@@ -60,18 +63,33 @@ def _likeness() -> dict[str, Column]:
 
 
 def _candidates(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """Pair each `question` with all lines of its order that share a clue: a word, a stem or the price."""
-    terms = ["ordered_description", "ordered_qty", "ordered_unit_price"]
+    """Pair each line with all lines of its order that share a clue: a word, a stem or the price.
+
+    A small order is searched whole. A large one is joined by clue, and a pair is kept only at the least clue
+    that it shares. So each pair arises once, and no pair is shuffled.
+    """
+    order, terms = ["purchase_order_id"], ["ordered_description", "ordered_qty", "ordered_unit_price"]
     # Order lines that differ in nothing but their code cannot be told apart, so one stands for all.
     targets = materialize(
-        order_terms(ledger.for_orders(lines))
-        .groupBy("purchase_order_id", *terms)
-        .agg(F.min("item_code").alias("ordered_code"), F.min("order_line_id").alias("target"))
+        order_terms(ledger.for_orders(lines)).groupBy(*order, *terms).agg(F.min("item_code").alias("ordered_code"))
+    )
+    large = materialize(targets.groupBy(order).count().where(F.col("count") > SMALL_ORDER_LINES).select(order))
+
+    def sides(how: str) -> tuple[DataFrame, DataFrame]:
+        probes = join_hot(lines, large, order, how).withColumn("clues", _clues("description", "unit_price"))
+        clues = _clues("ordered_description", "ordered_unit_price")
+        return probes, join_hot(targets, large, order, how).withColumn("ordered_clues", clues)
+
+    probes, index = sides("left_anti")
+    # Spark underrates the size of arrays, and would broadcast far more than it means to.
+    in_small = join_hot(probes, index.hint("merge"), order).where("arrays_overlap(clues, ordered_clues)")
+    probes, index = sides("left_semi")
+    probes, index = materialize_all(
+        probes.withColumn("clue", F.explode_outer("clues")), index.withColumn("clue", F.explode_outer("ordered_clues"))
     )
-    index = materialize(targets.select("target", _clues("ordered_description", "ordered_unit_price")))
-    probes = lines.select("question", _clues("description", "unit_price"))
-    found = join_in_blocks(probes, index, ["clue"]).select("question", "target").distinct()
-    return join_hot(lines.join(found, "question"), targets, ["purchase_order_id", "target"])
+    in_large = join_in_blocks(probes, index, [*order, "clue"])
+    in_large = in_large.where("clue = array_min(array_intersect(clues, ordered_clues))").drop("clue")
+    return in_small.unionByName(in_large).drop("clues", "ordered_clues")
 
 
 def _matched_by_wording(ledger: Ledger) -> DataFrame:
@@ -97,14 +115,16 @@ def suggest_order_line(ledger: Ledger, cutoff: datetime) -> DataFrame:
         .select(*line, "worded_code", (F.col("invoiced_at") >= moment(cutoff)).alias("is_later"))
         .where("is_later OR worded_code IS NULL")
         .withColumn("known_code", F.expr("if(is_later, NULL, item_code)"))
-        .withColumn("question", digest(*_SEEN, "known_code"))
+        .withColumn("question", F.when(F.isnull("worded_code"), F.unhex(digest(*_SEEN, "known_code"))))
     )
-    questions = materialize(lines.where("worded_code IS NULL").select("question", *_SEEN, "known_code").distinct())
+    unworded = lines.where("worded_code IS NULL")
+    questions = unworded.select("question", *_SEEN, "known_code").distinct()
+    questions = materialize(questions.withColumn("number", F.monotonically_increasing_id()))
     likeness = _likeness()
     pairs = materialize(
         _candidates(questions, ledger)
         .withColumns(likeness)
-        .selectExpr("question", "ordered_code", *likeness, "known_code = ordered_code AS label")
+        .selectExpr("number", "ordered_code", *likeness, "known_code = ordered_code AS label")
     )
     if pairs.selectExpr("max(label) AND NOT min(label)").first()[0]:
         probability = fit_probability(pairs, list(likeness))
@@ -114,11 +134,14 @@ def suggest_order_line(ledger: Ledger, cutoff: datetime) -> DataFrame:
         pairs.where("label IS NULL")
         .withColumn("probability", probability)
         .where(F.col("probability") >= MIN_PROBABILITY)
-        .groupBy("question")
+        .groupBy("number")
         .agg(F.expr("min(struct(-probability, ordered_code)).ordered_code AS likeliest_code"))
+        .join(questions, "number")
+        .select("question", "likeliest_code")
     )
     ordered = ledger.order_lines.groupBy(ORDER_ITEM).agg(F.lit(True).alias("found"))
-    answered = join_hot(lines.where("is_later"), best, ["question"], "left")
+    scored = join_hot(unworded.where("is_later"), best, ["question"], "left")
+    answered = scored.unionByName(lines.where("is_later AND worded_code IS NOT NULL"), allowMissingColumns=True)
     return join_hot(answered, ordered, ORDER_ITEM, "left").selectExpr(
         "invoice_id",
         "item_code",

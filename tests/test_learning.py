@@ -14,8 +14,10 @@ from tallyline.learning import anomalies, billing_delay, line_matcher, price_ris
 from tallyline.plans import predictions
 from tallyline.plans.predictions import LAST_FOUR_MONTHS, LAST_QUARTER
 from tallyline.sources.tables import read_ledger
+from tallyline.workspace import materialize, session_settings
 from tests.support.books import SOME_DAY, Books, line, worked_example
 from tests.support.compare import bag, database, query
+from tests.support.events import recording
 
 MATCHED = "billed_line b JOIN purchase_order_line_item p USING (purchase_order_id, item_code)"
 
@@ -112,6 +114,21 @@ def test_line_matcher_follows_every_clue(spark, tmp_path):
     assert line_matcher.suggest_order_line(books.ledger(spark, tmp_path), SOME_DAY).first().suggested_code == "A"
 
 
+def test_line_matcher_pairs_lines_once_and_shuffles_no_pairs(spark, tmp_path):
+    books, sizes = Books(), {"LARGE": 500, "SMALL": 100}
+    for order, size in sizes.items():
+        bolts = [line(f"B{number}", number, "2", "steel bolt") for number in range(size)]
+        books.order(order, *bolts, line("SAME PRICE", 1, "3", "washer"), line("NO CLUE", 1, "4", "nut"))
+        books.invoice(order, order, *(line(f"X{number}", number, "3", "bolts, steel") for number in range(size)))
+    ledger = books.ledger(spark, tmp_path)
+    lines = materialize(ledger.billed_lines.withColumn("question", F.col("id")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recording(spark, tmp_path) as work:
+        pairs = line_matcher._candidates(lines, ledger).groupBy("purchase_order_id", "ordered_code").count().collect()
+    codes = {order: [*(f"B{number}" for number in range(size)), "SAME PRICE"] for order, size in sizes.items()}
+    assert bag(pairs) == bag([(order, code, size) for order, size in sizes.items() for code in codes[order]])
+    assert work.shuffled_bytes < 4 * sum(size**2 for size in sizes.values())
+
+
 def test_models_without_history_fall_back(spark, tmp_path):
     ledger = worked_example().ledger(spark, tmp_path)
     assert bag(price_risk.predict_price_discrepancy(ledger, SOME_DAY).select("probability")) == {(0.5,): 7}
