@@ -29,15 +29,20 @@ _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _OPTIONS = {**CSV_OPTIONS, **_TIMES, "quoteAll": True, "lineSep": "\n"}
 
 
-def _numbered(rows: DataFrame, map_folder: str) -> DataFrame:
+def _row_counts(ledger: Ledger) -> dict[str, int]:
+    names = reduce(DataFrame.union, [ledger[name].select(F.lit(name).alias("name")) for name in LEDGER_SCHEMAS])
+    return dict.fromkeys(LEDGER_SCHEMAS, 0) | dict(names.groupBy("name").count().collect())
+
+
+def _numbered(rows: DataFrame, row_count: int, map_folder: str) -> DataFrame:
     """Write a table's id map, and return its rows under their new ids.
 
     The rows are numbered like the map rather than joined to it. A repeated id stays one, for the check to find.
     """
+    if row_count > MAX_ID:
+        raise OverflowError(f"{row_count} rows cannot be given 32-bit ids")
     stored = rows.withColumnRenamed("id", "source_id").where("source_id IS NOT NULL")
-    window = SplitWindow([], ["source_id"], like=stored)
-    if window.row_count > MAX_ID:
-        raise OverflowError(f"{window.row_count} rows cannot be given 32-bit ids")
+    window = SplitWindow([], ["source_id"], like=stored, row_count=row_count, reused=True)
     numbered = window.apply(stored, id=rank()).withColumn("id", F.col("id").cast("int"))
     numbered.select("source_id", "id").write.parquet(map_folder, compression="zstd")
     return numbered.select(rows.columns)
@@ -78,31 +83,39 @@ def _write_csv(rows: DataFrame, folder: str) -> Decimal | None:
     return seen.get.get("checksum")
 
 
-def _repeated_numbers(rows: DataFrame) -> DataFrame:
-    """The groups of 64 consecutive ids in which one occurs twice. An id is shuffled as a single bit."""
+def _repeated_numbers(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Per 64 consecutive ids, whether one `repeats`, and further aggregates. An id is shuffled as a single bit."""
     distinct = F.expr("bit_count(bit_or(shiftleft(1L, id & 63)))")
-    return rows.groupBy(F.shiftright("id", 6)).agg((F.count("*") > distinct).alias("repeats")).where("repeats")
+    return rows.groupBy(F.shiftright("id", 6)).agg((F.count("*") > distinct).alias("repeats"), *figures)
+
+
+def _totals(written: Ledger, name: str) -> DataFrame:
+    """From one pass over a table's files: its `n` rows, their `checksum`, and whether a numeric id `repeats`."""
+    rows = written[name]
+    figures = [F.count("*").alias("n"), _checksum(rows)]
+    if name not in RENUMBERED:
+        return rows.agg(*figures).withColumn("repeats", F.lit(False))
+    groups = _repeated_numbers(rows, *figures)
+    return groups.selectExpr("coalesce(sum(n), 0) AS n", "sum(checksum) AS checksum", "any(repeats) AS repeats")
 
 
-def _faults(ledger: Ledger, checksums: dict[str, Decimal | None], written: Ledger) -> DataFrame:
+def _faults(counts: dict[str, int], checksums: dict[str, Decimal | None], written: Ledger) -> DataFrame:
     """What is wrong with the files: other rows than were meant, repeated keys, and references to nothing."""
 
     def fault(rows: DataFrame, name: str, what: str) -> DataFrame:
         return rows.select(F.lit(f"{name} has {what}"))
 
     def repeats(name: str, key: list[str]) -> DataFrame:
-        if key == ["id"] and name in RENUMBERED:
-            return fault(_repeated_numbers(written[name]), name, "repeated keys")
         return fault(integrity.repeated_keys(integrity.key_suspects(written[name], key), key), name, "repeated keys")
 
-    searches = [partial(repeats, name, key) for name in checksums for key in [["id"], *UNIQUE_KEYS.get(name, ())]]
-    faults = concurrently(ledger[ORDER].sparkSession, *searches)
+    keys = {ORDER: [["id"]], INVOICE: [["id"]], **UNIQUE_KEYS}
+    searches = [partial(repeats, name, key) for name in keys for key in keys[name]]
+    faults = concurrently(written[ORDER].sparkSession, *searches)
     faults += [fault(integrity.missing_parents(written, key), key.child, "orphans") for key in FOREIGN_KEYS]
     for name, checksum in checksums.items():
-        read_back = written[name].agg(F.count("*").alias("n"), _checksum(written[name]))
-        meant = ledger[name].selectExpr("-count(*)", f"-CAST('{checksum or 0}' AS DECIMAL(38,0))")
-        totals = read_back.union(meant).selectExpr("sum(n) = 0 AND sum(checksum) = 0 AS equal")
-        faults.append(fault(totals.where("NOT equal"), name, "other rows than the store"))
+        differs = f"n != {counts[name]} OR coalesce(checksum, 0) != CAST('{checksum or 0}' AS DECIMAL(38,0))"
+        tests = f"stack(2, {differs}, 'other rows than the store', repeats, 'repeated keys') AS (failed, what)"
+        faults.append(_totals(written, name).selectExpr(tests).where("failed").selectExpr(f"'{name} has ' || what"))
     return reduce(DataFrame.union, faults).distinct()
 
 
@@ -112,14 +125,14 @@ def export_for_database(ledger: Ledger, folder: str) -> None:
 
     Raises `OverflowError` for a table with more rows than ids, and `RuntimeError` if the files are faulty.
     """
-    spark = ledger[ORDER].sparkSession
-    numberings = [partial(_numbered, ledger[name], f"{folder}/id_map/{name}") for name in RENUMBERED]
+    spark, counts = ledger[ORDER].sparkSession, _row_counts(ledger)
+    numberings = [partial(_numbered, ledger[name], counts[name], f"{folder}/id_map/{name}") for name in RENUMBERED]
     meant = {name: ledger[name] for name in LEDGER_SCHEMAS} | dict(zip(RENUMBERED, concurrently(spark, *numberings)))
     meant["report_invoice"] = _renumbered(meant["report_invoice"], "report_id", _id_map(spark, folder, "report"))
 
     writes = [partial(_write_csv, rows, f"{folder}/{name}") for name, rows in meant.items()]
     checksums = dict(zip(meant, concurrently(spark, *writes)))
-    if faults := _faults(ledger, checksums, read_export(spark, folder)).collect():
+    if faults := _faults(counts, checksums, read_export(spark, folder)).collect():
         raise RuntimeError(f"The export is not fit to load: {'; '.join(sorted(row[0] for row in faults))}")
     Folder(spark, folder).create_text(VERIFIED, "")
 

@@ -113,6 +113,26 @@ def test_the_export_shuffles_its_rows_once_and_traces_scattered_ids(spark, tmp_p
     assert bag(lines.select("source_id", "export_id", "description")) == bag(expected)
 
 
+def test_the_export_shares_its_counts_and_its_passes_over_the_files(spark, tmp_path):
+    count = 2_000
+    books = Books().order("P").invoice("I", "P", *[line(f"A{number}", 1, "1") for number in range(count)])
+    ledger = books.ledger(spark, tmp_path)
+    with recording(spark, tmp_path) as work:
+        exporting.export_for_database(ledger, str(tmp_path / "export"))
+    # The count, the cuts, the sizes of the blocks, the id map and the files.
+    assert 0 < work.rows_read("invoice_line_item.parquet") <= 5 * count
+    # The totals with the ids, the unique key and the foreign key.
+    assert 0 < work.rows_read("export/invoice_line_item") <= 3 * count
+
+
+def test_an_empty_ledger_is_exported_and_a_row_without_an_id_is_missed(spark, tmp_path):
+    exporting.export_for_database(Books().ledger(spark, tmp_path / "empty"), str(tmp_path / "export"))
+    assert (tmp_path / "export" / exporting.VERIFIED).exists()
+    ledger = Books().order("P").report(None, "P").ledger(spark, tmp_path)
+    with pytest.raises(RuntimeError, match="load: report has other rows than the store$"):
+        exporting.export_for_database(ledger, str(tmp_path / "faulty"))
+
+
 def test_a_repeated_id_and_a_changed_value_fail_the_export(spark, tmp_path):
     books = Books().order("P", ("A", None, *line("A", 1, "1")[2:])).report(5, "P").report(5, "P")
     with pytest.raises(RuntimeError, match="line_item has other rows than the store.*report has repeated keys"):

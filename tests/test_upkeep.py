@@ -13,8 +13,10 @@ from tallyline.sources.inbox import watch_inbox
 from tallyline.sources.store import Store
 from tallyline.sources.tables import read_ledger, read_table
 from tallyline.streaming.inbox import stream_inbox
+from tallyline.workspace import session_settings
 from tests.support.books import SOME_DAY, Books, invoice_sheet, line, order_sheet, worked_example
 from tests.support.compare import bag
+from tests.support.events import recording
 from tests.support.xlsx import workbook
 
 LATER = datetime(2026, 1, 1)
@@ -44,6 +46,36 @@ def test_loading_quarantines_repeated_items_and_links(spark, tmp_path):
     )
 
 
+def test_loading_tests_parents_and_totals_in_one_pass(spark, tmp_path):
+    books = worked_example().invoice("LOST", "NONE", line("A", 1, "1"))
+    ledger = books.invoice("STRAY", "P1", line("A", 1, "1"), header=False).ledger(spark, tmp_path)
+    with recording(spark, tmp_path) as work:
+        loading.load_store(Store.open(spark, str(tmp_path / "store")), ledger)
+    # Two searches for faulty keys, the pass that tests the rows, and the writes of the loaded and the refused.
+    assert 0 < work.rows_read("invoice_line_item.parquet") <= 5 * len(books.tables["invoice_line_item"])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_loading_null_keys_and_repeated_ids(spark, tmp_path, broadcast_limit):
+    books = Books().order("P").invoice("I", "P").invoice("LOST", None).report(7, "P")
+    lines = [(1, "I", "1"), (2, None, "9"), (3, "NONE", "9"), (4, "LOST", "9"), (5, "I", "9"), (5, "I", "1")]
+    for item, (number, invoice, total) in enumerate([*lines, (None, "NONE", "1")]):
+        books.add("invoice_line_item", number, invoice, *line(str(item), 1, "1", total=total), SOME_DAY, SOME_DAY)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        store = loading.load_store(Store.open(spark, str(tmp_path / "store")), books.ledger(spark, tmp_path))
+    assert bag(store.read("invoice_line_item").select("id")) == bag([(1,), (None,)])
+    assert bag(store.read("quarantined_invoice_line_item").select("id", "outcome")) == bag(
+        [(2, "ORPHAN"), (3, "ORPHAN"), (4, "PARENT_REFUSED"), (5, "BAD_LINE"), (5, "BAD_LINE")]
+    )
+
+
+@pytest.mark.parametrize("link", [(99, 7, "I"), (99, 7, "NONE"), (1, 99, "I"), (None, 99, "I")])
+def test_loading_reserves_the_ids_of_loaded_and_refused_links(spark, tmp_path, link):
+    books = Books().order("P").invoice("I", "P").report(7, "P").add("report_invoice", *link)
+    store = loading.load_store(Store.open(spark, str(tmp_path / "store")), books.ledger(spark, tmp_path))
+    assert ids.last_id(store) == 99
+
+
 def test_unusable_updates_are_quarantined_and_a_second_merge_changes_nothing(spark, tmp_path):
     books, (_, *good) = Books().order("P", line("A", 1, "1")), line("A", 2, "3", "new")
     feed = {
