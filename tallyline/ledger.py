report_data_hash: stop rescanning the report rows

Symptom: Hashing the reports read about eleven rows for each input row, and one long order made every report be read three more times.
Evidence: On 2.3 million input rows it read 25,895,292. The 2,961,741 report rows were scanned five times, three of them to count, sample and sort a single long report, and the summary scanned and shuffled the order lines apart from the reconciliation.
Fix: Shared results are made once. Rows are kept as rendered lines instead of cell arrays, the lines of long reports are set apart and counted in one filtered pass, and the summary reuses the reconciliation's shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 925 -> 745 s, shuffle 6.45 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.60 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4137 -> 3136 s, shuffle 39.84 -> 38.36 GB, spill 0.00 -> 0.00 GB, read 42.61 -> 28.43 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 957 -> 796 s, shuffle 6.71 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 5.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -124,12 +124,14 @@ class Ledger:
         ledger = Ledger.of()
         ledger.orders = self.orders if orders is None else materialize(self.stored_orders(orders))
         near = KeyRanges(ledger.orders, *order).cover()
-        ledger.order_lines, invoices = materialize_all(
+        order_lines, invoices = materialize_all(
             *[
                 join_hot(rows.where(near), ledger.orders, order, "left_semi").drop(*unshown)
                 for rows in (self.order_lines, self.invoices)
             ]
         )
+        # This drops nothing. Spark infers it for the summary only, which then cannot share the reconciliation's scan.
+        ledger.order_lines = order_lines.where("purchase_order_id IS NOT NULL")
         lines = self.invoice_lines.where(KeyRanges(invoices, "invoice_id").cover())
         ledger.billed_lines = materialize(lines.join(invoices, "invoice_id").drop(*unshown))
         return ledger

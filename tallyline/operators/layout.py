@@ -2,7 +2,7 @@
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, zip_longest
 from operator import itemgetter
@@ -19,10 +19,11 @@ from tallyline.functions.money import AMOUNT
 from tallyline.functions.text import text_array
 from tallyline.ledger import Ledger
 from tallyline.operators import reports
+from tallyline.operators.lookup import KeyRanges
 from tallyline.operators.skew import BLOCK, SplitWindow, join_hot
 from tallyline.schemas import LINE_VALUES
 from tallyline.tasks import arrow_batches, python_rows
-from tallyline.workspace import materialize
+from tallyline.workspace import materialize, materialize_counted
 
 ROWS_PER_CHUNK = 2048
 
@@ -155,10 +156,13 @@ def each_cell(text: str, number: str) -> str:
     return ", ".join(rendered)
 
 
-def report_cells(ledger: Ledger, orders: DataFrame | list[str] | None = None) -> DataFrame:
+def report_cells(
+    ledger: Ledger, orders: DataFrame | list[str] | None = None, keep: Sequence[str] = ("*",)
+) -> DataFrame:
     """All six sheets of the stored orders, or of some, in one frame with each row's values in `cells`.
 
     The invoice join is computed once, so the sheets agree with each other. The result is materialized.
+    A caller that needs less of it gives the columns to `keep`, as SQL expressions.
     """
     ledger = ledger.prepared_for_reports(orders)
 
@@ -173,7 +177,8 @@ def report_cells(ledger: Ledger, orders: DataFrame | list[str] | None = None) ->
             f"CAST({sheet.amount} AS {AMOUNT}) AS amount",
         )
 
-    return materialize(reduce(DataFrame.union, [rows_of(i, sheet) for i, sheet in enumerate(SHEETS, 1)]))
+    rows = reduce(DataFrame.union, [rows_of(i, sheet) for i, sheet in enumerate(SHEETS, 1)])
+    return materialize(rows.selectExpr(*keep))
 
 
 def shown_summaries(cells: DataFrame) -> DataFrame:
@@ -227,10 +232,14 @@ def _as_text(lines: GroupedData) -> DataFrame:
 
 
 def _streamed_hashes(lines: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Sort and join lines in chunks over all tasks. Only the hashing is sequential, as SHA-256 must be."""
+    """Sort and join lines in chunks over all tasks. Only the hashing is sequential, as SHA-256 must be.
+
+    The lines are sampled before they are sorted, so they are set apart first.
+    """
+    lines, row_count = materialize_counted(lines)
     order, chunk = ["sheet_position", "line"], ["purchase_order_id", BLOCK, "chunk"]
     in_block = Window.partitionBy("purchase_order_id", BLOCK).orderBy(order)
-    blocks = SplitWindow(["purchase_order_id"], order, like=lines).with_blocks(lines)
+    blocks = SplitWindow(["purchase_order_id"], order, like=lines, row_count=row_count).with_blocks(lines)
     chunks = blocks.withColumn("chunk", F.floor(F.row_number().over(in_block) / rows_per_chunk))
     return (
         _as_text(chunks.groupBy(chunk))
@@ -248,8 +257,9 @@ def report_data_hash(ledger: Ledger, rows_per_chunk: int = ROWS_PER_CHUNK) -> Da
     built-in function. A longer one may not fit in memory and is streamed, with the same result.
     """
     fields = each_cell(text=_QUOTED, number=f"coalesce({{cell}}, '{MISSING}')")
-    lines = report_cells(ledger).selectExpr(*ORDER_SHEET, f"concat_ws(',', {fields}) AS line")
+    lines = report_cells(ledger, keep=[*ORDER_SHEET, f"concat_ws(',', {fields}) AS line"])
     long = materialize(lines.groupBy("purchase_order_id").count().where(F.col("count") > rows_per_chunk))
     short = _as_text(join_hot(lines, long, ["purchase_order_id"], "left_anti").groupBy("purchase_order_id"))
-    streamed = _streamed_hashes(join_hot(lines, long, ["purchase_order_id"], "left_semi"), rows_per_chunk)
+    near = lines.where(KeyRanges(long, "purchase_order_id").cover())
+    streamed = _streamed_hashes(join_hot(near, long, ["purchase_order_id"], "left_semi"), rows_per_chunk)
     return streamed.union(short.select("purchase_order_id", "row_count", F.sha2("text", 256)))

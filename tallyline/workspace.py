@@ -10,7 +10,8 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.sources.files import Folder
 
@@ -59,6 +60,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return write_table(rows, intermediate_folder(rows.sparkSession), reader)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows, and return them with their number, which is taken on the way."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return written, seen.get.get("rows", 0)
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """On leaving this block or decorated job, remove the tables that `materialize` wrote inside it.
