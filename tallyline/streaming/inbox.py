@@ -15,7 +15,7 @@ from tallyline.schemas import ORDER
 from tallyline.sources.inbox import decode_sheets, unwatched_files
 from tallyline.sources.store import Append, Store, Upsert
 from tallyline.streaming.sink import into_store
-from tallyline.workspace import discarding_intermediates, materialize
+from tallyline.workspace import discarding_intermediates, materialize, materialize_counted
 
 
 def _draft_arrivals(store: Store, files: DataFrame) -> Store:
@@ -23,14 +23,18 @@ def _draft_arrivals(store: Store, files: DataFrame) -> Store:
     documents, lines = validation.files_and_lines(decode_sheets(unconsumed(files, store)))
     documents = materialize(documents)
     waiting = store.read("waiting_file", if_absent=documents.schema)
-    superseded = waiting.join(documents, "file_name", "left_semi")
+    superseded = waiting.join(documents, "file_name", "left_semi").selectExpr("file_name", "true AS superseded")
     due = waiting.join(documents.where(F.col("kind") == ORDER), "purchase_order_id", "left_semi")
-    retried = materialize(due.join(documents, "file_name", "left_anti"))
-    lines = lines.unionByName(look_up(store.read("waiting_line", if_absent=lines.schema), retried, "file_name"))
+    # Several writes below need the files that stop waiting and their lines, so both are fetched once.
+    settled, settled_count = materialize_counted(
+        due.join(documents, "file_name", "left_anti").unionByName(superseded, allowMissingColumns=True)
+    )
+    retried = settled.where("superseded IS NULL").drop("superseded")
+    if settled_count:
+        lines = lines.unionByName(materialize(look_up(store.read("waiting_line"), retried, "file_name")))
 
     verdicts = materialize(admission.admit(documents.unionByName(retried), store.ledger, admission.first_ready))
     early = verdicts.where(F.col("reason") == admission.UNKNOWN_PO).select(documents.columns)
-    settled = retried.unionByName(superseded)
     return append_documents(
         store,
         verdicts,

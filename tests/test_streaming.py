@@ -12,6 +12,7 @@ from tallyline.sources.store import Store
 from tallyline.streaming import billing, feeds, inbox
 from tests.support.books import Books, invoice_sheet, line, order_sheet
 from tests.support.compare import bag
+from tests.support.events import recording
 from tests.support.landing import Landing
 from tests.support.stops import stopping_at_commit
 from tests.support.xlsx import workbook
@@ -76,6 +77,57 @@ def test_an_early_invoice_is_accepted_when_its_order_comes(spark, tmp_path, root
     assert len(list((tmp_path / "reports").rglob("*.xlsx"))) == 1
 
 
+def test_a_batch_fetches_waiting_lines_and_reported_invoices_once(spark, tmp_path, root):
+    books, files, stored = Books().order("A").order("Z"), Landing(spark, tmp_path, "inbox_workbooks"), 20
+    for number in range(stored):
+        order = "AZ"[number % 2]
+        books.invoice(f"{order}{number}", order, line("BOLT", 1, "3"))
+    link_tables(Store.open(spark, root), books.save(tmp_path / "data"))
+    items = [line("BOLT", 2, "3"), line("NUT", 1, "1")]
+
+    def run():
+        return finished(spark, root, inbox.stream_inbox(files.stream, root, str(tmp_path / "reports")))
+
+    files.deliver(("Invoice early", day(1), workbook(invoice_sheet("I", "P", *items))))
+    run()
+    files.deliver(("PurchaseOrder", day(2), workbook(order_sheet("P", *items))))
+    with recording(spark, tmp_path) as work:
+        store = run()
+
+    assert bag(store.ledger.links.select("invoice_id")) == bag([("I",)])
+    assert work.rows_read("/waiting_line/") == len(items)
+    # Once for the numbers that are taken, and once, with the new invoice, for the workbooks and the links together.
+    assert 0 < work.rows_read("/invoice.parquet") <= stored + (stored + 1)
+
+
+def test_waiting_files_that_are_replaced_repeated_or_left(spark, tmp_path, root):
+    files, bolt = Landing(spark, tmp_path, "inbox_workbooks"), line("BOLT", 2, "3")
+
+    def run():
+        return finished(spark, root, inbox.stream_inbox(files.stream, root, str(tmp_path / "reports")))
+
+    early = {"amended": ("I", "P"), "spoilt": ("J", "P"), "one": ("K", "P"), "two": ("K", "P"), "left": ("L", "Q")}
+    files.deliver(*[(f"Invoice {name}", day(1), workbook(invoice_sheet(*ids, bolt))) for name, ids in early.items()])
+    run()
+    files.deliver(
+        ("Invoice amended", day(2), workbook(invoice_sheet("I", "P", line("BOLT", 9, "3")))),
+        ("Invoice spoilt", day(2), None),
+        ("Invoice blank", day(2), workbook(invoice_sheet("M", None, bolt))),
+        ("PurchaseOrder", day(3), workbook(order_sheet("P", bolt))),
+    )
+    store = run()
+
+    assert bag(gained_documents(store)) == bag(
+        [
+            ("invoice", "I", "P", "Invoice amended", day(3), 1, 27),
+            ("invoice", "K", "P", "Invoice one", day(3), 1, 6),
+            ("purchase_order", "P", "P", "PurchaseOrder", day(3), 1, 6),
+        ]
+    )
+    for name in ("waiting_file", "waiting_line"):
+        assert bag(store.read(name).select("file_name")) == bag([("Invoice left",)])
+
+
 def test_a_line_alerts_once_however_its_billing_moves(spark, tmp_path, root):
     books, invoices = Books().order("P", line("A", 5, "1")), Landing(spark, tmp_path, "invoice")
     for number, quantity in enumerate([4, 2, -3, 9]):
